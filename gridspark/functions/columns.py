@@ -49,3 +49,14 @@ def smallest_pow2_exponent(m: Column) -> Column:
 def pow2(p: Column) -> Column:
     """``2^p`` as a long for ``0 <= p <= 62`` (powers of two are exact in a double)."""
     return F.pow(F.lit(2.0), p).cast("long")
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86400 * 1000000)).cast("int"))
+
+
+def utc_floor(ts: Column, seconds: int) -> Column:
+    """An instant rounded down to a multiple of ``seconds`` since the epoch (UTC-aligned)."""
+    step = seconds * 1000000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)).cast("long") * F.lit(step))

@@ -50,20 +50,22 @@ def grid_clip(cells: DataFrame, rows: Column | int, cols: Column | int) -> DataF
     return cells.where(inside_extent(F.col("i"), F.col("j"), rows_c, cols_c))
 
 
-def classify_records(records: DataFrame, grids: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame, grids: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct records with their grid's extent and rule, and a quarantine ``reason``.
 
     Copies of a ``record_id`` are identical, so one of them is kept. ``reason`` is null for a
-    valid record, else the first of ``REASONS`` that applies. The catalogue join is an
+    valid record, else the first of ``REASONS`` that applies. ``distinct=False`` skips the
+    de-duplication for callers that already dropped copies, such as a stream. The catalogue join is an
     equi-join on ``grid_id``; Spark broadcasts the catalogue only while its measured size is
     under the broadcast threshold and otherwise sort-merges, splitting a hot grid's
     partition adaptively.
     """
-    distinct = records.dropDuplicates(["record_id"])
+    if distinct:
+        records = records.dropDuplicates(["record_id"])
     catalogue = grids.select(
         "grid_id", "rows", "cols", "rule", F.lit(True).alias("in_catalog")
     )
-    joined = distinct.join(catalogue, "grid_id", "left")
+    joined = records.join(catalogue, "grid_id", "left")
     reason = (
         F.when(F.col("grid_id").isNull() | F.col("i").isNull() | F.col("j").isNull(), "null_key")
         .when(F.col("in_catalog").isNull(), "unknown_grid")

@@ -80,3 +80,29 @@ def read_snapshot(
 def write_snapshot(df: DataFrame, table_dir: str, version: int) -> None:
     """Write ``df`` as version ``version`` of a snapshot table, replacing a partial attempt."""
     write_parquet(df, f"{table_dir.rstrip('/')}/v={version}")
+
+
+def batch_folder(table_dir: str, epoch: int) -> str:
+    """Folder of one micro-batch's output in an append-only table of batch folders."""
+    return f"{table_dir.rstrip('/')}/batch-{epoch:012d}"
+
+
+def complete_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    """Batch folders of ``table_dir`` whose write finished, in epoch order."""
+    fs, root, jvm = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        path = status.getPath()
+        if re.fullmatch(r"batch-\d+", path.getName()) and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            found.append(path.toString())
+    return sorted(found)
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema, fmt: str = "parquet") -> DataFrame:
+    """All finished batch folders of an append-only table, as one DataFrame."""
+    folders = complete_batches(spark, table_dir)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(folders)

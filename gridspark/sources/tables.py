@@ -70,9 +70,16 @@ def stream_table(
     """Read table ``name`` as a stream of the Parquet files at ``path`` (a file or folder).
 
     Files are taken oldest first, so rows arrive in file order; ``max_files_per_trigger``
-    spreads a folder of files over several micro-batches.
+    spreads a folder of files over several micro-batches. A single file is streamed from
+    its folder with a file-name filter, since a file stream source watches folders.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hadoop_path).isDirectory():
+        return reader.parquet(path)
+    folder = hadoop_path.getParent().toString()
+    return reader.option("pathGlobFilter", hadoop_path.getName()).parquet(folder)
