@@ -14,14 +14,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridspark.session import checkpoint_root
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows range-partitioned by ``(keys, order)`` with their partition number ``_pid``.
+
+    Range bounds come from sampling, and rows reach the sampler in shuffle-fetch order, so
+    two evaluations could number partitions differently. The numbered rows are therefore
+    written once to a reliable checkpoint, and every later use reads the same numbering.
+    """
+    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(_partitions(df), *keys, *order)
-    return ranged.withColumn("_pid", F.spark_partition_id())
+    return ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def select_rank(

@@ -21,11 +21,13 @@ def build_session(
     app_name: str = "gridspark",
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
     """A session with the settings every job here assumes (UTC, AQE, no UI)."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
