@@ -11,9 +11,12 @@ Exactly-once output without a transactional table format:
 * state tables are written as snapshot versions ``v=<epoch>``, each computed from the
   newest version before it, so a replayed batch recomputes the same version.
 
-De-duplication across batches uses streaming state bounded by a watermark on the event
-time: copies of a row are identical, so ``(id, event time)`` identifies a row, and the
-watermark delay must exceed how late rows can arrive.
+De-duplication and windowed counts keep exact state by default: every seen id and every
+window stays in the checkpointed state store, because rows can arrive arbitrarily late
+and an event-time watermark would silently drop them. Deployments that can guarantee a
+lateness bound pass ``lateness`` (for example ``"6 days"``); the state is then evicted
+behind a watermark on the event time. Copies of a row are identical, so ``(id, event
+time)`` still identifies a row under a watermark.
 """
 
 from __future__ import annotations
@@ -39,6 +42,13 @@ from gridspark.sources.sinks import (
 )
 from gridspark.sources.tables import read_table, stream_table, table_path
 
+
+def _distinct(df: DataFrame, key: str, event_time: str, lateness: str | None) -> DataFrame:
+    """Drop repeated ``key``s across micro-batches, with watermark eviction when bounded."""
+    if lateness:
+        return df.withWatermark(event_time, lateness).dropDuplicates([key, event_time])
+    return df.dropDuplicates([key])
+
 REQUEST_COLUMNS = ["request_id", "received_at", "endpoint", "client", "mode", "powmin", "powmax", "status"]
 EVENT_COLUMNS = ["event_id", "ts", "event", "data", "host", "uuid"]
 
@@ -94,7 +104,7 @@ def ship_event_log(
     source: str,
     sink_dir: str,
     checkpoint: str,
-    lateness: str = "1 day",
+    lateness: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -105,7 +115,7 @@ def ship_event_log(
     JSON null) are written from that ledger, so both agree.
     """
     events = stream_table(spark, source, "log_events", max_files_per_trigger)
-    fresh = events.withWatermark("ts", lateness).dropDuplicates(["event_id", "ts"])
+    fresh = _distinct(events, "event_id", "ts", lateness)
     wrapped = R.event_envelope(fresh).select(*EVENT_COLUMNS)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -186,7 +196,7 @@ def stream_cell_counts(
     grids: DataFrame,
     table_dir: str,
     checkpoint: str,
-    lateness: str = "7 days",
+    lateness: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -196,7 +206,7 @@ def stream_cell_counts(
     are counted per cell and added to the previous snapshot of the counts table.
     """
     records = stream_table(spark, source, "cell_records", max_files_per_trigger)
-    fresh = records.withWatermark("observed_at", lateness).dropDuplicates(["record_id", "observed_at"])
+    fresh = _distinct(records, "record_id", "observed_at", lateness)
 
     def merge(batch: DataFrame, current: DataFrame | None) -> DataFrame:
         classified = G.classify_records(batch, grids, distinct=False)
@@ -232,7 +242,7 @@ def stream_cell_activity(
     source: str,
     table_dir: str,
     checkpoint: str,
-    lateness: str = "6 days",
+    lateness: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -242,11 +252,7 @@ def stream_cell_activity(
     the watermark passes them; every updated window replaces its row in the table.
     """
     records = stream_table(spark, source, "cell_records", max_files_per_trigger)
-    fresh = (
-        records.where(F.col("grid_id").isNotNull())
-        .withWatermark("observed_at", lateness)
-        .dropDuplicates(["record_id", "observed_at"])
-    )
+    fresh = _distinct(records.where(F.col("grid_id").isNotNull()), "record_id", "observed_at", lateness)
     counts = fresh.groupBy("grid_id", F.window("observed_at", "1 hour")).agg(F.count(F.lit(1)).alias("records"))
     flat = counts.select(
         "grid_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "records"
@@ -275,13 +281,13 @@ def stream_requests(
     source: str,
     sink_dir: str,
     checkpoint: str,
-    lateness: str = "4 days",
+    lateness: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Type request lines as they arrive; append typed rows and quarantine bad lines."""
     raw = stream_table(spark, source, "gateway_requests", max_files_per_trigger)
-    fresh = raw.withWatermark("received_at", lateness).dropDuplicates(["request_id", "received_at"])
+    fresh = _distinct(raw, "request_id", "received_at", lateness)
     typed = R.parse_requests(fresh)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -316,13 +322,13 @@ def stream_request_rates(
     source: str,
     table_dir: str,
     checkpoint: str,
-    lateness: str = "4 days",
+    lateness: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Distinct requests per minute of receipt and status, updated as lines arrive."""
     raw = stream_table(spark, source, "gateway_requests", max_files_per_trigger)
-    fresh = raw.withWatermark("received_at", lateness).dropDuplicates(["request_id", "received_at"])
+    fresh = _distinct(raw, "request_id", "received_at", lateness)
     typed = R.parse_requests(fresh)
     counts = typed.groupBy(F.window("received_at", "1 minute"), "status").agg(F.count(F.lit(1)).alias("requests"))
     flat = counts.select(
@@ -357,7 +363,7 @@ def stream_event_counts(
     source: str,
     table_dir: str,
     checkpoint: str,
-    lateness: str = "1 day",
+    lateness: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -366,7 +372,7 @@ def stream_event_counts(
     Hosts per window are few (gateway pods), so the window state keeps their set.
     """
     events = stream_table(spark, source, "log_events", max_files_per_trigger)
-    fresh = events.withWatermark("ts", lateness).dropDuplicates(["event_id", "ts"])
+    fresh = _distinct(events, "event_id", "ts", lateness)
     counts = fresh.groupBy("event", F.window("ts", "5 minutes")).agg(
         F.count(F.lit(1)).alias("events"), F.size(F.collect_set("host")).cast("long").alias("hosts")
     )
