@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.operators.grid import KEY, inside_extent
-from gridspark.session import checkpoint_root
+from gridspark.session import materialize
 
 # Neighbourhood rules as (fill, keep): an empty position with n in fill becomes a cell, a
 # cell with n in keep stays. b3s23 is the birth-on-3 / survive-on-2-or-3 rule; the others
@@ -129,8 +129,7 @@ def neighborhood_filter(
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def neighborhood_refine(

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.session import checkpoint_root
+from gridspark.session import materialize
 
 
 def _partitions(df: DataFrame) -> int:
@@ -26,11 +26,10 @@ def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFra
 
     Range bounds come from sampling, and rows reach the sampler in shuffle-fetch order, so
     two evaluations could number partitions differently. The numbered rows are therefore
-    written once to a reliable checkpoint, and every later use reads the same numbering.
+    written once below the checkpoint folder, and every later use reads the same numbering.
     """
-    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(_partitions(df), *keys, *order)
-    return ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    return materialize(ranged.withColumn("_pid", F.spark_partition_id()))
 
 
 def select_rank(

@@ -9,7 +9,8 @@ component is a star around its smallest node. A node is the struct ``(i, j)``, s
 
 Every round is a pair of aggregates and joins on the node key, with no per-node lists:
 a centre that collects many leaves only makes one join key hot, which adaptive execution
-splits. Rounds are cut with reliable checkpoints.
+splits. Each round's edges are written once below the checkpoint folder, which cuts the
+lineage.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.session import checkpoint_root
+from gridspark.session import materialize
 
 # Half of the 8-neighbourhood: each undirected adjacency is found once, from its
 # row-major smaller end.
@@ -65,20 +66,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when each child has one parent and no parent is itself a child."""
-    children = edges.select("grid_id", "u").distinct()
-    if children.count() != edges.count():
-        return False
-    parents = edges.select("grid_id", F.col("v").alias("u"))
-    return parents.join(children, ["grid_id", "u"], "left_semi").limit(1).count() == 0
+    """True when each child has one parent and no parent is itself a child (one job)."""
+    roles = edges.select("grid_id", F.col("u").alias("node"), F.lit(1).alias("child"), F.lit(0).alias("parent"))
+    roles = roles.unionByName(
+        edges.select("grid_id", F.col("v").alias("node"), F.lit(0).alias("child"), F.lit(1).alias("parent"))
+    )
+    per_node = roles.groupBy("grid_id", "node").agg(F.sum("child").alias("c"), F.max("parent").alias("p"))
+    broken = per_node.where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1)))
+    return broken.limit(1).count() == 0
 
 
 def region_labels(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Each cell with the row-major first cell of its region: ``region_i, region_j``."""
-    checkpoint_root(cells.sparkSession)
-    edges = adjacency_edges(cells).checkpoint(eager=True)
+    edges = materialize(adjacency_edges(cells))
     for _ in range(max_rounds):
-        edges = _small_star(_large_star(edges)).checkpoint(eager=True)
+        edges = materialize(_small_star(_large_star(edges)))
         if _is_star_forest(edges):
             break
     else:

@@ -17,7 +17,7 @@ from gridspark.operators import ordered as O
 from gridspark.operators import runlog as R
 from gridspark.operators.edits import merge_edits, overlay_mask, state_as_of
 from gridspark.plans.grid_jobs import load_cells
-from gridspark.session import output_dir
+from gridspark.session import materialize, output_dir
 from gridspark.sources.sinks import write_and_reload, write_json_lines, write_parquet
 from gridspark.sources.tables import read_table
 
@@ -445,15 +445,12 @@ def reported_vs_marked_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrap each distinct log record in the envelope and write it once as JSON lines.
 
-    The envelope is checkpointed before it is written, so the UUIDs in the folder and in
-    the returned table are the same values.
+    The envelope is materialised once before the JSON is written, so the UUIDs in the
+    folder and in the returned table are the same values.
     """
     events = read_table(spark, data_dir, "log_events").dropDuplicates(["event_id"])
     wrapped = R.event_envelope(events).select("event_id", "ts", "event", "data", "host", "uuid")
-    from gridspark.session import checkpoint_root
-
-    checkpoint_root(spark)
-    staged = wrapped.checkpoint(eager=True)
+    staged = materialize(wrapped)
     out = output_dir(spark, "event_log_export")
     write_json_lines(staged.select("event", "data", "host", "uuid"), f"{out}/events")
     return staged

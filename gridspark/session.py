@@ -79,3 +79,16 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = checkpoint_root(spark).rstrip("/") + "/tables"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into a Parquet table below the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but runs the plan a single time
+    (an eager ``Dataset.checkpoint`` evaluates it twice: once to count, once to save) and
+    stores it compressed and columnar. The table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
