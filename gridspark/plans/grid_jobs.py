@@ -17,7 +17,8 @@ from gridspark.functions.columns import pow2, strip_space
 from gridspark.operators import grid as G
 from gridspark.operators import neighborhood as N
 from gridspark.operators.regions import region_labels
-from gridspark.session import output_dir
+from gridspark.operators.tiles import HALO, tiled_passes
+from gridspark.session import materialize, output_dir
 from gridspark.sources.sinks import write_and_reload, write_parquet
 from gridspark.sources.tables import read_table
 
@@ -320,9 +321,8 @@ def mask_cleanup_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 def generation_sweep(spark: SparkSession, data_dir: str, pmin: int = 3, pmax: int = 5) -> DataFrame:
     """b3s23 for ``2(side-3)`` passes on each grid's cells in every ``2^p`` board.
 
-    All boards advance together, keyed by ``(grid_id, p)``; a board leaves the loop after
-    its last pass, so smaller boards stop costing work early. Each board's final state is
-    a checkpoint, and the loop is cut every few passes.
+    Boards are keyed by ``(grid_id, p)`` and advanced as tiles: a board that fits one tile
+    runs all its passes in one shuffle, larger boards ``HALO`` passes per shuffle.
     """
     schema = "grid_id string, p int, side bigint, i bigint, j bigint"
     if pmin > pmax:
@@ -336,39 +336,21 @@ def generation_sweep(spark: SparkSession, data_dir: str, pmin: int = 3, pmax: in
     boards = boards.withColumn("cols", F.col("rows")).where(
         G.inside_extent(F.col("i"), F.col("j"), F.col("rows"), F.col("cols"))
     )
-    need = {p: max(0, 2 * ((1 << p) - 3)) for p in range(pmin, pmax + 1)}
-    keys = ["grid_id", "p"]
     fill, keep = N.PRESETS["b3s23"]
-    state = boards.select(*keys, "i", "j", "rows", "cols")
-    finished: list[DataFrame] = []
-    done = [p for p, k in need.items() if k == 0]
-    if done:
-        finished.append(N._cut(state.where(F.col("p").isin(done))))
-        state = state.where(~F.col("p").isin(done))
-    for number in range(1, max(need.values()) + 1):
-        state = N.neighborhood_filter(state, fill, keep, keys)
-        done = [p for p, k in need.items() if k == number]
-        if done:
-            state = N._cut(state)
-            finished.append(state.where(F.col("p").isin(done)))
-            state = state.where(~F.col("p").isin(done))
-        elif number % 6 == 0:
-            state = N._cut(state)
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result.select("grid_id", F.col("p").cast("int").alias("p"), F.col("rows").alias("side"), "i", "j")
+    passes = F.greatest(F.lit(0), F.lit(2) * (F.col("rows") - F.lit(3)))
+    final, _ = tiled_passes(boards, ["grid_id", "p"], fill, keep, passes)
+    return final.select("grid_id", F.col("p").cast("int").alias("p"), F.col("rows").alias("side"), "i", "j")
 
 
 def population_history(spark: SparkSession, data_dir: str, passes: int = 10) -> DataFrame:
     """Cells per grid after each of the first ``passes`` b3s23 passes, zeros included."""
-    cells = load_cells(spark, data_dir)
-    states = N.pass_states(cells, [N.PRESETS["b3s23"]] * passes, checkpoint_every=1)
-    counts = None
-    for k, state in enumerate(states):
-        part = state.groupBy("grid_id").agg(F.count(F.lit(1)).alias("population")).withColumn("k", F.lit(k))
-        counts = part if counts is None else counts.unionByName(part)
-    grid_ks = states[0].select("grid_id").distinct().select(
+    cells = materialize(load_cells(spark, data_dir).select(*KEY, "rows", "cols"))
+    fill, keep = N.PRESETS["b3s23"]
+    _, stats = tiled_passes(cells, ["grid_id"], fill, keep, passes, track=True)
+    counts = cells.groupBy("grid_id").agg(F.count(F.lit(1)).alias("population")).withColumn("k", F.lit(0))
+    if stats is not None:
+        counts = counts.unionByName(stats.select("grid_id", F.col("step").alias("k"), "population"))
+    grid_ks = cells.select("grid_id").distinct().select(
         "grid_id", F.explode(F.sequence(F.lit(0), F.lit(passes))).alias("k")
     )
     return grid_ks.join(counts, ["grid_id", "k"], "left").select(
@@ -377,16 +359,30 @@ def population_history(spark: SparkSession, data_dir: str, passes: int = 10) ->
 
 
 def pattern_period(spark: SparkSession, data_dir: str, max_period: int = 8) -> DataFrame:
-    """Smallest ``q <= max_period`` whose b3s23 state equals the start, per grid."""
-    cells = load_cells(spark, data_dir)
-    states = N.pass_states(cells, [N.PRESETS["b3s23"]] * max_period, checkpoint_every=1)
-    start = states[0].select(*KEY, F.lit(1).alias("tag"))
-    diffs = None
-    for q in range(1, max_period + 1):
-        later = states[q].select(*KEY, F.lit(2).alias("tag"))
-        per_pos = start.unionByName(later).groupBy(*KEY).agg(F.sum("tag").alias("t"))
-        per_grid = per_pos.groupBy("grid_id").agg(F.count_if(F.col("t") != 3).alias("bad")).withColumn("q", F.lit(q))
-        diffs = per_grid if diffs is None else diffs.unionByName(per_grid)
+    """Smallest ``q <= max_period`` whose b3s23 state equals the start, per grid.
+
+    Tiles count, after every pass, the core positions that differ from the start; those
+    counts are exact for up to ``HALO`` passes, so longer searches compare whole states
+    pass by pass instead.
+    """
+    cells = materialize(load_cells(spark, data_dir).select(*KEY, "rows", "cols"))
+    fill, keep = N.PRESETS["b3s23"]
+    if max_period <= HALO:
+        _, stats = tiled_passes(cells, ["grid_id"], fill, keep, max_period, track=True)
+        if stats is None:
+            return cells.select("grid_id").distinct().select(
+                "grid_id", F.lit(None).cast("int").alias("period"), F.lit(None).cast("boolean").alias("still")
+            )
+        diffs = stats.select("grid_id", F.col("step").alias("q"), F.col("mismatch").alias("bad"))
+    else:
+        states = N.pass_states(cells, [(fill, keep)] * max_period, checkpoint_every=1)
+        start = states[0].select(*KEY, F.lit(1).alias("tag"))
+        diffs = None
+        for q in range(1, max_period + 1):
+            later = states[q].select(*KEY, F.lit(2).alias("tag"))
+            per_pos = start.unionByName(later).groupBy(*KEY).agg(F.sum("tag").alias("t"))
+            per_grid = per_pos.groupBy("grid_id").agg(F.count_if(F.col("t") != 3).alias("bad")).withColumn("q", F.lit(q))
+            diffs = per_grid if diffs is None else diffs.unionByName(per_grid)
     period = diffs.groupBy("grid_id").agg(F.min(F.when(F.col("bad") == 0, F.col("q"))).cast("int").alias("period"))
     return period.select("grid_id", "period", (F.col("period") == 1).alias("still"))
 
