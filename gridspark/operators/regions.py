@@ -1,6 +1,11 @@
 """Connected regions of a cell mask under 8-adjacency.
 
-Labels are found with the alternating *large-star* / *small-star* edge rewrites of Kiveris,
+Regions are labelled in two levels. Each ``tile x tile`` block of a grid is labelled on
+its own (a bounded numpy array per tile); only the components that touch a tile border
+then take part in a global merge, over edges between neighbouring tiles' components. The
+merge graph is therefore a few border components, not every cell.
+
+The global merge uses the alternating *large-star* / *small-star* edge rewrites of Kiveris,
 Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
 Beyond" (SoCC 2014). Each rewrite keeps the connectivity of the edge set and moves every
 node closer to the smallest node of its component; after O(log^2 n) rounds every
@@ -76,15 +81,23 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return broken.limit(1).count() == 0
 
 
-def region_labels(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Each cell with the row-major first cell of its region: ``region_i, region_j``."""
-    edges = materialize(adjacency_edges(cells))
+def merge_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Star edges ``(grid_id, u, v)``: every non-smallest node ``u`` to its component's minimum."""
+    edges = materialize(edges)
+    if edges.limit(1).count() == 0:
+        return edges
     for _ in range(max_rounds):
         edges = materialize(_small_star(_large_star(edges)))
         if _is_star_forest(edges):
             break
     else:
         raise RuntimeError("connected regions did not converge")
+    return edges
+
+
+def region_labels_by_cells(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Label regions by merging over every cell adjacency (no tiling)."""
+    edges = merge_labels(adjacency_edges(cells), max_rounds)
     parent = edges.select(
         "grid_id",
         F.col("u.i").alias("i"),
@@ -96,3 +109,94 @@ def region_labels(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
     return labelled.withColumn("region_i", F.coalesce("region_i", "i")).withColumn(
         "region_j", F.coalesce("region_j", "j")
     )
+
+
+TILE = 256
+
+
+def _tile_labeller(tile: int):
+    """Per-tile labelling, self-contained so it ships to Python workers by value."""
+
+    def run(pdf):
+        import numpy as np
+
+        i, j = pdf["i"].to_numpy(), pdf["j"].to_numpy()
+        i0, j0 = int(i.min()), int(j.min())
+        height, width = int(i.max()) - i0 + 1, int(j.max()) - j0 + 1
+        big = height * width
+        alive = np.zeros((height, width), dtype=bool)
+        alive[i - i0, j - j0] = True
+        label = np.where(alive, np.arange(big, dtype=np.int64).reshape(height, width), big)
+        while True:
+            padded = np.full((height + 2, width + 2), big, dtype=np.int64)
+            padded[1:-1, 1:-1] = label
+            low = label
+            for di in range(3):
+                for dj in range(3):
+                    low = np.minimum(low, padded[di:di + height, dj:dj + width])
+            low = np.where(alive, low, big)
+            flat = low.ravel()
+            jumped = np.where(flat < big, flat[np.minimum(flat, big - 1)], big)
+            new = np.minimum(flat, jumped).reshape(height, width)
+            if np.array_equal(new, label):
+                break
+            label = new
+        mine = label[i - i0, j - j0]
+        out = pdf[["grid_id", "i", "j", "ti", "tj"]].copy()
+        out["li"] = (mine // width + i0).astype("int64")
+        out["lj"] = (mine % width + j0).astype("int64")
+        return out
+
+    return run
+
+
+def region_labels(cells: DataFrame, tile: int = TILE, max_rounds: int = 64) -> DataFrame:
+    """Each cell with the row-major first cell of its region: ``region_i, region_j``."""
+    spark = cells.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tiled = cells.select(
+        "grid_id", "i", "j",
+        F.floor((F.col("i") - 1) / tile).cast("long").alias("ti"),
+        F.floor((F.col("j") - 1) / tile).cast("long").alias("tj"),
+    )
+    schema = "grid_id string, i long, j long, ti long, tj long, li long, lj long"
+    local = materialize(
+        tiled.repartition(partitions, "grid_id", "ti", "tj")
+        .groupBy("grid_id", "ti", "tj")
+        .applyInPandas(_tile_labeller(tile), schema)
+    )
+    first_i, first_j = F.col("ti") * tile + 1, F.col("tj") * tile + 1
+    border = local.where(
+        (F.col("i") == first_i) | (F.col("i") == first_i + tile - 1)
+        | (F.col("j") == first_j) | (F.col("j") == first_j + tile - 1)
+    )
+    offsets = F.array(
+        *[F.struct(F.lit(di).cast("long").alias("di"), F.lit(dj).cast("long").alias("dj")) for di, dj in _FORWARD]
+    )
+    reach = border.select("grid_id", "ti", "tj", "li", "lj", F.col("i"), F.col("j"), F.inline(offsets)).select(
+        "grid_id", "ti", "tj", "li", "lj",
+        (F.col("i") + F.col("di")).alias("vi"), (F.col("j") + F.col("dj")).alias("vj"),
+    )
+    targets = border.select(
+        "grid_id", F.col("i").alias("vi"), F.col("j").alias("vj"),
+        F.col("ti").alias("vti"), F.col("tj").alias("vtj"), F.col("li").alias("vli"), F.col("lj").alias("vlj"),
+    )
+    crossing = reach.join(targets, ["grid_id", "vi", "vj"]).where(
+        (F.col("ti") != F.col("vti")) | (F.col("tj") != F.col("vtj"))
+    )
+    edges = crossing.select(
+        "grid_id", _node("li", "lj").alias("u"), _node("vli", "vlj").alias("v")
+    ).where(F.col("u") != F.col("v"))
+    edges = edges.select("grid_id", F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+    stars = merge_labels(edges, max_rounds).select(
+        "grid_id", F.col("u.i").alias("li"), F.col("u.j").alias("lj"),
+        F.col("v.i").alias("ri"), F.col("v.j").alias("rj"),
+    )
+    labelled = local.join(stars, ["grid_id", "li", "lj"], "left")
+    return cells.join(
+        labelled.select(
+            "grid_id", "i", "j",
+            F.coalesce("ri", "li").alias("region_i"), F.coalesce("rj", "lj").alias("region_j"),
+        ),
+        ["grid_id", "i", "j"],
+    )

@@ -54,8 +54,8 @@ def cell_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         quarantine = classified.where(F.col("reason").isNotNull()).select(*records.columns, "reason")
         out = output_dir(spark, "cell_ingest")
-        write_parquet(quarantine, f"{out}/quarantine", partition_by=["reason"])
-        return write_and_reload(cells, f"{out}/cells", partition_by=["grid_id"])
+        write_parquet(quarantine, f"{out}/quarantine", partition_by=["reason"], cluster_by=["record_id"])
+        return write_and_reload(cells, f"{out}/cells", partition_by=["grid_id"], cluster_by=["i", "j"])
     finally:
         classified.unpersist()
 
@@ -187,7 +187,7 @@ def grid_bands(spark: SparkSession, data_dir: str, bands: int = 7) -> DataFrame:
     cells = load_cells(spark, data_dir)
     banded = _band_rows(cells, bands).select(*KEY, "v", "band", "is_halo")
     out = output_dir(spark, "grid_bands")
-    return write_and_reload(banded, f"{out}/bands", partition_by=["grid_id", "band"])
+    return write_and_reload(banded, f"{out}/bands", partition_by=["grid_id", "band"], cluster_by=["i", "j"])
 
 
 def banded_neighborhood_filter(spark: SparkSession, data_dir: str, bands: int = 7) -> DataFrame:

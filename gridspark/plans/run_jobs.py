@@ -40,7 +40,7 @@ def gateway_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         out = output_dir(spark, "gateway_request_ingest")
         bad = typed.where(F.col("status") != "ok").select(*REQUEST_COLUMNS, "line")
-        write_parquet(bad, f"{out}/quarantine", partition_by=["status"])
+        write_parquet(bad, f"{out}/quarantine", partition_by=["status"], cluster_by=["request_id"])
         return write_and_reload(typed.select(*REQUEST_COLUMNS), f"{out}/requests")
     finally:
         typed.unpersist()

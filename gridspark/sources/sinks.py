@@ -1,9 +1,10 @@
 """Table sinks: Parquet and JSON-lines writers, and snapshot tables for upserts.
 
-Partitioned writes go through a ``rebalance`` hint: adaptive execution then splits a hot
-partition value (one grid may hold a third of all rows) over several tasks and merges small
-ones, so the writer neither funnels a hot grid through one task nor leaves one small file
-per task and grid.
+Partitioned writes are range-partitioned on the partition columns followed by the table's
+key: each writer task covers one contiguous key range, so it opens few partition folders,
+and a hot partition value (one grid may hold a third of all rows) is still split over
+several tasks by the key columns that follow it. The task count is the session's
+``spark.sql.shuffle.partitions``.
 
 Upserts without a transactional table format are written as snapshots: each version is a
 complete table in ``<table>/v=<version>``, written once and marked complete by Spark's
@@ -19,10 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_parquet(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    mode: str = "overwrite",
+    cluster_by: list[str] | None = None,
 ) -> None:
-    """Write ``df`` as Parquet; partitioned tables are rebalanced on their partition columns."""
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    """Write ``df`` as Parquet; partitioned tables are range-partitioned before writing.
+
+    ``cluster_by`` names the key columns that order rows inside a partition value, so a
+    large value can be split between writers.
+    """
+    writer_df = df
+    if partition_by:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_df = df.repartitionByRange(tasks, *partition_by, *(cluster_by or []))
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -35,10 +47,10 @@ def read_parquet_like(spark: SparkSession, path: str, like: DataFrame) -> DataFr
 
 
 def write_and_reload(
-    df: DataFrame, path: str, partition_by: list[str] | None = None
+    df: DataFrame, path: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
 ) -> DataFrame:
     """Write ``df`` once and return the written table, so later actions do not recompute it."""
-    write_parquet(df, path, partition_by)
+    write_parquet(df, path, partition_by, cluster_by=cluster_by)
     return read_parquet_like(df.sparkSession, path, df)
 
 

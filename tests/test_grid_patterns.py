@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridspark.operators import grid as G
 from gridspark.operators import neighborhood as N
-from gridspark.operators.regions import region_labels
+from gridspark.operators.regions import region_labels, region_labels_by_cells
 
 RING = [(i, j) for i in (3, 4, 5) for j in (3, 4, 5) if (i, j) != (4, 4)]
 PATTERNS = {
@@ -195,7 +195,8 @@ def _union_find_regions(cells):
     return label
 
 
-def test_connected_regions_match_union_find(spark):
+@pytest.mark.parametrize("tile", [4, 7, 256, None])
+def test_connected_regions_match_union_find(spark, tile):
     import random
 
     rng = random.Random(7)
@@ -206,7 +207,8 @@ def test_connected_regions_match_union_find(spark):
     # A long snake exercises many rounds of label merging.
     cells |= {("snake", 1, j) for j in range(1, 40)} | {("snake", i, 39) for i in range(1, 40)}
     df = spark.createDataFrame(sorted(cells), "grid_id string, i long, j long")
-    got = {(r.grid_id, r.i, r.j): (r.region_i, r.region_j) for r in region_labels(df).collect()}
+    labelled = region_labels_by_cells(df) if tile is None else region_labels(df, tile=tile)
+    got = {(r.grid_id, r.i, r.j): (r.region_i, r.region_j) for r in labelled.collect()}
     assert got == _union_find_regions(cells)
 
 
@@ -220,3 +222,26 @@ def test_extent_profile_windows(spark):
         ("g", 3): (8, 2, 3), ("g", 4): (16, 3, 8), ("g", 5): (32, 3, 8),
     }
     assert G.extent_profile(cells, 5, 3).count() == 0
+
+
+@pytest.mark.parametrize("preset,passes,tile,halo", [("b3s23", 10, 8, 3), ("majority", 5, 6, 2), ("b3s23", 7, 64, 32)])
+def test_tiled_passes_equal_pass_by_pass(spark, preset, passes, tile, halo):
+    import random
+
+    from gridspark.operators.tiles import tiled_passes
+
+    rng = random.Random(5)
+    cells = {("a", rng.randint(1, 37), rng.randint(1, 41)) for _ in range(500)}
+    cells |= {("b", 2, 3), ("b", 3, 4), ("b", 4, 2), ("b", 4, 3), ("b", 4, 4)}
+    df = spark.createDataFrame(
+        [(g, i, j, 37, 41) for g, i, j in sorted(cells)], "grid_id string, i long, j long, rows long, cols long"
+    )
+    fill, keep = N.PRESETS[preset]
+    final, stats = tiled_passes(df, ["grid_id"], fill, keep, passes, track=True, tile=tile, halo=halo)
+    states = N.pass_states(df, [(fill, keep)] * passes, checkpoint_every=0)
+    assert as_sets(final) == as_sets(states[-1])
+    got = {(r.grid_id, r.step): r.population for r in stats.collect()}
+    for k in range(1, passes + 1):
+        want = {g: len(c) for g, c in as_sets(states[k]).items()}
+        for g in ("a", "b"):
+            assert got.get((g, k), 0) == want.get(g, 0)
