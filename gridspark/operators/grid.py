@@ -53,7 +53,8 @@ def grid_clip(cells: DataFrame, rows: Column | int, cols: Column | int) -> DataF
 def classify_records(records: DataFrame, grids: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct records with their grid's extent and rule, and a quarantine ``reason``.
 
-    Copies of a ``record_id`` are identical, so one of them is kept. ``reason`` is null for a
+    Copies of a ``record_id`` are identical, so a plain ``distinct`` over the given columns
+    keeps one of them; it runs as a map-side-combined hash aggregate. ``reason`` is null for a
     valid record, else the first of ``REASONS`` that applies. ``distinct=False`` skips the
     de-duplication for callers that already dropped copies, such as a stream. The catalogue join is an
     equi-join on ``grid_id``; Spark broadcasts the catalogue only while its measured size is
@@ -61,7 +62,7 @@ def classify_records(records: DataFrame, grids: DataFrame, distinct: bool = True
     partition adaptively.
     """
     if distinct:
-        records = records.dropDuplicates(["record_id"])
+        records = records.distinct()
     catalogue = grids.select(
         "grid_id", "rows", "cols", "rule", F.lit(True).alias("in_catalog")
     )

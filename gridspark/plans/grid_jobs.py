@@ -27,7 +27,7 @@ KEY = G.KEY
 
 def load_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of every catalogue grid, with ``v``, ``w_sum`` and the grid's extent and rule."""
-    records = read_table(spark, data_dir, "cell_records")
+    records = read_table(spark, data_dir, "cell_records").select("record_id", "grid_id", "i", "j", "w")
     grids = read_table(spark, data_dir, "grids")
     cells, _ = G.ingest_cells(records, grids)
     return cells
@@ -118,7 +118,7 @@ def cell_membership_anti(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extent_profile(spark: SparkSession, data_dir: str, pmin: int = 3, pmax: int = 7) -> DataFrame:
     """Cells and record counts each grid's raw data places in ``[1, 2^p]^2`` windows."""
-    records = read_table(spark, data_dir, "cell_records").dropDuplicates(["record_id"])
+    records = read_table(spark, data_dir, "cell_records").select("record_id", "grid_id", "i", "j").distinct()
     cells = G.grid_cells(records, F.col("grid_id"), F.col("i"), F.col("j"))
     return G.extent_profile(cells, pmin, pmax)
 
@@ -239,7 +239,8 @@ def grid_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = records.where(F.col("grid_id").isNotNull()).groupBy("grid_id").agg(
         F.count(F.lit(1)).alias("raw_rows")
     )
-    classified = G.classify_records(records.where(F.col("grid_id").isNotNull()), grids)
+    keyed = records.select("record_id", "grid_id", "i", "j").where(F.col("grid_id").isNotNull())
+    classified = G.classify_records(keyed, grids)
     per_record = classified.groupBy("grid_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("reason") == "null_key").alias("null_coord"),
@@ -301,13 +302,16 @@ def mask_cleanup_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The presets table is a handful of rows, so it is broadcast; the rule travels through
     the aggregate as a per-grid constant and picks its ``fill`` and ``keep`` afterwards.
+    The tagged cells feed both outputs, so they are written once and read twice.
     """
     cells = load_cells(spark, data_dir)
     presets = F.broadcast(
         read_table(spark, data_dir, "rule_presets").select(F.col("rule").alias("rule_clean"), "fill", "keep")
     )
-    tagged = cells.withColumn("rule_clean", F.lower(strip_space(F.col("rule"))))
-    matched = tagged.join(presets.select("rule_clean", F.lit(True).alias("known")), "rule_clean", "left")
+    tagged = cells.select(*KEY, "rows", "cols", "rule", F.lower(strip_space(F.col("rule"))).alias("rule_clean"))
+    matched = materialize(
+        tagged.join(presets.select("rule_clean", F.lit(True).alias("known")), "rule_clean", "left")
+    )
     rejected = matched.where(F.col("known").isNull()).groupBy("grid_id").agg(F.first("rule").alias("rule"))
     good = matched.where(F.col("known"))
     stats = N.neighborhood_stats(good, carry=["rule_clean"]).join(presets, "rule_clean")

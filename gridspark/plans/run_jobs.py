@@ -30,8 +30,10 @@ RESPONSE_COLUMNS = ["request_id", "seq", "engine", "side", "init_us", "comp_us",
 
 def typed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per distinct ``request_id``, with its raw ``line`` kept."""
-    raw = read_table(spark, data_dir, "gateway_requests").dropDuplicates(["request_id"])
-    return R.parse_requests(raw)
+    raw = read_table(spark, data_dir, "gateway_requests").select(
+        "request_id", "received_at", "endpoint", "client", "line"
+    )
+    return R.parse_requests(raw.distinct())
 
 
 def gateway_request_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +62,9 @@ def late_request_rows(spark: SparkSession, data_dir: str, limit_seconds: int = 6
     raw = read_table(spark, data_dir, "gateway_requests")
     delay = F.floor((F.unix_micros("logged_at") - F.unix_micros("received_at")) / F.lit(1000000)).cast("long")
     late = raw.where(F.unix_micros("logged_at") - F.unix_micros("received_at") > F.lit(limit_seconds * 1000000))
-    return late.dropDuplicates(["request_id"]).select(
+    return late.select(
         "request_id", "received_at", "logged_at", "gateway_host", delay.alias("delay_s")
-    )
+    ).distinct()
 
 
 def client_request_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -78,7 +80,7 @@ def client_request_topk(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def approx_distinct_clients_daily(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact requests per UTC day and a HyperLogLog++ estimate of distinct clients."""
-    raw = read_table(spark, data_dir, "gateway_requests").dropDuplicates(["request_id"])
+    raw = read_table(spark, data_dir, "gateway_requests").select("request_id", "received_at", "client").distinct()
     return raw.groupBy(utc_date(F.col("received_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("client", rsd).cast("long").alias("approx_clients"),
@@ -448,7 +450,7 @@ def event_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     The envelope is materialised once before the JSON is written, so the UUIDs in the
     folder and in the returned table are the same values.
     """
-    events = read_table(spark, data_dir, "log_events").dropDuplicates(["event_id"])
+    events = read_table(spark, data_dir, "log_events").distinct()
     wrapped = R.event_envelope(events).select("event_id", "ts", "event", "data", "host", "uuid")
     staged = materialize(wrapped)
     out = output_dir(spark, "event_log_export")
@@ -461,8 +463,8 @@ def log_host_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30)
     events = (
         read_table(spark, data_dir, "log_events")
         .where(F.col("host").isNotNull())
-        .dropDuplicates(["event_id"])
-        .select("host", "ts", "event")
+        .select("event_id", "host", "ts", "event")
+        .distinct()
     )
     sessions = O.gap_sessions(events, ["host"], "ts", gap_minutes * 60)
     return sessions.groupBy("host", "session_start").agg(
@@ -481,7 +483,8 @@ def log_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     events = (
         read_table(spark, data_dir, "log_events")
         .where(F.col("event").isin("dispatch", "reply"))
-        .dropDuplicates(["event_id"])
+        .select("event_id", "event", "data")
+        .distinct()
     )
     v = F.expr("try_parse_json(data)")
     parsed = events.select("event_id", "event", v.alias("_v"))
@@ -549,7 +552,7 @@ def current_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_record_report(spark: SparkSession, data_dir: str, late_seconds: int = 3600) -> DataFrame:
     """Per grid and UTC day of observation: records, late arrivals and the largest delay."""
     records = read_table(spark, data_dir, "cell_records").where(F.col("grid_id").isNotNull())
-    records = records.dropDuplicates(["record_id"])
+    records = records.select("record_id", "grid_id", "observed_at", "ingested_at").distinct()
     delay_us = F.unix_micros("ingested_at") - F.unix_micros("observed_at")
     return records.groupBy("grid_id", utc_date(F.col("observed_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
