@@ -134,7 +134,7 @@ def _valid_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engine_side_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run count, minimum, maximum, mean and lower median total time per engine and size."""
-    valid = _valid_totals(spark, data_dir).select("engine", "side", "tot_us").persist(StorageLevel.MEMORY_AND_DISK)
+    valid = materialize(_valid_totals(spark, data_dir).select("engine", "side", "tot_us"))
     stats = valid.groupBy("engine", "side").agg(
         F.count(F.lit(1)).alias("runs"),
         F.min("tot_us").alias("min_tot_us"),
@@ -177,8 +177,7 @@ def engine_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runtime_anomalies(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
     """Runs slower than ``factor`` times the lower median of their engine and size."""
-    valid = _valid_totals(spark, data_dir).select("run_id", "engine", "side", "tot_us")
-    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+    valid = materialize(_valid_totals(spark, data_dir).select("run_id", "engine", "side", "tot_us"))
     med = O.lower_median(valid, ["engine", "side"], "tot_us").select(
         "engine", "side", F.col("tot_us").alias("median_tot_us")
     )
