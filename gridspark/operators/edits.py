@@ -11,10 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KEY = ["grid_id", "i", "j"]
 STATE_COLUMNS = ["grid_id", "i", "j", "state", "edited_at", "edit_id"]
 
+# Schema of the cell-state table.
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("grid_id", T.StringType()),
+        T.StructField("i", T.LongType()),
+        T.StructField("j", T.LongType()),
+        T.StructField("state", T.IntegerType()),
+        T.StructField("edited_at", T.TimestampType()),
+        T.StructField("edit_id", T.LongType()),
+    ]
+)
+
 
 def _winner(df: DataFrame) -> DataFrame:
     best = df.groupBy(*KEY).agg(F.max(F.struct("edited_at", "edit_id", "state")).alias("_w"))

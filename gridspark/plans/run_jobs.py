@@ -17,8 +17,15 @@ from gridspark.operators import ordered as O
 from gridspark.operators import runlog as R
 from gridspark.operators.edits import merge_edits, overlay_mask, state_as_of
 from gridspark.plans.grid_jobs import load_cells
-from gridspark.session import materialize, output_dir
-from gridspark.sources.sinks import write_and_reload, write_json_lines, write_parquet
+from gridspark.session import materialize, output_dir, table_home
+from gridspark.sources.sinks import (
+    complete_versions,
+    read_parquet_like,
+    write_and_reload,
+    write_json_lines,
+    write_parquet,
+    write_snapshot,
+)
 from gridspark.sources.tables import read_table
 
 REQUEST_COLUMNS = ["request_id", "received_at", "endpoint", "client", "mode", "powmin", "powmax", "status"]
@@ -337,30 +344,49 @@ def parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_responses(new_rows: DataFrame, current: DataFrame | None) -> DataFrame:
     """Merge parsed replies into the results table: a newer capture replaces its request.
 
-    Per request the rows of the capture with the larger ``(captured_at, response_id)`` win.
+    Per request the rows of the capture with the larger ``(captured_at, response_id)`` win;
+    when both sides hold the same capture, the incoming rows replace the stored ones, so
+    merging the same replies again changes nothing.
     """
     if current is None:
         return new_rows
-    both = new_rows.unionByName(current.select(*new_rows.columns))
-    newest = both.groupBy("request_id").agg(F.max(F.struct("captured_at", "response_id")).alias("_w"))
+    both = new_rows.withColumn("_src", F.lit(1)).unionByName(
+        current.select(*new_rows.columns).withColumn("_src", F.lit(0))
+    )
+    newest = both.groupBy("request_id").agg(F.max(F.struct("captured_at", "response_id", "_src")).alias("_w"))
     kept = both.join(newest, "request_id").where(
-        (F.col("captured_at") == F.col("_w.captured_at")) & (F.col("response_id") == F.col("_w.response_id"))
+        (F.col("captured_at") == F.col("_w.captured_at"))
+        & (F.col("response_id") == F.col("_w.response_id"))
+        & (F.col("_src") == F.col("_w._src"))
     )
-    return kept.drop("_w")
+    return kept.drop("_w", "_src")
+
+
+def _upsert_snapshot(spark: SparkSession, table: str, merge) -> DataFrame:
+    """Write ``merge(newest version or None)`` as the next version of a snapshot table."""
+    versions = complete_versions(spark, table)
+    current = None
+    if versions:
+        current = spark.read.parquet(f"{table}/v={versions[-1]}")
+    merged = merge(current)
+    version = versions[-1] + 1 if versions else 0
+    write_snapshot(merged, table, version)
+    return read_parquet_like(spark, f"{table}/v={version}", merged)
 
 
 def response_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse captured replies and upsert them into the timing results table."""
-    parsed = parsed_responses(spark, data_dir).select(*RESPONSE_COLUMNS, "response_id")
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = output_dir(spark, "response_ingest_upsert")
-        merged = upsert_responses(parsed, None)
-        write_parquet(parsed.where(F.col("status") != "ok"), f"{out}/quarantine")
-        table = write_and_reload(merged, f"{out}/results")
-        return table.select(*RESPONSE_COLUMNS)
-    finally:
-        parsed.unpersist()
+    """Parse captured replies and upsert them into the timing results table.
+
+    The results table of this data folder keeps snapshot versions; a run merges the parsed
+    replies into the newest one, where a newer capture of a request replaces all its rows,
+    and writes the next version. Error and unparsed replies are also written aside.
+    """
+    parsed = materialize(parsed_responses(spark, data_dir).select(*RESPONSE_COLUMNS, "response_id"))
+    out = output_dir(spark, "response_ingest_upsert")
+    write_parquet(parsed.where(F.col("status") != "ok"), f"{out}/quarantine")
+    table = table_home(spark, "timing_results", data_dir)
+    merged = _upsert_snapshot(spark, table, lambda current: upsert_responses(parsed, current))
+    return merged.select(*RESPONSE_COLUMNS)
 
 
 def response_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,10 +548,14 @@ def log_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_edits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert all cell edits into an empty cell-state table and write it."""
-    merged = merge_edits(read_table(spark, data_dir, "cell_edits"))
-    out = output_dir(spark, "cell_edits_merge")
-    return write_and_reload(merged, f"{out}/cell_state", partition_by=None)
+    """Upsert the cell edits into the cell-state table of this data folder.
+
+    The newest snapshot version is merged with the edits (latest edit wins, so older or
+    repeated edits change nothing) and written as the next version, which is returned.
+    """
+    edits = read_table(spark, data_dir, "cell_edits")
+    table = table_home(spark, "cell_state", data_dir)
+    return _upsert_snapshot(spark, table, lambda current: merge_edits(edits, current))
 
 
 def cell_state_as_of(
@@ -543,9 +573,10 @@ def current_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     base = load_cells(spark, data_dir)
     merged = merge_edits(read_table(spark, data_dir, "cell_edits"))
     extents = read_table(spark, data_dir, "grids").select("grid_id", "rows", "cols")
-    mask = overlay_mask(base, merged, extents)
-    out = output_dir(spark, "current_mask")
-    return write_and_reload(mask, f"{out}/mask")
+    mask = materialize(overlay_mask(base, merged, extents))
+    table = table_home(spark, "current_mask", data_dir)
+    write_parquet(mask, table, mode="overwrite")
+    return mask
 
 
 def late_record_report(spark: SparkSession, data_dir: str, late_seconds: int = 3600) -> DataFrame:

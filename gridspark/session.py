@@ -8,6 +8,7 @@ folder, which is what tests and single-machine runs need.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -69,16 +70,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def _output_base(spark: SparkSession) -> str:
+    base = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not base:
+        base = checkpoint_root(spark).rstrip("/") + "/tables"
+    return base.rstrip("/")
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """A new folder for the tables one run of job ``name`` writes.
 
     ``gridspark.output.dir`` wins when set; otherwise the folder sits below the
     checkpoint root. Every call returns a folder no earlier run has used.
     """
-    base = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if not base:
-        base = checkpoint_root(spark).rstrip("/") + "/tables"
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{_output_base(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_home(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The lasting folder of table ``name`` kept for the data in ``data_dir``.
+
+    Upserted and replaced tables live here across runs; each data folder has its own, so
+    tables built from different data never mix.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{_output_base(spark)}/{name}-{digest}"
 
 
 def materialize(df):

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridspark.operators import grid as G
 from gridspark.operators import runlog as R
-from gridspark.operators.edits import STATE_COLUMNS, merge_edits
+from gridspark.operators.edits import STATE_COLUMNS, STATE_SCHEMA, merge_edits
 from gridspark.session import output_dir
 from gridspark.sources.sinks import (
     batch_folder,
@@ -159,16 +159,7 @@ def stream_cell_edits(
 
 def cell_state_schema() -> T.StructType:
     """Schema of the cell-state table."""
-    return T.StructType(
-        [
-            T.StructField("grid_id", T.StringType()),
-            T.StructField("i", T.LongType()),
-            T.StructField("j", T.LongType()),
-            T.StructField("state", T.IntegerType()),
-            T.StructField("edited_at", T.TimestampType()),
-            T.StructField("edit_id", T.LongType()),
-        ]
-    )
+    return STATE_SCHEMA
 
 
 def cell_edits_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,3 +165,24 @@ def test_request_dispatch_relays_reports_in_size_order(spark, small_dir):
             assert r.reply == "".join(first[p].report + "\n" for p in sorted(first))
         else:
             assert r.reply is None
+
+
+def test_upserts_are_idempotent_across_runs(spark, odd_dir, tmp_path):
+    for name in ("cell_edits_merge", "response_ingest_upsert"):
+        job = getattr(run_jobs, name)
+        first = sorted(map(tuple, job(spark, odd_dir).collect()), key=repr)
+        again = sorted(map(tuple, job(spark, odd_dir).collect()), key=repr)
+        assert first == again, name
+
+
+def test_older_reply_never_replaces_a_newer_one(spark):
+    import datetime
+
+    def t(h):
+        return datetime.datetime(2026, 3, 5, h, tzinfo=datetime.timezone.utc)
+
+    schema = "request_id long, seq int, status string, captured_at timestamp, response_id long"
+    current = spark.createDataFrame([(1, 0, "ok", t(5), 10), (1, 1, "ok", t(5), 10), (2, None, "error", t(1), 3)], schema)
+    new = spark.createDataFrame([(1, None, "unparsed", t(4), 11), (2, 0, "ok", t(2), 4)], schema)
+    merged = {(r.request_id, r.seq, r.status) for r in run_jobs.upsert_responses(new, current).collect()}
+    assert merged == {(1, 0, "ok"), (1, 1, "ok"), (2, 0, "ok")}
