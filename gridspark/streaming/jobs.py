@@ -6,10 +6,12 @@ table with ``availableNow`` and returns the sink's final content.
 
 Exactly-once output without a transactional table format:
 
-* append sinks write each micro-batch to its own ``batch-<epoch>`` folder, overwritten
-  if the batch is replayed after a failure;
-* state tables are written as snapshot versions ``v=<epoch>``, each computed from the
-  newest version before it, so a replayed batch recomputes the same version.
+* every sink writes each micro-batch to its own ``batch-<epoch>`` folder, overwritten if
+  the batch is replayed after a failure;
+* state tables are delta tables: a batch writes only the rows it changed, tagged with its
+  epoch, so a batch costs its own size, not the table's. Reading merges the deltas
+  (latest epoch per key for update-mode aggregates, sums for counts, the latest edit for
+  cell state).
 
 De-duplication and windowed counts keep exact state by default: every seen id and every
 window stays in the checkpointed state store, because rows can arrive arbitrarily late
@@ -35,10 +37,8 @@ from gridspark.session import output_dir
 from gridspark.sources.sinks import (
     batch_folder,
     read_batches,
-    read_snapshot,
     write_json_lines,
     write_parquet,
-    write_snapshot,
 )
 from gridspark.sources.tables import read_table, stream_table, table_path
 
@@ -64,36 +64,32 @@ def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def _snapshot_upsert(
-    table_dir: str, schema: T.StructType, merge: Callable[[DataFrame, DataFrame | None], DataFrame]
+EPOCH = "_epoch"
+
+
+def _append_deltas(
+    table_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """A micro-batch handler that writes ``merge(batch, previous version)`` as version ``epoch``."""
+    """A micro-batch handler writing the batch's changed rows, tagged with the epoch."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        like = spark.createDataFrame([], schema)
-        current = read_snapshot(spark, table_dir, like, before=epoch)
-        write_snapshot(merge(batch, current).select(*schema.fieldNames()), table_dir, epoch)
+        rows = prepare(batch) if prepare is not None else batch
+        write_parquet(rows.withColumn(EPOCH, F.lit(epoch).cast("long")), batch_folder(table_dir, epoch))
 
     return handle
 
 
-def _replace_by_key(key: list[str]) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
-    """Merge that replaces the previous rows of every key present in the batch."""
-
-    def merge(batch: DataFrame, current: DataFrame | None) -> DataFrame:
-        if current is None:
-            return batch
-        kept = current.join(batch.select(*key), key, "left_anti")
-        return kept.unionByName(batch.select(*current.columns))
-
-    return merge
+def _deltas(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    tagged = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.LongType())])
+    return read_batches(spark, table_dir, tagged)
 
 
-def _final_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    like = spark.createDataFrame([], schema)
-    latest = read_snapshot(spark, table_dir, like)
-    return latest if latest is not None else like
+def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, key: list[str]) -> DataFrame:
+    """A delta table of update-mode rows: the row of the latest epoch per key."""
+    rows = _deltas(spark, table_dir, schema)
+    others = [c for c in schema.fieldNames() if c not in key]
+    best = rows.groupBy(*key).agg(F.max(F.struct(EPOCH, *others)).alias("_b"))
+    return best.select(*[F.col(c) if c in key else F.col(f"_b.{c}").alias(c) for c in schema.fieldNames()])
 
 
 # ------------------------------------------------------------------------- event log
@@ -152,9 +148,12 @@ def stream_cell_edits(
     edits merge correctly in any order.
     """
     edits = stream_table(spark, source, "cell_edits", max_files_per_trigger)
-    schema = cell_state_schema()
-    handler = _snapshot_upsert(table_dir, schema, lambda batch, current: merge_edits(batch, current))
-    return _start(edits, "append", handler, checkpoint, available_now)
+    return _start(edits, "append", _append_deltas(table_dir, merge_edits), checkpoint, available_now)
+
+
+def read_cell_state(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The cell-state table: the latest edit per position over all batches' winners."""
+    return merge_edits(_deltas(spark, table_dir, STATE_SCHEMA).drop(EPOCH))
 
 
 def cell_state_schema() -> T.StructType:
@@ -166,7 +165,7 @@ def cell_edits_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all cell edits into the cell-state table and return its final version."""
     out = output_dir(spark, "cell_edits_stream_merge")
     _run(stream_cell_edits(spark, table_path(data_dir, "cell_edits"), f"{out}/cell_state", f"{out}/checkpoint"))
-    return _final_snapshot(spark, f"{out}/cell_state", cell_state_schema()).select(*STATE_COLUMNS)
+    return read_cell_state(spark, f"{out}/cell_state").select(*STATE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------- cells
@@ -199,15 +198,17 @@ def stream_cell_counts(
     records = stream_table(spark, source, "cell_records", max_files_per_trigger)
     fresh = _distinct(records, "record_id", "observed_at", lateness)
 
-    def merge(batch: DataFrame, current: DataFrame | None) -> DataFrame:
+    def counts(batch: DataFrame) -> DataFrame:
         classified = G.classify_records(batch, grids, distinct=False)
-        counts = classified.where(F.col("reason").isNull()).groupBy(*G.KEY).agg(F.count(F.lit(1)).alias("v"))
-        if current is None:
-            return counts
-        return counts.unionByName(current).groupBy(*G.KEY).agg(F.sum("v").cast("long").alias("v"))
+        return classified.where(F.col("reason").isNull()).groupBy(*G.KEY).agg(F.count(F.lit(1)).alias("v"))
+
+    return _start(fresh, "append", _append_deltas(table_dir, counts), checkpoint, available_now)
+
 
-    handler = _snapshot_upsert(table_dir, CELL_COUNT_SCHEMA, merge)
-    return _start(fresh, "append", handler, checkpoint, available_now)
+def read_cell_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The per-cell counts table: each batch's new records summed per cell."""
+    rows = _deltas(spark, table_dir, CELL_COUNT_SCHEMA)
+    return rows.groupBy(*G.KEY).agg(F.sum("v").cast("long").alias("v"))
 
 
 def grid_cells_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +216,7 @@ def grid_cells_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "grid_cells_stream")
     grids = read_table(spark, data_dir, "grids")
     _run(stream_cell_counts(spark, table_path(data_dir, "cell_records"), grids, f"{out}/cells", f"{out}/checkpoint"))
-    return _final_snapshot(spark, f"{out}/cells", CELL_COUNT_SCHEMA)
+    return read_cell_counts(spark, f"{out}/cells")
 
 
 WINDOW_COUNT_SCHEMA = T.StructType(
@@ -248,15 +249,19 @@ def stream_cell_activity(
     flat = counts.select(
         "grid_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "records"
     )
-    handler = _snapshot_upsert(table_dir, WINDOW_COUNT_SCHEMA, _replace_by_key(["grid_id", "window_start"]))
-    return _start(flat, "update", handler, checkpoint, available_now)
+    return _start(flat, "update", _append_deltas(table_dir), checkpoint, available_now)
+
+
+def read_cell_activity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hourly counts per grid: each window's latest update."""
+    return read_latest(spark, table_dir, WINDOW_COUNT_SCHEMA, ["grid_id", "window_start"])
 
 
 def cell_activity_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``cell_records`` into hourly per-grid counts and return the final table."""
     out = output_dir(spark, "cell_activity_windows_stream")
     _run(stream_cell_activity(spark, table_path(data_dir, "cell_records"), f"{out}/windows", f"{out}/checkpoint"))
-    return _final_snapshot(spark, f"{out}/windows", WINDOW_COUNT_SCHEMA)
+    return read_cell_activity(spark, f"{out}/windows")
 
 
 # ------------------------------------------------------------------------- requests
@@ -325,15 +330,19 @@ def stream_request_rates(
     flat = counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "status", "requests"
     )
-    handler = _snapshot_upsert(table_dir, RATE_SCHEMA, _replace_by_key(["window_start", "status"]))
-    return _start(flat, "update", handler, checkpoint, available_now)
+    return _start(flat, "update", _append_deltas(table_dir), checkpoint, available_now)
+
+
+def read_request_rates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per-minute request counts by status: each window's latest update."""
+    return read_latest(spark, table_dir, RATE_SCHEMA, ["window_start", "status"])
 
 
 def request_rate_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``gateway_requests`` into per-minute status counts and return the final table."""
     out = output_dir(spark, "request_rate_windows_stream")
     _run(stream_request_rates(spark, table_path(data_dir, "gateway_requests"), f"{out}/rates", f"{out}/checkpoint"))
-    return _final_snapshot(spark, f"{out}/rates", RATE_SCHEMA)
+    return read_request_rates(spark, f"{out}/rates")
 
 
 # ---------------------------------------------------------------------- log counts
@@ -370,15 +379,19 @@ def stream_event_counts(
     flat = counts.select(
         "event", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "events", "hosts"
     )
-    handler = _snapshot_upsert(table_dir, EVENT_COUNT_SCHEMA, _replace_by_key(["event", "window_start"]))
-    return _start(flat, "update", handler, checkpoint, available_now)
+    return _start(flat, "update", _append_deltas(table_dir), checkpoint, available_now)
+
+
+def read_event_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Five-minute event counts per type: each window's latest update."""
+    return read_latest(spark, table_dir, EVENT_COUNT_SCHEMA, ["event", "window_start"])
 
 
 def log_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``log_events`` into five-minute counts per type and return the final table."""
     out = output_dir(spark, "log_event_counts_stream")
     _run(stream_event_counts(spark, table_path(data_dir, "log_events"), f"{out}/counts", f"{out}/checkpoint"))
-    return _final_snapshot(spark, f"{out}/counts", EVENT_COUNT_SCHEMA)
+    return read_event_counts(spark, f"{out}/counts")
 
 
 # ---------------------------------------------------------------------- run phases
@@ -411,12 +424,15 @@ def stream_phase_timings(
     times = R.mark_times(marks)
     known = runs.select("run_id")
 
-    def merge(batch: DataFrame, current: DataFrame | None) -> DataFrame:
-        rows = R.phase_durations(batch.join(known, "run_id", "left_semi")).select(*PHASE_SCHEMA.fieldNames())
-        return _replace_by_key(["run_id"])(rows, current)
+    def durations(batch: DataFrame) -> DataFrame:
+        return R.phase_durations(batch.join(known, "run_id", "left_semi")).select(*PHASE_SCHEMA.fieldNames())
+
+    return _start(times, "update", _append_deltas(table_dir, durations), checkpoint, available_now)
+
 
-    handler = _snapshot_upsert(table_dir, PHASE_SCHEMA, merge)
-    return _start(times, "update", handler, checkpoint, available_now)
+def read_phase_timings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per-run durations: each run's latest update."""
+    return read_latest(spark, table_dir, PHASE_SCHEMA, ["run_id"])
 
 
 def phase_timings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,4 +440,4 @@ def phase_timings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "phase_timings_stream")
     runs = read_table(spark, data_dir, "engine_runs")
     _run(stream_phase_timings(spark, table_path(data_dir, "run_marks"), runs, f"{out}/timings", f"{out}/checkpoint"))
-    return _final_snapshot(spark, f"{out}/timings", PHASE_SCHEMA)
+    return read_phase_timings(spark, f"{out}/timings")

@@ -79,7 +79,7 @@ def test_cell_edits_stream_restart(spark, data_dir, tmp_path):
     source, rest = staged_source(data_dir, "cell_edits", tmp_path)
     table, ck = str(tmp_path / "state"), str(tmp_path / "ck")
     run_twice(lambda: S.stream_cell_edits(spark, source, table, ck, max_files_per_trigger=1), rest)
-    final = S._final_snapshot(spark, table, S.cell_state_schema())
+    final = S.read_cell_state(spark, table)
     written_matches(spark, data_dir, final, "cell_edits_stream_merge", tmp_path)
 
 
@@ -88,14 +88,14 @@ def test_grid_cells_stream_restart(spark, data_dir, tmp_path):
     table, ck = str(tmp_path / "cells"), str(tmp_path / "ck")
     grids = read_table(spark, data_dir, "grids")
     run_twice(lambda: S.stream_cell_counts(spark, source, grids, table, ck, max_files_per_trigger=1), rest)
-    written_matches(spark, data_dir, S._final_snapshot(spark, table, S.CELL_COUNT_SCHEMA), "grid_cells_stream", tmp_path)
+    written_matches(spark, data_dir, S.read_cell_counts(spark, table), "grid_cells_stream", tmp_path)
 
 
 def test_cell_activity_stream_restart(spark, data_dir, tmp_path):
     source, rest = staged_source(data_dir, "cell_records", tmp_path)
     table, ck = str(tmp_path / "w"), str(tmp_path / "ck")
     run_twice(lambda: S.stream_cell_activity(spark, source, table, ck, max_files_per_trigger=1), rest)
-    final = S._final_snapshot(spark, table, S.WINDOW_COUNT_SCHEMA)
+    final = S.read_cell_activity(spark, table)
     written_matches(spark, data_dir, final, "cell_activity_windows_stream", tmp_path)
 
 
@@ -111,7 +111,7 @@ def test_request_rate_stream_restart(spark, data_dir, tmp_path):
     source, rest = staged_source(data_dir, "gateway_requests", tmp_path)
     table, ck = str(tmp_path / "r"), str(tmp_path / "ck")
     run_twice(lambda: S.stream_request_rates(spark, source, table, ck, max_files_per_trigger=1), rest)
-    final = S._final_snapshot(spark, table, S.RATE_SCHEMA)
+    final = S.read_request_rates(spark, table)
     written_matches(spark, data_dir, final, "request_rate_windows_stream", tmp_path)
 
 
@@ -119,7 +119,7 @@ def test_event_count_stream_restart(spark, data_dir, tmp_path):
     source, rest = staged_source(data_dir, "log_events", tmp_path)
     table, ck = str(tmp_path / "c"), str(tmp_path / "ck")
     run_twice(lambda: S.stream_event_counts(spark, source, table, ck, max_files_per_trigger=1), rest)
-    final = S._final_snapshot(spark, table, S.EVENT_COUNT_SCHEMA)
+    final = S.read_event_counts(spark, table)
     written_matches(spark, data_dir, final, "log_event_counts_stream", tmp_path)
 
 
@@ -128,7 +128,7 @@ def test_phase_timing_stream_restart(spark, data_dir, tmp_path):
     table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
     runs = read_table(spark, data_dir, "engine_runs")
     run_twice(lambda: S.stream_phase_timings(spark, source, runs, table, ck, max_files_per_trigger=1), rest)
-    final = S._final_snapshot(spark, table, S.PHASE_SCHEMA)
+    final = S.read_phase_timings(spark, table)
     written_matches(spark, data_dir, final, "phase_timings_stream", tmp_path)
 
 
