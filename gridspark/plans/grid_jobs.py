@@ -154,8 +154,18 @@ def neighborhood_filter_erode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refine(spark: SparkSession, data_dir: str, presets: list[str]) -> DataFrame:
+    """Long chains of one rule run as tiles, many passes per shuffle.
+
+    Short or mixed chains stay one aggregate per pass, fully inside the JVM: below about
+    eight passes the saved shuffles do not pay for starting Python workers.
+    """
+    cells = load_cells(spark, data_dir)
+    if len(presets) >= 8 and len(set(presets)) == 1:
+        fill, keep = N.PRESETS[presets[0]]
+        final, _ = tiled_passes(cells.select(*KEY, "rows", "cols"), ["grid_id"], fill, keep, len(presets))
+        return final.select(*KEY)
     passes = [N.PRESETS[p] for p in presets]
-    return N.neighborhood_refine(load_cells(spark, data_dir), passes).select(*KEY)
+    return N.neighborhood_refine(cells, passes).select(*KEY)
 
 
 def neighborhood_refine_majority(spark: SparkSession, data_dir: str, passes: int = 3) -> DataFrame:

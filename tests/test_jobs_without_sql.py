@@ -186,3 +186,12 @@ def test_older_reply_never_replaces_a_newer_one(spark):
     new = spark.createDataFrame([(1, None, "unparsed", t(4), 11), (2, 0, "ok", t(2), 4)], schema)
     merged = {(r.request_id, r.seq, r.status) for r in run_jobs.upsert_responses(new, current).collect()}
     assert merged == {(1, 0, "ok"), (1, 1, "ok"), (2, 0, "ok")}
+
+
+def test_long_refine_chain_equals_pass_by_pass(spark, small_dir):
+    from gridspark.operators import neighborhood as N
+
+    tiled = {tuple(r) for r in grid_jobs.neighborhood_refine_majority(spark, small_dir, passes=9).collect()}
+    cells = grid_jobs.load_cells(spark, small_dir)
+    stepwise = N.neighborhood_refine(cells, [N.PRESETS["majority"]] * 9).select("grid_id", "i", "j")
+    assert tiled == {tuple(r) for r in stepwise.collect()}
