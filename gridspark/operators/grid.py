@@ -254,3 +254,27 @@ def extent_fit(records: DataFrame) -> DataFrame:
         p_fit.alias("p_fit"),
         F.when(p_fit.isNotNull(), pow2(p_fit)).alias("side_fit"),
     )
+
+
+def tile_pyramid(cells: DataFrame, max_level: int) -> DataFrame:
+    """Cell counts and ``v`` totals per ``2^level`` square tile, for levels ``0..max_level``.
+
+    Each cell is listed once per level and one aggregate sums them. The partial aggregate
+    runs before the shuffle, so coarse levels collapse to one row per tile and task before
+    anything moves; the shuffle carries at most the distinct tiles of each task.
+    """
+    if not 0 <= max_level <= 62:
+        raise ValueError("max_level must lie in 0..62")
+    levels = cells.select("grid_id", "i", "j", "v", F.explode(F.sequence(F.lit(0), F.lit(max_level))).alias("level"))
+    side = pow2(F.col("level"))
+    tiled = levels.select(
+        "grid_id",
+        F.col("level").cast("int").alias("level"),
+        side.alias("tile_side"),
+        F.floor((F.col("i") - 1) / side).cast("long").alias("tile_i"),
+        F.floor((F.col("j") - 1) / side).cast("long").alias("tile_j"),
+        "v",
+    )
+    return tiled.groupBy("grid_id", "level", "tile_side", "tile_i", "tile_j").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("v").cast("long").alias("total")
+    )

@@ -286,6 +286,15 @@ def grid_coarsen_rollup(spark: SparkSession, data_dir: str, tile: int = 16) -> D
     return G.coarsen_rollup(load_cells(spark, data_dir), tile)
 
 
+def tile_pyramid(spark: SparkSession, data_dir: str, max_level: int = 6) -> DataFrame:
+    """Cells and record counts per power-of-two tile at zoom levels ``0..max_level``.
+
+    Level 0 is the cells themselves; each level up doubles the tile side, the layers a
+    zoomable heat map of each grid reads.
+    """
+    return G.tile_pyramid(load_cells(spark, data_dir), max_level)
+
+
 def grid_extent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounding box of each grid's records and the smallest power-of-two board holding it."""
     return G.extent_fit(read_table(spark, data_dir, "cell_records"))
