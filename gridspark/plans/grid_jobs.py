@@ -41,7 +41,8 @@ def cell_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate records, quarantine the bad ones and write the cells table by grid.
 
     The distinct, classified records feed both outputs, so they are persisted once instead
-    of deduplicating and joining twice. Returns the written cells table.
+    of deduplicating and joining twice. The cells are computed once into a plain table,
+    which is returned, and the grid-partitioned table is written from it.
     """
     records = read_table(spark, data_dir, "cell_records")
     grids = read_table(spark, data_dir, "grids")
@@ -55,7 +56,9 @@ def cell_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         quarantine = classified.where(F.col("reason").isNotNull()).select(*records.columns, "reason")
         out = output_dir(spark, "cell_ingest")
         write_parquet(quarantine, f"{out}/quarantine", partition_by=["reason"], cluster_by=["record_id"])
-        return write_and_reload(cells, f"{out}/cells", partition_by=["grid_id"], cluster_by=["i", "j"])
+        computed = materialize(cells)
+        write_parquet(computed, f"{out}/cells", partition_by=["grid_id"], cluster_by=["i", "j"])
+        return computed
     finally:
         classified.unpersist()
 
@@ -197,7 +200,9 @@ def grid_bands(spark: SparkSession, data_dir: str, bands: int = 7) -> DataFrame:
     cells = load_cells(spark, data_dir)
     banded = _band_rows(cells, bands).select(*KEY, "v", "band", "is_halo")
     out = output_dir(spark, "grid_bands")
-    return write_and_reload(banded, f"{out}/bands", partition_by=["grid_id", "band"], cluster_by=["i", "j"])
+    computed = materialize(banded)
+    write_parquet(computed, f"{out}/bands", partition_by=["grid_id", "band"], cluster_by=["i", "j"])
+    return computed
 
 
 def banded_neighborhood_filter(spark: SparkSession, data_dir: str, bands: int = 7) -> DataFrame:
