@@ -192,23 +192,20 @@ def stream_cell_counts(
 ) -> StreamingQuery:
     """Keep per-cell counts of distinct valid records as records stream in.
 
-    Seen ``record_id``s live in the de-duplication state; each batch's new valid records
-    are counted per cell and added to the previous snapshot of the counts table.
+    Seen ``record_id``s live in the de-duplication state and the per-cell counts in the
+    aggregation state, both in the checkpoint. Records are validated by a stream-static
+    join with the catalogue; every cell a batch changes is written with its new count.
     """
     records = stream_table(spark, source, "cell_records", max_files_per_trigger)
     fresh = _distinct(records, "record_id", "observed_at", lateness)
-
-    def counts(batch: DataFrame) -> DataFrame:
-        classified = G.classify_records(batch, grids, distinct=False)
-        return classified.where(F.col("reason").isNull()).groupBy(*G.KEY).agg(F.count(F.lit(1)).alias("v"))
-
-    return _start(fresh, "append", _append_deltas(table_dir, counts), checkpoint, available_now)
+    classified = G.classify_records(fresh, grids, distinct=False)
+    counts = classified.where(F.col("reason").isNull()).groupBy(*G.KEY).agg(F.count(F.lit(1)).alias("v"))
+    return _start(counts, "update", _append_deltas(table_dir), checkpoint, available_now)
 
 
 def read_cell_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The per-cell counts table: each batch's new records summed per cell."""
-    rows = _deltas(spark, table_dir, CELL_COUNT_SCHEMA)
-    return rows.groupBy(*G.KEY).agg(F.sum("v").cast("long").alias("v"))
+    """The per-cell counts table: each cell's latest count."""
+    return read_latest(spark, table_dir, CELL_COUNT_SCHEMA, list(G.KEY))
 
 
 def grid_cells_stream(spark: SparkSession, data_dir: str) -> DataFrame:
