@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.functions.columns import pow2, smallest_pow2_exponent
+from gridspark.session import materialize
 
 KEY = ["grid_id", "i", "j"]
 
@@ -109,8 +110,11 @@ def densify(sparse: DataFrame, value_cols: list[str], partitions: int) -> DataFr
     stripe ``(grid_id, i)`` collects its occupied columns (at most ``cols`` values), and the
     zero rows are generated next to it with ``array_except``, so the dense output is never
     shuffled. Stripes are hash-spread over ``partitions`` tasks, which adaptive execution
-    does not merge, because each small stripe row expands into a whole raster row.
+    does not merge, because each small stripe row expands into a whole raster row. The
+    sparse rows are read three times, so they are written once first; they are small
+    next to the dense output.
     """
+    sparse = materialize(sparse.select(*KEY, "rows", "cols", *value_cols))
     extents = sparse.groupBy("grid_id").agg(F.max("rows").alias("rows"), F.max("cols").alias("cols"))
     stripes = extents.select(
         "grid_id",
