@@ -100,7 +100,7 @@ def focal_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _membership(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    cells = load_cells(spark, data_dir)
+    cells = materialize(load_cells(spark, data_dir).select(*KEY, "rows", "cols"))
     return N.cell_membership(N.neighbor_count(cells), cells, how)
 
 
@@ -417,13 +417,13 @@ def pattern_period(spark: SparkSession, data_dir: str, max_period: int = 8) -> D
 
 def connected_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell with its 8-connected region's row-major first cell."""
-    cells = load_cells(spark, data_dir).select(*KEY)
+    cells = materialize(load_cells(spark, data_dir).select(*KEY))
     return region_labels(cells).select(*KEY, "region_i", "region_j")
 
 
 def region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, summed ``v`` and bounding box of every connected region."""
-    cells = load_cells(spark, data_dir).select(*KEY, "v")
+    cells = materialize(load_cells(spark, data_dir).select(*KEY, "v"))
     labelled = region_labels(cells)
     return labelled.groupBy("grid_id", "region_i", "region_j").agg(
         F.count(F.lit(1)).alias("cells"),
