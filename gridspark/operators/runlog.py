@@ -36,16 +36,23 @@ BLOCK_PATTERN = (
 ERROR_PREFIXES = ["ERRO", "Modo desconhecido"]
 
 
-def parse_requests(df: DataFrame, line: str = "line", endpoint: str = "endpoint") -> DataFrame:
+def parse_requests(
+    df: DataFrame, line: str = "line", endpoint: str = "endpoint", has_mode: bool | None = None
+) -> DataFrame:
     """Add ``mode, powmin, powmax, status`` to a table of request lines.
 
     Gateway lines have three comma-separated fields, engine lines two (and a null mode).
-    Fields are stripped of Unicode white space; sizes must be ASCII integers within 32 bits.
-    ``status`` is ``malformed`` (then all parsed fields are null), ``unknown_mode`` for a
-    gateway mode other than ``mpi`` or ``spark``, else ``ok``.
+    By default the ``endpoint`` column tells them apart; ``has_mode`` fixes the form for
+    a whole table instead (for tables without an endpoint). Fields are stripped of Unicode
+    white space; sizes must be ASCII integers within 32 bits. ``status`` is ``malformed``
+    (then all parsed fields are null), ``unknown_mode`` for a gateway mode other than
+    ``mpi`` or ``spark``, else ``ok``.
     """
     fields = F.split(F.col(line), ",", -1)
-    gateway = F.col(endpoint) == F.lit("gateway")
+    if has_mode is None:
+        gateway = F.col(endpoint) == F.lit("gateway")
+    else:
+        gateway = F.lit(has_mode)
     expected = F.when(gateway, F.lit(3)).otherwise(F.lit(2))
 
     def field(k: int) -> Column:

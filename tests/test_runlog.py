@@ -190,3 +190,12 @@ def test_edit_merge_is_order_free_and_idempotent(spark):
     assert at == {(1, 1), (2, 2)}
     at = {(r.i, r.j) for r in state_as_of(df, F.lit(datetime.datetime(2026, 3, 2, 12, tzinfo=UTC))).collect()}
     assert at == {(1, 1)}
+
+
+def test_request_lines_without_an_endpoint(spark):
+    # Request lines made up for the test.
+    df = spark.createDataFrame([(1, "3,5"), (2, "mpi,3,5"), (3, " 4 , 6\n")], "request_id long, line string")
+    two = {r.request_id: (r.mode, r.powmin, r.powmax, r.status) for r in R.parse_requests(df, has_mode=False).collect()}
+    assert two == {1: (None, 3, 5, "ok"), 2: (None, None, None, "malformed"), 3: (None, 4, 6, "ok")}
+    three = {r.request_id: r.status for r in R.parse_requests(df, has_mode=True).collect()}
+    assert three == {1: "malformed", 2: "ok", 3: "malformed"}
