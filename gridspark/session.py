@@ -24,7 +24,12 @@ def build_session(
     extra: dict[str, str] | None = None,
     driver_memory: str = "8g",
 ) -> SparkSession:
-    """A session with the settings every job here assumes (UTC, AQE, no UI)."""
+    """A session with the settings every job here assumes.
+
+    UTC session time, adaptive execution with skew splitting, no UI, and the RocksDB
+    state store, so large streaming state (seen ids, open windows) lives on local disk
+    instead of the executor heap.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -35,6 +40,10 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
