@@ -23,8 +23,8 @@ from gridspark.sources.sinks import (
     read_parquet_like,
     write_and_reload,
     write_json_lines,
+    write_next_snapshot,
     write_parquet,
-    write_snapshot,
 )
 from gridspark.sources.tables import read_table
 
@@ -369,8 +369,7 @@ def _upsert_snapshot(spark: SparkSession, table: str, merge) -> DataFrame:
     if versions:
         current = spark.read.parquet(f"{table}/v={versions[-1]}")
     merged = merge(current)
-    version = versions[-1] + 1 if versions else 0
-    write_snapshot(merged, table, version)
+    version = write_next_snapshot(merged, table)
     return read_parquet_like(spark, f"{table}/v={version}", merged)
 
 
@@ -569,13 +568,17 @@ def cell_state_as_of(
 
 
 def current_mask(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells from records overridden by the latest manual edit of each position; written."""
+    """Cells from records overridden by the latest manual edit of each position.
+
+    The mask is written as a new version of this data folder's mask table; readers take the
+    newest version, so it replaces the previous mask without deleting it.
+    """
     base = load_cells(spark, data_dir)
     merged = merge_edits(read_table(spark, data_dir, "cell_edits"))
     extents = read_table(spark, data_dir, "grids").select("grid_id", "rows", "cols")
     mask = materialize(overlay_mask(base, merged, extents))
     table = table_home(spark, "current_mask", data_dir)
-    write_parquet(mask, table, mode="overwrite")
+    write_next_snapshot(mask, table)
     return mask
 
 

@@ -6,15 +6,18 @@ and a hot partition value (one grid may hold a third of all rows) is still split
 several tasks by the key columns that follow it. The task count is the session's
 ``spark.sql.shuffle.partitions``.
 
+Nothing here overwrites or deletes: every write goes to a folder that does not exist yet.
 Upserts without a transactional table format are written as snapshots: each version is a
-complete table in ``<table>/v=<version>``, written once and marked complete by Spark's
-``_SUCCESS`` file, and readers take the newest complete version. Rewriting a version is
-idempotent, which is what a replayed streaming micro-batch needs.
+complete table in ``<table>/v=<version>``, marked complete by Spark's ``_SUCCESS`` file,
+and readers take the newest complete version. Streaming sinks write every attempt of a
+micro-batch to its own ``batch-<epoch>-<attempt>`` folder; readers take the newest
+finished attempt of each epoch, so a batch replayed after a failure is counted once.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +26,7 @@ def write_parquet(
     df: DataFrame,
     path: str,
     partition_by: list[str] | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     cluster_by: list[str] | None = None,
 ) -> None:
     """Write ``df`` as Parquet; partitioned tables are range-partitioned before writing.
@@ -54,7 +57,7 @@ def write_and_reload(
     return read_parquet_like(df.sparkSession, path, df)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON object per row; null fields are written as JSON null, not dropped."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
@@ -66,19 +69,25 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(conf), hadoop_path, jvm
 
 
-def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Versions of a snapshot table whose write finished, oldest first."""
+def _versions(spark: SparkSession, table_dir: str, finished_only: bool) -> list[int]:
     fs, root, jvm = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     versions = []
     for status in fs.listStatus(root):
         match = re.fullmatch(r"v=(\d+)", status.getPath().getName())
-        if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if match and (
+            not finished_only or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        ):
             versions.append(int(match.group(1)))
     return sorted(versions)
 
 
+def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Versions of a snapshot table whose write finished, oldest first."""
+    return _versions(spark, table_dir, finished_only=True)
+
+
 def read_snapshot(
     spark: SparkSession, table_dir: str, like: DataFrame, before: int | None = None
 ) -> DataFrame | None:
@@ -89,32 +98,57 @@ def read_snapshot(
     return read_parquet_like(spark, f"{table_dir.rstrip('/')}/v={versions[-1]}", like)
 
 
-def write_snapshot(df: DataFrame, table_dir: str, version: int) -> None:
-    """Write ``df`` as version ``version`` of a snapshot table, replacing a partial attempt."""
+def write_next_snapshot(df: DataFrame, table_dir: str) -> int:
+    """Write ``df`` as a new version after every existing one (finished or not); its number."""
+    existing = _versions(df.sparkSession, table_dir, finished_only=False)
+    version = existing[-1] + 1 if existing else 0
     write_parquet(df, f"{table_dir.rstrip('/')}/v={version}")
+    return version
 
 
 def batch_folder(table_dir: str, epoch: int) -> str:
-    """Folder of one micro-batch's output in an append-only table of batch folders."""
-    return f"{table_dir.rstrip('/')}/batch-{epoch:012d}"
+    """A new folder for one attempt at writing micro-batch ``epoch``."""
+    return f"{table_dir.rstrip('/')}/batch-{epoch:012d}-{uuid.uuid4().hex[:12]}"
 
 
-def complete_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """Batch folders of ``table_dir`` whose write finished, in epoch order."""
+def complete_batches(spark: SparkSession, table_dir: str, parts: tuple[str, ...] = ("",)) -> list[str]:
+    """The newest finished attempt folder of each epoch, in epoch order.
+
+    An attempt is finished when every one of its ``parts`` (sub-folders, or the folder
+    itself for ``""``) holds a ``_SUCCESS`` file.
+    """
     fs, root, jvm = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
-    found = []
+    newest: dict[int, tuple[int, str]] = {}
     for status in fs.listStatus(root):
         path = status.getPath()
-        if re.fullmatch(r"batch-\d+", path.getName()) and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            found.append(path.toString())
-    return sorted(found)
-
-
-def read_batches(spark: SparkSession, table_dir: str, schema, fmt: str = "parquet") -> DataFrame:
-    """All finished batch folders of an append-only table, as one DataFrame."""
-    folders = complete_batches(spark, table_dir)
+        match = re.fullmatch(r"batch-(\d+)-[0-9a-f]+", path.getName())
+        if not match:
+            continue
+        markers = [
+            jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(path, part) if part else path, "_SUCCESS")
+            for part in parts
+        ]
+        if not all(fs.exists(m) for m in markers):
+            continue
+        finished = max(fs.getFileStatus(m).getModificationTime() for m in markers)
+        epoch = int(match.group(1))
+        if epoch not in newest or finished > newest[epoch][0]:
+            newest[epoch] = (finished, path.toString())
+    return [newest[e][1] for e in sorted(newest)]
+
+
+def read_batches(
+    spark: SparkSession,
+    table_dir: str,
+    schema,
+    fmt: str = "parquet",
+    part: str = "",
+    parts: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """The finished batches of a streaming sink as one DataFrame (sub-folder ``part``)."""
+    folders = complete_batches(spark, table_dir, parts or (part,))
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(fmt).load(folders)
+    return spark.read.schema(schema).format(fmt).load([f"{f}/{part}" if part else f for f in folders])

@@ -36,6 +36,7 @@ from gridspark.operators.edits import STATE_COLUMNS, STATE_SCHEMA, merge_edits
 from gridspark.session import output_dir
 from gridspark.sources.sinks import (
     batch_folder,
+    complete_batches,
     read_batches,
     write_json_lines,
     write_parquet,
@@ -108,17 +109,18 @@ def ship_event_log(
 
     Each new event gets its UUID once: the batch is first written with its UUIDs to a
     Parquet ledger, and the JSON lines (keys ``event, data, host, uuid``, nulls written as
-    JSON null) are written from that ledger, so both agree.
+    JSON null) are written from that ledger into the same attempt folder, so both agree.
+    The event log is the ``events`` sub-folder of each epoch's newest finished attempt.
     """
     events = stream_table(spark, source, "log_events", max_files_per_trigger)
     fresh = _distinct(events, "event_id", "ts", lateness)
     wrapped = R.event_envelope(fresh).select(*EVENT_COLUMNS)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        ledger = batch_folder(f"{sink_dir}/ledger", epoch)
-        write_parquet(batch, ledger)
-        written = batch.sparkSession.read.parquet(ledger)
-        write_json_lines(written.select("event", "data", "host", "uuid"), batch_folder(f"{sink_dir}/events", epoch))
+        attempt = batch_folder(sink_dir, epoch)
+        write_parquet(batch, f"{attempt}/ledger")
+        written = batch.sparkSession.read.parquet(f"{attempt}/ledger")
+        write_json_lines(written.select("event", "data", "host", "uuid"), f"{attempt}/events")
 
     return _start(wrapped, "append", handle, checkpoint, available_now)
 
@@ -127,8 +129,21 @@ def event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship ``log_events`` as a stream and return every event written, with its UUID."""
     out = output_dir(spark, "event_log_stream")
     _run(ship_event_log(spark, table_path(data_dir, "log_events"), f"{out}/sink", f"{out}/checkpoint"))
-    schema = "event_id bigint, ts timestamp, event string, data string, host string, uuid string"
-    return read_batches(spark, f"{out}/sink/ledger", schema)
+    return read_event_log(spark, f"{out}/sink")
+
+
+EVENT_LOG_SCHEMA = "event_id bigint, ts timestamp, event string, data string, host string, uuid string"
+EVENT_LOG_PARTS = ("ledger", "events")
+
+
+def read_event_log(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Every shipped event with its UUID, from the ledgers of the finished batches."""
+    return read_batches(spark, sink_dir, EVENT_LOG_SCHEMA, part="ledger", parts=EVENT_LOG_PARTS)
+
+
+def event_log_folders(spark: SparkSession, sink_dir: str) -> list[str]:
+    """The JSON-lines folders that make up the event log, one per finished batch."""
+    return [f"{attempt}/events" for attempt in complete_batches(spark, sink_dir, EVENT_LOG_PARTS)]
 
 
 # ---------------------------------------------------------------------------- edits
@@ -284,11 +299,11 @@ def stream_requests(
     typed = R.parse_requests(fresh)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        staged = batch_folder(f"{sink_dir}/staged", epoch)
-        write_parquet(batch.select(*REQUEST_COLUMNS, "line"), staged)
-        rows = batch.sparkSession.read.parquet(staged)
-        write_parquet(rows.where(F.col("status") != "ok"), batch_folder(f"{sink_dir}/quarantine", epoch))
-        write_parquet(rows.select(*REQUEST_COLUMNS), batch_folder(f"{sink_dir}/requests", epoch))
+        attempt = batch_folder(sink_dir, epoch)
+        write_parquet(batch.select(*REQUEST_COLUMNS, "line"), f"{attempt}/staged")
+        rows = batch.sparkSession.read.parquet(f"{attempt}/staged")
+        write_parquet(rows.where(F.col("status") != "ok"), f"{attempt}/quarantine")
+        write_parquet(rows.select(*REQUEST_COLUMNS), f"{attempt}/requests")
 
     return _start(typed, "append", handle, checkpoint, available_now)
 
@@ -297,7 +312,12 @@ def gateway_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``gateway_requests`` through typing and return every typed request written."""
     out = output_dir(spark, "gateway_request_stream")
     _run(stream_requests(spark, table_path(data_dir, "gateway_requests"), f"{out}/sink", f"{out}/checkpoint"))
-    return read_batches(spark, f"{out}/sink/requests", REQUEST_SCHEMA)
+    return read_typed_requests(spark, f"{out}/sink")
+
+
+def read_typed_requests(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Every typed request written by the request stream."""
+    return read_batches(spark, sink_dir, REQUEST_SCHEMA, part="requests", parts=("quarantine", "requests"))
 
 
 RATE_SCHEMA = T.StructType(

@@ -14,7 +14,6 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from gridspark.sources.sinks import read_batches
 from gridspark.sources.tables import read_table
 from gridspark.streaming import jobs as S
 from tests.compare import diff_in_duckdb, duckdb_over
@@ -103,7 +102,7 @@ def test_request_stream_restart(spark, data_dir, tmp_path):
     source, rest = staged_source(data_dir, "gateway_requests", tmp_path)
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
     run_twice(lambda: S.stream_requests(spark, source, sink, ck, max_files_per_trigger=1), rest)
-    final = read_batches(spark, f"{sink}/requests", S.REQUEST_SCHEMA)
+    final = S.read_typed_requests(spark, sink)
     written_matches(spark, data_dir, final, "gateway_request_stream", tmp_path)
 
 
@@ -136,18 +135,18 @@ def test_event_log_stream_restart(spark, data_dir, tmp_path):
     source, rest = staged_source(data_dir, "log_events", tmp_path)
     sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
     run_twice(lambda: S.ship_event_log(spark, source, sink, ck, max_files_per_trigger=1), rest)
-    schema = "event_id bigint, ts timestamp, event string, data string, host string, uuid string"
-    ledger = read_batches(spark, f"{sink}/ledger", schema).collect()
+    ledger = S.read_event_log(spark, sink).collect()
     ids = [r.event_id for r in ledger]
     assert len(ids) == len(set(ids))
     expected = duckdb_over(data_dir).execute("SELECT count(DISTINCT event_id) FROM log_events").fetchone()[0]
     assert len(ids) == expected
     assert len({r.uuid for r in ledger}) == len(ledger)
     lines = []
-    for folder in sorted(os.listdir(f"{sink}/events")):
-        for part in os.listdir(f"{sink}/events/{folder}"):
+    for folder in S.event_log_folders(spark, sink):
+        local = folder.replace("file:", "", 1)
+        for part in os.listdir(local):
             if part.endswith(".json"):
-                with open(f"{sink}/events/{folder}/{part}", encoding="utf-8") as fh:
+                with open(os.path.join(local, part), encoding="utf-8") as fh:
                     lines += [json.loads(x) for x in fh]
     assert len(lines) == len(ledger)
     assert all(set(d) == {"event", "data", "host", "uuid"} for d in lines)
