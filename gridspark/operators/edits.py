@@ -51,6 +51,13 @@ def merge_edits(edits: DataFrame, current: DataFrame | None = None) -> DataFrame
     return _winner(usable)
 
 
+def newer_edits(edits: DataFrame, current: DataFrame) -> DataFrame:
+    """The winning edits that would change ``current``, a cell-state table."""
+    known = current.select(*KEY, F.struct("edited_at", "edit_id").alias("_known"))
+    newer = F.col("_known").isNull() | (F.struct("edited_at", "edit_id") > F.col("_known"))
+    return merge_edits(edits).join(known, KEY, "left").where(newer).select(*STATE_COLUMNS)
+
+
 def state_as_of(edits: DataFrame, moment: Column) -> DataFrame:
     """Positions set at ``moment``: winners among edits not after it that have state 1."""
     usable = edits.where(F.col("state").isNotNull() & (F.col("edited_at") <= moment))

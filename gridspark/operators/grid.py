@@ -2,7 +2,7 @@
 
 A *cells* DataFrame has one row per occupied position ``(grid_id, i, j)``: ``i`` is the row
 and ``j`` the column, both 1-based. Operators that need a grid's extent expect the columns
-``rows`` and ``cols`` on every cell row; ``ingest_cells`` attaches them, so no operator has to
+``rows`` and ``cols`` on every cell row; ``valid_cells`` attaches them, so no operator has to
 join the catalogue again.
 """
 
@@ -51,19 +51,17 @@ def grid_clip(cells: DataFrame, rows: Column | int, cols: Column | int) -> DataF
     return cells.where(inside_extent(F.col("i"), F.col("j"), rows_c, cols_c))
 
 
-def classify_records(records: DataFrame, grids: DataFrame, distinct: bool = True) -> DataFrame:
-    """Distinct records with their grid's extent and rule, and a quarantine ``reason``.
+def classify_records(records: DataFrame, grids: DataFrame) -> DataFrame:
+    """Records with their grid's extent and rule, and a quarantine ``reason``.
 
-    Copies of a ``record_id`` are identical, so a plain ``distinct`` over the given columns
-    keeps one of them; it runs as a map-side-combined hash aggregate. ``reason`` is null for a
-    valid record, else the first of ``REASONS`` that applies. ``distinct=False`` skips the
-    de-duplication for callers that already dropped copies, such as a stream. The catalogue join is an
-    equi-join on ``grid_id``; Spark broadcasts the catalogue only while its measured size is
-    under the broadcast threshold and otherwise sort-merges, splitting a hot grid's
-    partition adaptively.
+    ``reason`` is null for a valid record, else the first of ``REASONS`` that applies; it
+    depends only on ``grid_id, i, j``, so ``records`` may also be counts per position.
+
+    The catalogue join is an equi-join on ``grid_id``. Spark broadcasts the catalogue only
+    while its measured size is under the broadcast threshold. Otherwise it sort-merges, and
+    the result stays partitioned by ``grid_id``: callers that aggregate further repartition
+    it by position, so a hot grid is spread over all tasks.
     """
-    if distinct:
-        records = records.distinct()
     catalogue = grids.select(
         "grid_id", "rows", "cols", "rule", F.lit(True).alias("in_catalog")
     )
@@ -74,32 +72,51 @@ def classify_records(records: DataFrame, grids: DataFrame, distinct: bool = True
         .when(~usable_extent(F.col("rows"), F.col("cols")), "bad_extent")
         .when(~inside_extent(F.col("i"), F.col("j"), F.col("rows"), F.col("cols")), "outside_extent")
     )
-    return joined.withColumn("in_catalog", F.coalesce("in_catalog", F.lit(False))).withColumn(
-        "reason", reason
-    )
+    return joined.withColumn("reason", reason).withColumn("in_catalog", F.coalesce("in_catalog", F.lit(False)))
 
 
-def ingest_cells(records: DataFrame, grids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate records and bin the valid ones into cells.
+def classified_positions(records: DataFrame, grids: DataFrame) -> DataFrame:
+    """Distinct records counted per position, classified, and partitioned by position.
 
-    Returns ``(cells, quarantine)``. ``cells`` has ``grid_id, i, j, v, w_sum`` plus the
-    grid's ``rows``, ``cols`` and ``rule``; ``v`` counts distinct records and ``w_sum`` sums
-    their weight, null counting 0. ``quarantine`` holds every invalid record once with its
-    reason; no record is in both.
+    Copies of a ``record_id`` are identical, so a plain ``distinct`` over the few columns
+    needed keeps one of them. ``v`` counts records and ``w_sum`` sums their weight, null
+    counting 0. Counting comes before the catalogue join, so the join sees each position once.
     """
-    classified = classify_records(records, grids)
-    valid = classified.where(F.col("reason").isNull())
-    cells = valid.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("v"),
-        F.sum(F.coalesce(F.col("w"), F.lit(0))).cast("long").alias("w_sum"),
-        F.max("rows").alias("rows"),
-        F.max("cols").alias("cols"),
-        F.max("rule").alias("rule"),
+    weight = F.coalesce(F.col("w"), F.lit(0)) if "w" in records.columns else F.lit(0)
+    kept = [c for c in ("record_id", *KEY, "w") if c in records.columns]
+    counted = records.select(*kept).distinct().groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("v"), F.sum(weight).cast("long").alias("w_sum")
     )
-    quarantine = classified.where(F.col("reason").isNotNull()).select(
-        *records.columns, "reason"
-    )
-    return cells, quarantine
+    return classify_records(counted, grids).repartition(*KEY)
+
+
+def valid_cells(records: DataFrame, grids: DataFrame) -> DataFrame:
+    """Cells of the valid records: ``grid_id, i, j, v, w_sum`` and the grid's ``rows, cols, rule``."""
+    positions = classified_positions(records, grids).where(F.col("reason").isNull())
+    return positions.select(*KEY, "v", "w_sum", "rows", "cols", "rule")
+
+
+def invalid_records(records: DataFrame, grids: DataFrame) -> DataFrame:
+    """Every invalid record once, whole, with its ``reason``. Valid ones are left out before copies are dropped."""
+    classified = classify_records(records, grids).where(F.col("reason").isNotNull())
+    return classified.select(*records.columns, "reason").distinct()
+
+
+# Positions generated at a time, so that a very wide or tall grid needs no long array.
+_BLOCK = 4096
+
+
+def _in_blocks(df: DataFrame, length: str, block: str) -> DataFrame:
+    """One row per block of ``_BLOCK`` positions of ``1..length``, numbered from 0 in ``block``."""
+    last = F.floor((F.col(length) - 1) / _BLOCK).cast("long")
+    groups = df.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last / _BLOCK).cast("long"))).alias("_group"))
+    start = F.col("_group") * _BLOCK
+    return groups.select("*", F.explode(F.sequence(start, F.least(last, start + _BLOCK - 1))).alias(block)).drop("_group")
+
+
+def _block_positions(length: str, block: str) -> Column:
+    start = F.col(block) * _BLOCK
+    return F.sequence(start + 1, F.least(F.col(length), start + _BLOCK))
 
 
 def densify(sparse: DataFrame, value_cols: list[str], partitions: int) -> DataFrame:
@@ -107,32 +124,32 @@ def densify(sparse: DataFrame, value_cols: list[str], partitions: int) -> DataFr
 
     ``sparse`` has ``grid_id, i, j, rows, cols`` and ``value_cols``, positions inside the
     extent and unique per key. Only grids present in ``sparse`` are completed. Each row
-    stripe ``(grid_id, i)`` collects its occupied columns (at most ``cols`` values), and the
-    zero rows are generated next to it with ``array_except``, so the dense output is never
-    shuffled. Stripes are hash-spread over ``partitions`` tasks, which adaptive execution
+    stripe, a block of neighbouring columns of one row, collects its occupied columns, and
+    the zero rows are generated next to it with ``array_except``, so the dense output is
+    never shuffled. Stripes are hash-spread over ``partitions`` tasks, which adaptive execution
     does not merge, because each small stripe row expands into a whole raster row. The
     sparse rows are read three times, so they are written once first; they are small
     next to the dense output.
     """
     sparse = materialize(sparse.select(*KEY, "rows", "cols", *value_cols))
     extents = sparse.groupBy("grid_id").agg(F.max("rows").alias("rows"), F.max("cols").alias("cols"))
-    stripes = extents.select(
-        "grid_id",
-        "cols",
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))).alias("i"),
-        F.lit(None).cast("long").alias("j"),
+    rows = _in_blocks(extents, "rows", "row_block")
+    rows = rows.select("grid_id", "cols", F.explode(_block_positions("rows", "row_block")).alias("i"))
+    stripes = _in_blocks(rows, "cols", "block").withColumn("j", F.lit(None).cast("long"))
+    occupied = sparse.select(
+        "grid_id", F.lit(None).cast("long").alias("cols"), "i", F.floor((F.col("j") - 1) / _BLOCK).cast("long").alias("block"), "j"
     )
-    occupied = sparse.select("grid_id", F.lit(None).cast("long").alias("cols"), "i", "j")
+    stripe = ["grid_id", "i", "block"]
     per_stripe = (
         stripes.unionByName(occupied)
-        .repartition(partitions, "grid_id", "i")
-        .groupBy("grid_id", "i")
+        .repartition(partitions, *stripe)
+        .groupBy(*stripe)
         .agg(F.max("cols").alias("cols"), F.collect_list("j").alias("js"))
     )
     zeros = per_stripe.select(
         "grid_id",
         "i",
-        F.explode(F.array_except(F.sequence(F.lit(1).cast("long"), F.col("cols")), F.col("js"))).alias("j"),
+        F.explode(F.array_except(_block_positions("cols", "block"), F.col("js"))).alias("j"),
         *[F.lit(0).cast("long").alias(c) for c in value_cols],
     )
     return sparse.select(*KEY, *value_cols).unionByName(zeros)

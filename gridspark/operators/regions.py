@@ -5,17 +5,8 @@ its own (a bounded numpy array per tile); only the components that touch a tile
 then take part in a global merge, over edges between neighbouring tiles' components. The
 merge graph is therefore a few border components, not every cell.
 
-The global merge uses the alternating *large-star* / *small-star* edge rewrites of Kiveris,
-Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and
-Beyond" (SoCC 2014). Each rewrite keeps the connectivity of the edge set and moves every
-node closer to the smallest node of its component; after O(log^2 n) rounds every
-component is a star around its smallest node. A node is the struct ``(i, j)``, so
+The global merge is :mod:`gridspark.operators.components`. A node is the struct ``(i, j)``, so
 "smallest" is exactly row-major order and the star centre is the region's label.
-
-Every round is a pair of aggregates and joins on the node key, with no per-node lists:
-a centre that collects many leaves only makes one join key hot, which adaptive execution
-splits. Each round's edges are written once below the checkpoint folder, which cuts the
-lineage.
 """
 
 from __future__ import annotations
@@ -23,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.operators.components import component_stars
 from gridspark.session import materialize
 
 # Half of the 8-neighbourhood: each undirected adjacency is found once, from its
@@ -51,53 +43,9 @@ def adjacency_edges(cells: DataFrame) -> DataFrame:
     return found.select("grid_id", _node("ui", "uj").alias("u"), _node("vi", "vj").alias("v"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select("grid_id", F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("grid_id", "u").agg(F.min("v").alias("m"))
-    low = low.select("grid_id", "u", F.least("u", "m").alias("m"))
-    moved = both.where(F.col("v") > F.col("u")).join(low, ["grid_id", "u"])
-    return moved.select("grid_id", F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(
-        "grid_id", F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    )
-    low = down.groupBy("grid_id", "u").agg(F.min("v").alias("m"))
-    leaves = down.join(low, ["grid_id", "u"]).select("grid_id", F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = low.select("grid_id", "u", F.col("m").alias("v"))
-    out = leaves.unionByName(centre)
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when each child has one parent and no parent is itself a child (one job)."""
-    roles = edges.select("grid_id", F.col("u").alias("node"), F.lit(1).alias("child"), F.lit(0).alias("parent"))
-    roles = roles.unionByName(
-        edges.select("grid_id", F.col("v").alias("node"), F.lit(0).alias("child"), F.lit(1).alias("parent"))
-    )
-    per_node = roles.groupBy("grid_id", "node").agg(F.sum("child").alias("c"), F.max("parent").alias("p"))
-    broken = per_node.where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1)))
-    return broken.limit(1).count() == 0
-
-
-def merge_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Star edges ``(grid_id, u, v)``: every non-smallest node ``u`` to its component's minimum."""
-    edges = materialize(edges)
-    if edges.limit(1).count() == 0:
-        return edges
-    for _ in range(max_rounds):
-        edges = materialize(_small_star(_large_star(edges)))
-        if _is_star_forest(edges):
-            break
-    else:
-        raise RuntimeError("connected regions did not converge")
-    return edges
-
-
-def region_labels_by_cells(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
+def region_labels_by_cells(cells: DataFrame) -> DataFrame:
     """Label regions by merging over every cell adjacency (no tiling)."""
-    edges = merge_labels(adjacency_edges(cells), max_rounds)
+    edges = component_stars(adjacency_edges(cells), ["grid_id"])
     parent = edges.select(
         "grid_id",
         F.col("u.i").alias("i"),
@@ -142,7 +90,7 @@ def _tile_labeller(tile: int):
                 break
             label = new
         mine = label[i - i0, j - j0]
-        out = pdf[["grid_id", "i", "j", "ti", "tj"]].copy()
+        out = pdf.copy()
         out["li"] = (mine // width + i0).astype("int64")
         out["lj"] = (mine % width + j0).astype("int64")
         return out
@@ -150,16 +98,20 @@ def _tile_labeller(tile: int):
     return run
 
 
-def region_labels(cells: DataFrame, tile: int = TILE, max_rounds: int = 64) -> DataFrame:
-    """Each cell with the row-major first cell of its region: ``region_i, region_j``."""
+def region_labels(cells: DataFrame, tile: int = TILE) -> DataFrame:
+    """Each cell with the row-major first cell of its region: ``region_i, region_j``.
+
+    All columns of ``cells`` stay.
+    """
     spark = cells.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tiled = cells.select(
-        "grid_id", "i", "j",
+        "*",
         F.floor((F.col("i") - 1) / tile).cast("long").alias("ti"),
         F.floor((F.col("j") - 1) / tile).cast("long").alias("tj"),
     )
-    schema = "grid_id string, i long, j long, ti long, tj long, li long, lj long"
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tiled.schema)
+    schema = f"{kinds}, li long, lj long"
     local = materialize(
         tiled.repartition(partitions, "grid_id", "ti", "tj")
         .groupBy("grid_id", "ti", "tj")
@@ -188,15 +140,11 @@ def region_labels(cells: DataFrame, tile: int = TILE, max_rounds: int = 64) -> D
         "grid_id", _node("li", "lj").alias("u"), _node("vli", "vlj").alias("v")
     ).where(F.col("u") != F.col("v"))
     edges = edges.select("grid_id", F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
-    stars = merge_labels(edges, max_rounds).select(
+    stars = component_stars(edges, ["grid_id"]).select(
         "grid_id", F.col("u.i").alias("li"), F.col("u.j").alias("lj"),
         F.col("v.i").alias("ri"), F.col("v.j").alias("rj"),
     )
     labelled = local.join(stars, ["grid_id", "li", "lj"], "left")
-    return cells.join(
-        labelled.select(
-            "grid_id", "i", "j",
-            F.coalesce("ri", "li").alias("region_i"), F.coalesce("rj", "lj").alias("region_j"),
-        ),
-        ["grid_id", "i", "j"],
+    return labelled.select(
+        *cells.columns, F.coalesce("ri", "li").alias("region_i"), F.coalesce("rj", "lj").alias("region_j")
     )

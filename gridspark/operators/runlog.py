@@ -140,7 +140,7 @@ def parse_timing_report(df: DataFrame, report: str = "report") -> DataFrame:
 
     A reply without any block gives one row with nulls and ``status`` ``error`` (it starts
     with ``ERRO`` or ``Modo desconhecido``) or ``unparsed``; blocks give ``ok``. Cut-off
-    blocks do not match the pattern and are ignored.
+    blocks do not match the pattern and are ignored. A number too large for 64 bits is null.
     """
     blocks = F.regexp_extract_all(F.coalesce(F.col(report), F.lit("")), F.lit(BLOCK_PATTERN), 0)
     exploded = df.select("*", F.posexplode_outer(blocks).alias("seq", "_block"))
@@ -149,7 +149,8 @@ def parse_timing_report(df: DataFrame, report: str = "report") -> DataFrame:
         return F.regexp_extract(F.col("_block"), BLOCK_PATTERN, k)
 
     def micros(whole: int, frac: int) -> Column:
-        return group(whole).try_cast("long") * F.lit(1000000) + group(frac).try_cast("long") * F.lit(1000)
+        seconds = F.try_multiply(group(whole).try_cast("long"), F.lit(1000000))
+        return F.try_add(seconds, group(frac).try_cast("long") * F.lit(1000))
 
     has = F.col("_block").isNotNull()
     failed = F.coalesce(

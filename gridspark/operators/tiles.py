@@ -56,19 +56,23 @@ def _tile_runner(keys: list[str], fill: Sequence[int], keep: Sequence[int], tile
         r0, r1 = max(1, ti * tile + 1 - h), min(rows, ti * tile + tile + h)
         c0, c1 = max(1, tj * tile + 1 - h), min(cols, tj * tile + tile + h)
         alive = np.zeros((r1 - r0 + 1, c1 - c0 + 1), dtype=bool)
-        alive[pdf["i"].to_numpy() - r0, pdf["j"].to_numpy() - c0] = True
+        origin = pdf["origin"].to_numpy()
+        i, j = pdf["i"].to_numpy(), pdf["j"].to_numpy()
+        alive[i[~origin] - r0, j[~origin] - c0] = True
         core = (
             slice(ti * tile + 1 - r0, min(rows, ti * tile + tile) - r0 + 1),
             slice(tj * tile + 1 - c0, min(cols, tj * tile + tile) - c0 + 1),
         )
-        start = alive[core].copy()
+        start = np.zeros_like(alive)
+        start[i[origin] - r0, j[origin] - c0] = True
+        start = start[core]
         stats = []
         for step in range(1, k + 1):
             alive = advance(alive)
             if track:
                 now = alive[core]
                 stats.append((done + step, int(now.sum()), int((now != start).sum())))
-        ci, cj = np.nonzero(alive[core])
+        ci, cj = (np.concatenate(part) for part in zip(np.nonzero(alive[core]), np.nonzero(start)))
         out = pd.DataFrame(
             {
                 "i": pd.array(ci + ti * tile + 1, dtype="Int64"),
@@ -76,6 +80,7 @@ def _tile_runner(keys: list[str], fill: Sequence[int], keep: Sequence[int], tile
                 "step": pd.array([None] * len(ci), dtype="Int32"),
                 "population": pd.array([None] * len(ci), dtype="Int64"),
                 "mismatch": pd.array([None] * len(ci), dtype="Int64"),
+                "origin": np.arange(len(ci)) >= len(ci) - int(start.sum()),
             }
         )
         if stats:
@@ -86,6 +91,7 @@ def _tile_runner(keys: list[str], fill: Sequence[int], keep: Sequence[int], tile
                     "step": pd.array([s for s, _, _ in stats], dtype="Int32"),
                     "population": pd.array([p for _, p, _ in stats], dtype="Int64"),
                     "mismatch": pd.array([m for _, _, m in stats], dtype="Int64"),
+                    "origin": False,
                 }
             )
             out = pd.concat([out, extra], ignore_index=True)
@@ -111,6 +117,7 @@ def _round(state: DataFrame, keys: list[str], fill, keep, tile: int, halo: int,
     low_i, low_j = F.col("ti") * tile + 1 - F.col("h"), F.col("tj") * tile + 1 - F.col("h")
     copies = copies.where(
         (F.col("ti") >= 0) & (F.col("tj") >= 0)
+        & (~F.col("origin") | ((F.col("dti") == 0) & (F.col("dtj") == 0)))
         & F.col("i").between(low_i, low_i + tile - 1 + 2 * F.col("h"))
         & F.col("j").between(low_j, low_j + tile - 1 + 2 * F.col("h"))
     )
@@ -119,13 +126,13 @@ def _round(state: DataFrame, keys: list[str], fill, keep, tile: int, halo: int,
         [
             T.StructField("i", T.LongType()), T.StructField("j", T.LongType()),
             T.StructField("step", T.IntegerType()), T.StructField("population", T.LongType()),
-            T.StructField("mismatch", T.LongType()),
+            T.StructField("mismatch", T.LongType()), T.StructField("origin", T.BooleanType()),
             *key_fields,
             T.StructField("rows", T.LongType()), T.StructField("cols", T.LongType()),
             T.StructField("remaining", T.LongType()), T.StructField("done", T.LongType()),
         ]
     )
-    grouped = copies.select(*keys, "ti", "tj", "i", "j", "rows", "cols", "remaining", "done", "k", "h")
+    grouped = copies.select(*keys, "ti", "tj", "i", "j", "rows", "cols", "remaining", "done", "k", "h", "origin")
     # Tiles are small rows that expand into real work, so they are spread over a fixed
     # number of tasks that adaptive execution does not merge into one.
     partitions = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -148,19 +155,19 @@ def tiled_passes(
     ``cells`` has the board ``keys``, ``i, j, rows, cols``; ``passes`` may differ per board
     (a column constant per board). Returns the final cells (``keys, i, j, rows, cols``) and,
     with ``track``, per board and pass ``step`` the ``population`` and the ``mismatch`` count
-    against the starting cells. Mismatches are exact while ``passes <= halo`` or the board
-    fits one tile.
+    against the starting cells, which tracked tiles carry along as rows marked ``origin``.
     """
     if 0 in fill:
         raise ValueError("0 in fill would turn every empty position of the board into a cell")
     keys = list(keys)
     passes_col = passes if isinstance(passes, F.Column) else F.lit(passes)
     state = cells.select(*keys, "i", "j", "rows", "cols").withColumn("remaining", passes_col.cast("long"))
-    state = materialize(state.withColumn("done", F.lit(0).cast("long")))
+    origins = F.array(F.lit(False), F.lit(True)) if track else F.array(F.lit(False))
+    state = materialize(state.withColumn("done", F.lit(0).cast("long")).withColumn("origin", F.explode(origins)))
     finished: list[DataFrame] = []
     stats: list[DataFrame] = []
     while True:
-        finished.append(state.where(F.col("remaining") <= 0).select(*keys, "i", "j", "rows", "cols"))
+        finished.append(state.where((F.col("remaining") <= 0) & ~F.col("origin")).select(*keys, "i", "j", "rows", "cols"))
         state = state.where(F.col("remaining") > 0)
         if state.limit(1).count() == 0:
             break
@@ -171,7 +178,7 @@ def tiled_passes(
                 .groupBy(*keys, "step")
                 .agg(F.sum("population").alias("population"), F.sum("mismatch").alias("mismatch"))
             )
-        state = out.where(F.col("step").isNull()).select(*keys, "i", "j", "rows", "cols", "remaining", "done")
+        state = out.where(F.col("step").isNull()).select(*keys, "i", "j", "rows", "cols", "remaining", "done", "origin")
     result = finished[0]
     for part in finished[1:]:
         result = result.unionByName(part)

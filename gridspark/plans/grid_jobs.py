@@ -8,7 +8,6 @@ Jobs that write tables put them below ``gridspark.session.output_dir``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -17,7 +16,7 @@ from gridspark.functions.columns import pow2, strip_space
 from gridspark.operators import grid as G
 from gridspark.operators import neighborhood as N
 from gridspark.operators.regions import region_labels
-from gridspark.operators.tiles import HALO, tiled_passes
+from gridspark.operators.tiles import tiled_passes
 from gridspark.session import materialize, output_dir
 from gridspark.sources.sinks import write_and_reload, write_parquet
 from gridspark.sources.tables import read_table
@@ -29,8 +28,7 @@ def load_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of every catalogue grid, with ``v``, ``w_sum`` and the grid's extent and rule."""
     records = read_table(spark, data_dir, "cell_records").select("record_id", "grid_id", "i", "j", "w")
     grids = read_table(spark, data_dir, "grids")
-    cells, _ = G.ingest_cells(records, grids)
-    return cells
+    return G.valid_cells(records, grids)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
@@ -40,27 +38,19 @@ def _shuffle_partitions(spark: SparkSession) -> int:
 def cell_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate records, quarantine the bad ones and write the cells table by grid.
 
-    The distinct, classified records feed both outputs, so they are persisted once instead
-    of deduplicating and joining twice. The cells are computed once into a plain table,
-    which is returned, and the grid-partitioned table is written from it.
+    Cells come from the few columns they need. Only invalid records are read and kept whole.
+    The cells are computed once into a plain table, which is returned, and the
+    grid-partitioned table is written from it.
     """
     records = read_table(spark, data_dir, "cell_records")
     grids = read_table(spark, data_dir, "grids")
-    classified = G.classify_records(records, grids).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = classified.where(F.col("reason").isNull())
-        cells = valid.groupBy(*KEY).agg(
-            F.count(F.lit(1)).alias("v"),
-            F.sum(F.coalesce(F.col("w"), F.lit(0))).cast("long").alias("w_sum"),
-        )
-        quarantine = classified.where(F.col("reason").isNotNull()).select(*records.columns, "reason")
-        out = output_dir(spark, "cell_ingest")
-        write_parquet(quarantine, f"{out}/quarantine", partition_by=["reason"], cluster_by=["record_id"])
-        computed = materialize(cells)
-        write_parquet(computed, f"{out}/cells", partition_by=["grid_id"], cluster_by=["i", "j"])
-        return computed
-    finally:
-        classified.unpersist()
+    out = output_dir(spark, "cell_ingest")
+    write_parquet(
+        G.invalid_records(records, grids), f"{out}/quarantine", partition_by=["reason"], cluster_by=["record_id"]
+    )
+    computed = materialize(load_cells(spark, data_dir).select(*KEY, "v", "w_sum"))
+    write_parquet(computed, f"{out}/cells", partition_by=["grid_id"], cluster_by=["i", "j"])
+    return computed
 
 
 def grid_densify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,18 +147,7 @@ def neighborhood_filter_erode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refine(spark: SparkSession, data_dir: str, presets: list[str]) -> DataFrame:
-    """Long chains of one rule run as tiles, many passes per shuffle.
-
-    Short or mixed chains stay one aggregate per pass, fully inside the JVM: below about
-    eight passes the saved shuffles do not pay for starting Python workers.
-    """
-    cells = load_cells(spark, data_dir)
-    if len(presets) >= 8 and len(set(presets)) == 1:
-        fill, keep = N.PRESETS[presets[0]]
-        final, _ = tiled_passes(cells.select(*KEY, "rows", "cols"), ["grid_id"], fill, keep, len(presets))
-        return final.select(*KEY)
-    passes = [N.PRESETS[p] for p in presets]
-    return N.neighborhood_refine(cells, passes).select(*KEY)
+    return N.neighborhood_refine(load_cells(spark, data_dir), [N.PRESETS[p] for p in presets]).select(*KEY)
 
 
 def neighborhood_refine_majority(spark: SparkSession, data_dir: str, passes: int = 3) -> DataFrame:
@@ -254,24 +233,17 @@ def grid_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = records.where(F.col("grid_id").isNotNull()).groupBy("grid_id").agg(
         F.count(F.lit(1)).alias("raw_rows")
     )
-    keyed = records.select("record_id", "grid_id", "i", "j").where(F.col("grid_id").isNotNull())
-    classified = G.classify_records(keyed, grids)
-    per_record = classified.groupBy("grid_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("reason") == "null_key").alias("null_coord"),
-        F.count_if(F.col("reason").isin("unknown_grid", "bad_extent", "outside_extent")).alias("outside"),
+    keyed = records.select("record_id", *KEY).where(F.col("grid_id").isNotNull())
+    reason, v = F.col("reason"), F.col("v")
+    per_record = G.classified_positions(keyed, grids).groupBy("grid_id").agg(
+        F.sum("v").alias("records"),
+        F.sum(F.when(reason == "null_key", v).otherwise(0)).alias("null_coord"),
+        F.sum(F.when(reason.isNotNull() & (reason != "null_key"), v).otherwise(0)).alias("outside"),
+        F.count_if(reason.isNull()).alias("cells"),
         F.max("in_catalog").alias("in_catalog"),
     )
-    cells = (
-        classified.where(F.col("reason").isNull())
-        .select("grid_id", "i", "j")
-        .distinct()
-        .groupBy("grid_id")
-        .agg(F.count(F.lit(1)).alias("cells"))
-    )
     return (
         raw.join(per_record, "grid_id")
-        .join(cells, "grid_id", "left")
         .select(
             "grid_id",
             "raw_rows",
@@ -280,7 +252,7 @@ def grid_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "null_coord",
             "outside",
             (F.col("records") - F.col("null_coord") - F.col("outside")).alias("valid"),
-            F.coalesce(F.col("cells"), F.lit(0)).cast("long").alias("cells"),
+            "cells",
             "in_catalog",
         )
     )
@@ -309,15 +281,14 @@ def approx_distinct_cells(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     """Exact record count and a HyperLogLog++ estimate of distinct positions per grid.
 
     ``rsd = 0.01`` keeps the estimate well inside 5% while each grid's sketch stays a few
-    kilobytes, merged map-side, whatever the grid's size.
+    kilobytes, merged map-side, whatever the grid's size. A grid whose records all lack a
+    coordinate has zeros.
     """
     records = read_table(spark, data_dir, "cell_records")
-    touched = records.where(
-        F.col("grid_id").isNotNull() & F.col("i").isNotNull() & F.col("j").isNotNull()
-    )
-    return touched.groupBy("grid_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct(F.struct("i", "j"), rsd).cast("long").alias("approx_cells"),
+    placed = F.col("i").isNotNull() & F.col("j").isNotNull()
+    return records.where(F.col("grid_id").isNotNull()).groupBy("grid_id").agg(
+        F.count_if(placed).alias("records"),
+        F.approx_count_distinct(F.when(placed, F.struct("i", "j")), rsd).cast("long").alias("approx_cells"),
     )
 
 
@@ -389,28 +360,16 @@ def population_history(spark: SparkSession, data_dir: str, passes: int = 10) ->
 def pattern_period(spark: SparkSession, data_dir: str, max_period: int = 8) -> DataFrame:
     """Smallest ``q <= max_period`` whose b3s23 state equals the start, per grid.
 
-    Tiles count, after every pass, the core positions that differ from the start; those
-    counts are exact for up to ``HALO`` passes, so longer searches compare whole states
-    pass by pass instead.
+    Tiles count, after every pass, the core positions that differ from the start.
     """
     cells = materialize(load_cells(spark, data_dir).select(*KEY, "rows", "cols"))
     fill, keep = N.PRESETS["b3s23"]
-    if max_period <= HALO:
-        _, stats = tiled_passes(cells, ["grid_id"], fill, keep, max_period, track=True)
-        if stats is None:
-            return cells.select("grid_id").distinct().select(
-                "grid_id", F.lit(None).cast("int").alias("period"), F.lit(None).cast("boolean").alias("still")
-            )
-        diffs = stats.select("grid_id", F.col("step").alias("q"), F.col("mismatch").alias("bad"))
-    else:
-        states = N.pass_states(cells, [(fill, keep)] * max_period, checkpoint_every=1)
-        start = states[0].select(*KEY, F.lit(1).alias("tag"))
-        diffs = None
-        for q in range(1, max_period + 1):
-            later = states[q].select(*KEY, F.lit(2).alias("tag"))
-            per_pos = start.unionByName(later).groupBy(*KEY).agg(F.sum("tag").alias("t"))
-            per_grid = per_pos.groupBy("grid_id").agg(F.count_if(F.col("t") != 3).alias("bad")).withColumn("q", F.lit(q))
-            diffs = per_grid if diffs is None else diffs.unionByName(per_grid)
+    _, stats = tiled_passes(cells, ["grid_id"], fill, keep, max_period, track=True)
+    if stats is None:
+        return cells.select("grid_id").distinct().select(
+            "grid_id", F.lit(None).cast("int").alias("period"), F.lit(None).cast("boolean").alias("still")
+        )
+    diffs = stats.select("grid_id", F.col("step").alias("q"), F.col("mismatch").alias("bad"))
     period = diffs.groupBy("grid_id").agg(F.min(F.when(F.col("bad") == 0, F.col("q"))).cast("int").alias("period"))
     return period.select("grid_id", "period", (F.col("period") == 1).alias("still"))
 
@@ -424,8 +383,7 @@ def connected_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, summed ``v`` and bounding box of every connected region."""
     cells = materialize(load_cells(spark, data_dir).select(*KEY, "v"))
-    labelled = region_labels(cells)
-    return labelled.groupBy("grid_id", "region_i", "region_j").agg(
+    return region_labels(cells).groupBy("grid_id", "region_i", "region_j").agg(
         F.count(F.lit(1)).alias("cells"),
         F.sum("v").cast("long").alias("total"),
         F.min("i").alias("min_i"),

@@ -15,12 +15,11 @@ import datetime
 from gridspark.functions.columns import utc_date, utc_floor
 from gridspark.operators import ordered as O
 from gridspark.operators import runlog as R
-from gridspark.operators.edits import merge_edits, overlay_mask, state_as_of
+from gridspark.operators.edits import STATE_SCHEMA, merge_edits, newer_edits, overlay_mask, state_as_of
 from gridspark.plans.grid_jobs import load_cells
 from gridspark.session import materialize, output_dir, table_home
 from gridspark.sources.sinks import (
-    complete_versions,
-    read_parquet_like,
+    upsert,
     write_and_reload,
     write_json_lines,
     write_next_snapshot,
@@ -227,6 +226,27 @@ def incomplete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.where((F.size("missing_marks") > 0) | F.col("negative"))
 
 
+def engine_host_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per engine host and UTC hour: runs, requests among them with a failed reply, and the share of incomplete runs.
+
+    Runs are first summed per request, so a failed request counts once for each host and hour.
+    """
+    runs = read_table(spark, data_dir, "engine_runs").select(
+        "run_id", "request_id", "host", utc_floor(F.col("submitted_at"), 3600).alias("hour_start")
+    )
+    failed = parsed_responses(spark, data_dir).where(F.col("status") == "error").select("request_id").distinct()
+    bad = incomplete_runs(spark, data_dir).select("run_id", F.lit(1).alias("incomplete"))
+    per_request = runs.join(bad, "run_id", "left").groupBy("host", "hour_start", "request_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.count("incomplete").alias("incomplete")
+    )
+    known = per_request.join(failed.withColumn("failed", F.lit(True)), "request_id", "left")
+    return known.groupBy("host", "hour_start").agg(
+        F.sum("runs").alias("runs"),
+        F.count_if("failed").alias("failed_replies"),
+        (F.sum("incomplete") / F.sum("runs")).alias("incomplete_share"),
+    )
+
+
 def orphan_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct marks of unknown runs (``unknown_run``) or with a bad mark number (``bad_mark``)."""
     marks = read_table(spark, data_dir, "run_marks").distinct()
@@ -311,9 +331,13 @@ def request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = ok.select("request_id", "client", engine.alias("engine"), "powmin", "powmax")
     runs = run_timings(spark, data_dir).select("request_id", "engine", "p", "run_id", "report")
     first = runs.groupBy("request_id", "engine", "p").agg(F.min(F.struct("run_id", "report")).alias("_r"))
-    joined = routed.join(first, ["request_id", "engine"], "left").where(
-        F.col("p").isNull() | F.col("p").between(F.col("powmin"), F.col("powmax"))
-    )
+    joined = routed.alias("r").join(
+        first.alias("f"),
+        (F.col("r.request_id") == F.col("f.request_id"))
+        & (F.col("r.engine") == F.col("f.engine"))
+        & F.col("p").between(F.col("powmin"), F.col("powmax")),
+        "left",
+    ).select("r.*", "p", "_r")
     requested = F.greatest(F.col("powmax").cast("long") - F.col("powmin") + F.lit(1), F.lit(0))
     per = joined.groupBy("request_id", "client", "engine", "powmin", "powmax").agg(
         F.count_if(F.col("_r.report").isNotNull()).alias("answered"),
@@ -341,50 +365,31 @@ def parsed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.parse_timing_report(latest_responses(spark, data_dir))
 
 
-def upsert_responses(new_rows: DataFrame, current: DataFrame | None) -> DataFrame:
-    """Merge parsed replies into the results table: a newer capture replaces its request.
-
-    Per request the rows of the capture with the larger ``(captured_at, response_id)`` win;
-    when both sides hold the same capture, the incoming rows replace the stored ones, so
-    merging the same replies again changes nothing.
-    """
-    if current is None:
-        return new_rows
-    both = new_rows.withColumn("_src", F.lit(1)).unionByName(
-        current.select(*new_rows.columns).withColumn("_src", F.lit(0))
-    )
-    newest = both.groupBy("request_id").agg(F.max(F.struct("captured_at", "response_id", "_src")).alias("_w"))
-    kept = both.join(newest, "request_id").where(
-        (F.col("captured_at") == F.col("_w.captured_at"))
-        & (F.col("response_id") == F.col("_w.response_id"))
-        & (F.col("_src") == F.col("_w._src"))
-    )
-    return kept.drop("_w", "_src")
+def newest_captures(rows: DataFrame) -> DataFrame:
+    """All rows of each request's newest capture, that with the larger ``(captured_at, response_id)``."""
+    newest = rows.groupBy("request_id").agg(F.max(F.struct("captured_at", "response_id")).alias("_w"))
+    return rows.join(newest, "request_id").where(F.struct("captured_at", "response_id") == F.col("_w")).drop("_w")
 
 
-def _upsert_snapshot(spark: SparkSession, table: str, merge) -> DataFrame:
-    """Write ``merge(newest version or None)`` as the next version of a snapshot table."""
-    versions = complete_versions(spark, table)
-    current = None
-    if versions:
-        current = spark.read.parquet(f"{table}/v={versions[-1]}")
-    merged = merge(current)
-    version = write_next_snapshot(merged, table)
-    return read_parquet_like(spark, f"{table}/v={version}", merged)
+def newer_captures(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of captures that ``current`` lacks or holds in an older capture."""
+    known = current.groupBy("request_id").agg(F.max(F.struct("captured_at", "response_id")).alias("_w"))
+    newer = F.col("_w").isNull() | (F.struct("captured_at", "response_id") > F.col("_w"))
+    return rows.join(known, "request_id", "left").where(newer).drop("_w")
 
 
 def response_ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse captured replies and upsert them into the timing results table.
 
-    The results table of this data folder keeps snapshot versions; a run merges the parsed
-    replies into the newest one, where a newer capture of a request replaces all its rows,
-    and writes the next version. Error and unparsed replies are also written aside.
+    In the results table of this data folder, a newer capture of a request replaces all its
+    rows. A run writes only the rows of newer captures. Error and unparsed replies are also
+    written aside.
     """
     parsed = materialize(parsed_responses(spark, data_dir).select(*RESPONSE_COLUMNS, "response_id"))
     out = output_dir(spark, "response_ingest_upsert")
     write_parquet(parsed.where(F.col("status") != "ok"), f"{out}/quarantine")
     table = table_home(spark, "timing_results", data_dir)
-    merged = _upsert_snapshot(spark, table, lambda current: upsert_responses(parsed, current))
+    merged = upsert(spark, table, parsed.schema, lambda current: newer_captures(parsed, current), newest_captures)
     return merged.select(*RESPONSE_COLUMNS)
 
 
@@ -510,9 +515,14 @@ def log_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("event_id", "event", "data")
         .distinct()
     )
-    v = F.expr("try_parse_json(data)")
-    parsed = events.select("event_id", "event", v.alias("_v"))
-    is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first value. As the first of two array items, the payload
+    # must end where the second begins.
+    pair = F.expr("""try_parse_json('[' || data || ',"end of data"]')""")
+    parsed = events.select("event_id", "event", pair.alias("_pair")).select(
+        "event_id", "event", F.expr("variant_get(_pair, '$[0]')").alias("_v"),
+        F.expr("try_variant_get(_pair, '$[1]', 'string') = 'end of data' AND variant_get(_pair, '$[2]') IS NULL").alias("_whole"),
+    )
+    is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT") & F.col("_whole"), F.lit(False))
 
     def member_type(name: str):
         return F.expr(f"schema_of_variant(variant_get(_v, '$.{name}'))")
@@ -549,12 +559,12 @@ def log_event_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_edits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the cell edits into the cell-state table of this data folder.
 
-    The newest snapshot version is merged with the edits (latest edit wins, so older or
-    repeated edits change nothing) and written as the next version, which is returned.
+    The latest edit wins, so older or repeated edits change nothing. Only positions whose
+    winner changes are written.
     """
     edits = read_table(spark, data_dir, "cell_edits")
     table = table_home(spark, "cell_state", data_dir)
-    return _upsert_snapshot(spark, table, lambda current: merge_edits(edits, current))
+    return upsert(spark, table, STATE_SCHEMA, lambda current: newer_edits(edits, current), merge_edits)
 
 
 def cell_state_as_of(

@@ -80,9 +80,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def _output_base(spark: SparkSession) -> str:
+    """Where tables go: the configured folders themselves, so that a later session finds them.
+
+    Only when neither is set, as under a local master, do tables share the session's own
+    checkpoint folder.
+    """
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
-        base = checkpoint_root(spark).rstrip("/") + "/tables"
+        shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+        base = shared.rstrip("/") + "/tables"
     return base.rstrip("/")
 
 

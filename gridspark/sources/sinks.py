@@ -7,17 +7,22 @@ several tasks by the key columns that follow it. The task count is the session's
 ``spark.sql.shuffle.partitions``.
 
 Nothing here overwrites or deletes: every write goes to a folder that does not exist yet.
-Upserts without a transactional table format are written as snapshots: each version is a
-complete table in ``<table>/v=<version>``, marked complete by Spark's ``_SUCCESS`` file,
-and readers take the newest complete version. Streaming sinks write every attempt of a
-micro-batch to its own ``batch-<epoch>-<attempt>`` folder; readers take the newest
-finished attempt of each epoch, so a batch replayed after a failure is counted once.
+A replaced table is written as snapshots: each version is a complete table in
+``<table>/v=<version>``, marked complete by Spark's ``_SUCCESS`` file, and readers take the
+newest complete version. An upserted table uses the same folders for changes: each version
+holds only new or changed rows, and now and then a ``base=<version>`` folder gathers all up to
+that version, so readers never open many.
+
+Streaming sinks write every attempt of a micro-batch to its own ``batch-<epoch>-<attempt>``
+folder. The first finished attempt of each epoch counts, and a batch replayed after that is
+not written again. ``compact_batches`` gathers the batches so far in one folder.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,13 +74,13 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(conf), hadoop_path, jvm
 
 
-def _versions(spark: SparkSession, table_dir: str, finished_only: bool) -> list[int]:
+def _versions(spark: SparkSession, table_dir: str, finished_only: bool, kind: str = "v") -> list[int]:
     fs, root, jvm = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     versions = []
     for status in fs.listStatus(root):
-        match = re.fullmatch(r"v=(\d+)", status.getPath().getName())
+        match = re.fullmatch(rf"{kind}=(\d+)", status.getPath().getName())
         if match and (
             not finished_only or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
         ):
@@ -106,24 +111,54 @@ def write_next_snapshot(df: DataFrame, table_dir: str) -> int:
     return version
 
 
+# Changes of an upserted table are gathered after this many versions.
+GATHER_AFTER = 16
+
+
+def change_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """The folders that together hold an upserted table: the newest base and all later changes."""
+    bases = _versions(spark, table_dir, finished_only=True, kind="base")
+    upto = bases[-1] if bases else -1
+    later = [v for v in complete_versions(spark, table_dir) if v > upto]
+    return [f"{table_dir}/base={v}" for v in bases[-1:]] + [f"{table_dir}/v={v}" for v in later]
+
+
+def upsert(spark: SparkSession, table_dir: str, schema, changes: Callable, merge: Callable) -> DataFrame:
+    """Write only what changes in a table, and return its new content.
+
+    ``merge(rows)`` keeps the rows that count among all ever written, and
+    ``changes(current)`` gives the new or changed rows against the current content.
+    """
+    def rows() -> DataFrame:
+        folders = change_folders(spark, table_dir)
+        return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+    version = write_next_snapshot(changes(merge(rows())), table_dir)
+    if len(change_folders(spark, table_dir)) > GATHER_AFTER:
+        write_parquet(merge(rows()), f"{table_dir}/base={version}")
+    return merge(rows())
+
+
 def batch_folder(table_dir: str, epoch: int) -> str:
     """A new folder for one attempt at writing micro-batch ``epoch``."""
     return f"{table_dir.rstrip('/')}/batch-{epoch:012d}-{uuid.uuid4().hex[:12]}"
 
 
 def complete_batches(spark: SparkSession, table_dir: str, parts: tuple[str, ...] = ("",)) -> list[str]:
-    """The newest finished attempt folder of each epoch, in epoch order.
+    """The first finished attempt folder of each epoch, in epoch order.
 
     An attempt is finished when every one of its ``parts`` (sub-folders, or the folder
-    itself for ``""``) holds a ``_SUCCESS`` file.
+    itself for ``""``) holds a ``_SUCCESS`` file. Epochs gathered by ``compact_batches`` are
+    listed as its one folder.
     """
     fs, root, jvm = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
-    newest: dict[int, tuple[int, str]] = {}
+    first: dict[int, tuple[int, str]] = {}
+    gathered: tuple[int, str] | None = None
     for status in fs.listStatus(root):
         path = status.getPath()
-        match = re.fullmatch(r"batch-(\d+)-[0-9a-f]+", path.getName())
+        match = re.fullmatch(r"(batch|upto)-(\d+)-[0-9a-f]+", path.getName())
         if not match:
             continue
         markers = [
@@ -132,11 +167,33 @@ def complete_batches(spark: SparkSession, table_dir: str, parts: tuple[str, ...]
         ]
         if not all(fs.exists(m) for m in markers):
             continue
-        finished = max(fs.getFileStatus(m).getModificationTime() for m in markers)
-        epoch = int(match.group(1))
-        if epoch not in newest or finished > newest[epoch][0]:
-            newest[epoch] = (finished, path.toString())
-    return [newest[e][1] for e in sorted(newest)]
+        finished = (max(fs.getFileStatus(m).getModificationTime() for m in markers), path.toString())
+        epoch = int(match.group(2))
+        if match.group(1) == "upto":
+            gathered = max(gathered or (-1, ""), (epoch, path.toString()))
+        else:
+            first[epoch] = min(first.get(epoch, finished), finished)
+    upto, folder = gathered or (-1, "")
+    return ([folder] if folder else []) + [first[e][1] for e in sorted(first) if e > upto]
+
+
+def batch_is_written(spark: SparkSession, table_dir: str, epoch: int, parts: tuple[str, ...] = ("",)) -> bool:
+    """Whether an earlier attempt at micro-batch ``epoch`` finished; only that epoch's folders are probed."""
+    fs, root, jvm = _fs(spark, table_dir)
+    attempts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, f"batch-{epoch:012d}-*")) or []
+    return any(
+        all(fs.exists(jvm.org.apache.hadoop.fs.Path(f"{a.getPath().toString()}/{part}".rstrip("/") + "/_SUCCESS")) for part in parts)
+        for a in attempts
+    )
+
+
+def compact_batches(spark: SparkSession, table_dir: str, schema) -> None:
+    """Gather all finished batches of a one-part sink in one folder, which readers then use instead."""
+    folders = complete_batches(spark, table_dir)
+    if len(folders) > 1:
+        last = int(re.search(r"/batch-(\d+)-[0-9a-f]+$", folders[-1])[1])
+        rows = spark.read.schema(schema).parquet(*folders)
+        write_parquet(rows, f"{table_dir.rstrip('/')}/upto-{last:012d}-{uuid.uuid4().hex[:12]}")
 
 
 def read_batches(

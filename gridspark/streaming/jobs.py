@@ -6,8 +6,8 @@ table with ``availableNow`` and returns the sink's final content.
 
 Exactly-once output without a transactional table format:
 
-* every sink writes each micro-batch to its own ``batch-<epoch>`` folder, overwritten if
-  the batch is replayed after a failure;
+* every sink writes each micro-batch to a folder of its own; a batch replayed after it was
+  written is skipped, so what readers have seen never changes;
 * state tables are delta tables: a batch writes only the rows it changed, tagged with its
   epoch, so a batch costs its own size, not the table's. Reading merges the deltas
   (latest epoch per key for update-mode aggregates, sums for counts, the latest edit for
@@ -36,6 +36,8 @@ from gridspark.operators.edits import STATE_COLUMNS, STATE_SCHEMA, merge_edits
 from gridspark.session import output_dir
 from gridspark.sources.sinks import (
     batch_folder,
+    batch_is_written,
+    compact_batches,
     complete_batches,
     read_batches,
     write_json_lines,
@@ -74,6 +76,8 @@ def _append_deltas(
     """A micro-batch handler writing the batch's changed rows, tagged with the epoch."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if batch_is_written(batch.sparkSession, table_dir, epoch):
+            return
         rows = prepare(batch) if prepare is not None else batch
         write_parquet(rows.withColumn(EPOCH, F.lit(epoch).cast("long")), batch_folder(table_dir, epoch))
 
@@ -85,6 +89,11 @@ def _deltas(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFr
     return read_batches(spark, table_dir, tagged)
 
 
+def compact_deltas(spark: SparkSession, table_dir: str, schema: T.StructType) -> None:
+    """Gather a delta table's batches so far in one folder. Run it now and then, between batches."""
+    compact_batches(spark, table_dir, T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())]))
+
+
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, key: list[str]) -> DataFrame:
     """A delta table of update-mode rows: the row of the latest epoch per key."""
     rows = _deltas(spark, table_dir, schema)
@@ -110,13 +119,15 @@ def ship_event_log(
     Each new event gets its UUID once: the batch is first written with its UUIDs to a
     Parquet ledger, and the JSON lines (keys ``event, data, host, uuid``, nulls written as
     JSON null) are written from that ledger into the same attempt folder, so both agree.
-    The event log is the ``events`` sub-folder of each epoch's newest finished attempt.
+    The event log is the ``events`` sub-folder of each epoch's first finished attempt.
     """
     events = stream_table(spark, source, "log_events", max_files_per_trigger)
     fresh = _distinct(events, "event_id", "ts", lateness)
     wrapped = R.event_envelope(fresh).select(*EVENT_COLUMNS)
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if batch_is_written(batch.sparkSession, sink_dir, epoch, EVENT_LOG_PARTS):
+            return
         attempt = batch_folder(sink_dir, epoch)
         write_parquet(batch, f"{attempt}/ledger")
         written = batch.sparkSession.read.parquet(f"{attempt}/ledger")
@@ -213,7 +224,7 @@ def stream_cell_counts(
     """
     records = stream_table(spark, source, "cell_records", max_files_per_trigger)
     fresh = _distinct(records, "record_id", "observed_at", lateness)
-    classified = G.classify_records(fresh, grids, distinct=False)
+    classified = G.classify_records(fresh, grids)
     counts = classified.where(F.col("reason").isNull()).groupBy(*G.KEY).agg(F.count(F.lit(1)).alias("v"))
     return _start(counts, "update", _append_deltas(table_dir), checkpoint, available_now)
 
@@ -299,6 +310,8 @@ def stream_requests(
     typed = R.parse_requests(fresh)
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if batch_is_written(batch.sparkSession, sink_dir, epoch, ("quarantine", "requests")):
+            return
         attempt = batch_folder(sink_dir, epoch)
         write_parquet(batch.select(*REQUEST_COLUMNS, "line"), f"{attempt}/staged")
         rows = batch.sparkSession.read.parquet(f"{attempt}/staged")
@@ -426,7 +439,6 @@ PHASE_SCHEMA = T.StructType(
 def stream_phase_timings(
     spark: SparkSession,
     source: str,
-    runs: DataFrame,
     table_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
@@ -435,26 +447,25 @@ def stream_phase_timings(
     """Phase durations per run, corrected as marks arrive in any order.
 
     The earliest reading of each mark is an aggregate held in the checkpointed state;
-    every run it changes is recomputed and replaces its row, for known runs only.
+    every run it changes is recomputed and replaces its row.
     """
     marks = stream_table(spark, source, "run_marks", max_files_per_trigger)
     times = R.mark_times(marks)
-    known = runs.select("run_id")
 
     def durations(batch: DataFrame) -> DataFrame:
-        return R.phase_durations(batch.join(known, "run_id", "left_semi")).select(*PHASE_SCHEMA.fieldNames())
+        return R.phase_durations(batch).select(*PHASE_SCHEMA.fieldNames())
 
     return _start(times, "update", _append_deltas(table_dir, durations), checkpoint, available_now)
 
 
-def read_phase_timings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per-run durations: each run's latest update."""
-    return read_latest(spark, table_dir, PHASE_SCHEMA, ["run_id"])
+def read_phase_timings(spark: SparkSession, table_dir: str, runs: DataFrame) -> DataFrame:
+    """Durations of the known ``runs``: each run's latest update."""
+    return read_latest(spark, table_dir, PHASE_SCHEMA, ["run_id"]).join(runs.select("run_id"), "run_id", "left_semi")
 
 
 def phase_timings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``run_marks`` into per-run durations and return the final table."""
     out = output_dir(spark, "phase_timings_stream")
     runs = read_table(spark, data_dir, "engine_runs")
-    _run(stream_phase_timings(spark, table_path(data_dir, "run_marks"), runs, f"{out}/timings", f"{out}/checkpoint"))
-    return read_phase_timings(spark, f"{out}/timings")
+    _run(stream_phase_timings(spark, table_path(data_dir, "run_marks"), f"{out}/timings", f"{out}/checkpoint"))
+    return read_phase_timings(spark, f"{out}/timings", runs)

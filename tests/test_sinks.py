@@ -6,10 +6,15 @@ import os
 import time
 
 from gridspark.sources.sinks import (
+    GATHER_AFTER,
     batch_folder,
+    batch_is_written,
+    compact_batches,
+    change_folders,
     complete_batches,
     complete_versions,
     read_batches,
+    upsert,
     write_next_snapshot,
     write_parquet,
 )
@@ -27,11 +32,12 @@ def test_replayed_batch_is_read_once(spark, tmp_path):
     other = batch_folder(table, 2)
     write_parquet(spark.createDataFrame([(2, "x")], "k long, v string"), other)
     assert [p.rsplit("/", 1)[1] for p in complete_batches(spark, table)] == [
-        second.rsplit("/", 1)[1], other.rsplit("/", 1)[1]
+        first.rsplit("/", 1)[1], other.rsplit("/", 1)[1]
     ]
+    assert [batch_is_written(spark, table, epoch) for epoch in (0, 1, 2)] == [True, False, True]
     rows = sorted(tuple(r) for r in read_batches(spark, table, "k long, v string").collect())
-    assert rows == [(1, "new"), (2, "x")]
-    assert os.path.exists(first) and os.path.exists(unfinished)
+    assert rows == [(1, "old"), (2, "x")]
+    assert os.path.exists(second) and os.path.exists(unfinished)
 
 
 def test_snapshot_versions_only_grow(spark, tmp_path):
@@ -41,3 +47,32 @@ def test_snapshot_versions_only_grow(spark, tmp_path):
     os.makedirs(os.path.join(table, "v=1"))
     assert write_next_snapshot(df, table) == 2
     assert complete_versions(spark, table) == [0, 2]
+
+
+def test_compacted_batches_read_the_same_from_one_folder(spark, tmp_path):
+    table = str(tmp_path / "deltas")
+    for epoch in range(3):
+        write_parquet(spark.createDataFrame([(epoch,)], "k long"), batch_folder(table, epoch))
+    compact_batches(spark, table, "k long")
+    assert len(complete_batches(spark, table)) == 1
+    write_parquet(spark.createDataFrame([(3,)], "k long"), batch_folder(table, 3))
+    assert len(complete_batches(spark, table)) == 2
+    assert sorted(r.k for r in read_batches(spark, table, "k long").collect()) == [0, 1, 2, 3]
+
+
+def test_upsert_writes_only_changes_and_gathers_them(spark, tmp_path):
+    table, schema = str(tmp_path / "kept"), "k long, v long"
+
+    def put(*rows):
+        new = spark.createDataFrame(rows, schema)
+        newest = lambda df: df.groupBy("k").agg({"v": "max"}).toDF("k", "v")
+        changes = lambda now: new.join(now, ["k", "v"], "left_anti")
+        return {tuple(r) for r in upsert(spark, table, schema, changes, newest).collect()}
+
+    assert put((1, 1), (2, 1)) == {(1, 1), (2, 1)}
+    assert put((1, 2), (2, 1)) == {(1, 2), (2, 1)}
+    assert [tuple(r) for r in spark.read.parquet(f"{table}/v=1").collect()] == [(1, 2)]
+    for v in range(3, 3 + GATHER_AFTER):
+        put((1, v))
+    assert len(change_folders(spark, table)) < 5
+    assert put((2, 9)) == {(1, v), (2, 9)}

@@ -126,8 +126,8 @@ def test_phase_timing_stream_restart(spark, data_dir, tmp_path):
     source, rest = staged_source(data_dir, "run_marks", tmp_path)
     table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
     runs = read_table(spark, data_dir, "engine_runs")
-    run_twice(lambda: S.stream_phase_timings(spark, source, runs, table, ck, max_files_per_trigger=1), rest)
-    final = S.read_phase_timings(spark, table)
+    run_twice(lambda: S.stream_phase_timings(spark, source, table, ck, max_files_per_trigger=1), rest)
+    final = S.read_phase_timings(spark, table, runs)
     written_matches(spark, data_dir, final, "phase_timings_stream", tmp_path)
 
 
