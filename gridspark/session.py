@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "gridspark.output.dir"
+DROP_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(
@@ -117,8 +118,16 @@ def materialize(df):
     This cuts the lineage like a reliable checkpoint, but runs the plan a single time
     (an eager ``Dataset.checkpoint`` evaluates it twice: once to count, once to save) and
     stores it compressed and columnar. The table survives the loss of any executor.
+
+    The write's shuffle files are dropped as soon as it ends, since later steps read the
+    table; otherwise a job of many steps would hold those of all its steps on disk.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark).rstrip('/')}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES_CONF, "false")
+    spark.conf.set(DROP_SHUFFLES_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES_CONF, before)
     return spark.read.schema(df.schema).parquet(path)
