@@ -164,6 +164,20 @@ def _overlaps(offsets: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def _near_points(percent: int):
+    """Arrow function for one unit of points: those that could be similar to one of another component there."""
+
+    def rows(unit: pa.Table) -> pa.Table:
+        unit = unit.combine_chunks()
+        sizes = unit.column("size").to_numpy()
+        points = unit.column("point").combine_chunks().flatten().to_numpy().reshape(len(sizes), GROUPS)
+        root = unit.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+        near = _bounded_pairs(points, sizes, percent) & np.not_equal.outer(root, root)
+        return unit.select(["unit", "node"]).filter(pa.array(near.any(axis=1)))
+
+    return rows
+
+
 def _compare(percent: int):
     """Arrow function for one unit of points: edges from each point to its linked group's smallest id."""
 
@@ -257,15 +271,20 @@ def _leaf_pairs(points: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
     return a.join(b, "cluster").where(order & ~together & enough).select("a_leaf", "b_leaf")
 
 
-def _links(points: DataFrame, percent: int) -> DataFrame:
-    """Star edges of the points' components under exact similarity."""
-    columns = ["node", "size", "point", "grams"]
+def _links(points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Star edges of the points' components under exact similarity.
+
+    Units of leaves are first thinned out by their points' count vectors and the components
+    found so far. Only what is left is joined to ``sets``, which has the much larger n-gram sets.
+    """
     kind = points.schema["node"].dataType.simpleString()
 
     def compared(units: DataFrame) -> DataFrame:
-        return units.select("unit", *columns).groupBy("unit").applyInArrow(_compare(percent), f"u {kind}, v {kind}")
+        bounded = units.select("unit", "node", "size", "point", "root").groupBy("unit")
+        near = materialize(bounded.applyInArrow(_near_points(percent), f"unit bigint, node {kind}"))
+        return near.join(sets, "node").groupBy("unit").applyInArrow(_compare(percent), f"u {kind}, v {kind}")
 
-    stars = materialize(component_stars(compared(points.withColumn("unit", F.col("leaf")))))
+    stars = materialize(component_stars(compared(points.withColumn("unit", F.col("leaf")).withColumn("root", F.col("node")))))
     if points.where("band IS NOT NULL").limit(1).count() == 0:
         return stars
     for partners in ("first", "all"):
@@ -275,7 +294,8 @@ def _links(points: DataFrame, percent: int) -> DataFrame:
         units = pairs.select(
             F.xxhash64("a_leaf", "b_leaf").alias("unit"), F.explode(F.array("a_leaf", "b_leaf")).alias("leaf")
         )
-        more = compared(points.where("band IS NOT NULL").join(units, "leaf"))
+        rooted = points.where("band IS NOT NULL").join(stars.toDF("node", "root"), "node", "left")
+        more = compared(rooted.withColumn("root", F.coalesce("root", "node")).join(units, "leaf"))
         stars = materialize(component_stars(stars.unionByName(more)))
     return stars
 
@@ -317,8 +337,10 @@ def linked_groups(
     grams = texts.where("id IS NOT NULL").withColumn("hash", F.xxhash64("id")).mapInArrow(
         _gram_sets(words, key_bitmap(clusters, F.xxhash64("node"))), f"node {kind}, grams array<bigint>"
     )
-    points = sets.drop("keys", "low", "high").join(clusters, "node").join(grams, "node").where(F.size("grams") == F.col("size"))
-    stars = _links(materialize(_leaves(materialize(points), percent)), percent)
+    placed = materialize(sets.select("node", "size", "point").join(clusters, "node"))
+    points = materialize(_leaves(placed, percent))
+    compared = points.select("node", "size", "point").join(grams, "node").where(F.size("grams") == F.col("size"))
+    stars = _links(points, materialize(compared), percent)
     roots = equal.join(stars.toDF("node", "root"), "node", "left").select(*digest, F.coalesce("root", "node").alias("root"))
     return described.select("id", *digest).join(roots, digest, "left").select(
         F.col("id").alias(key),
