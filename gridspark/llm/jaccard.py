@@ -16,12 +16,15 @@ What brings similar documents into one leaf without comparing all with all:
 * Candidates that hang together form a cluster, which is cut into leaves of similar size.
   Leaves whose points already belong to one component are not compared again, so a large
   group of near copies costs about one comparison for each leaf.
+
+Range keys and n-gram sets are about as large as the texts. They are never stored: each of
+``PASSES`` passes over the texts derives and shuffles only its own part of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,7 @@ PERCENT = 80
 GROUPS = 64
 LEAF_POINTS = 256
 SMALL_BLOCK = 16
+PASSES = 4
 _SIZE_STEP = 1.5
 _COLUMNS = 4096
 
@@ -94,29 +98,40 @@ def _range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else grams[:0]
 
 
-def _describe(words: int, percent: int):
-    """Arrow function: each text's set size, digest, count vector and range keys."""
+def _describe(words: int):
+    """Arrow function: each text's set size, digest and count vector."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in runs(whole, "text"):
-                size, low, high, points, keys = [], [], [], [], []
+                size, low, high, points = [], [], [], []
                 for grams in _grams(batch.column("text"), words):
                     size.append(len(grams))
                     low.append(int(mix(grams).sum().astype(np.int64)))
                     high.append(int(mix(grams + np.uint64(7)).sum().astype(np.int64)))
                     points.append(np.diff(_cut(grams, GROUPS)).astype(np.int32))
-                    keys.append(_range_keys(grams, percent).view(np.int64) if len(grams) else np.zeros(0, np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id"),
-                        pa.array(size, pa.int64()),
-                        pa.array(low, pa.int64()),
-                        pa.array(high, pa.int64()),
+                        *[pa.array(c, pa.int64()) for c in (size, low, high)],
                         pa.array(points, pa.list_(pa.int32())),
-                        pa.array(keys, pa.list_(pa.int64())),
                     ],
-                    names=["id", "size", "low", "high", "point", "keys"],
+                    names=["id", "size", "low", "high", "point"],
+                )
+
+    return rows
+
+
+def _keys(words: int, percent: int, part: int):
+    """Arrow function: those range keys of each text that belong to one pass."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in runs(whole, "text"):
+                keys = [_range_keys(g, percent) if len(g) else g for g in _grams(batch.column("text"), words)]
+                own = [k[k % np.uint64(PASSES) == part].view(np.int64) for k in keys]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), pa.array(own, pa.list_(pa.int64()))], names=["node", "keys"]
                 )
 
     return rows
@@ -132,7 +147,7 @@ def _gram_sets(words: int, bitmap: bytes):
             for batch in runs(wanted, "text"):
                 sets = [grams.view(np.int64) for grams in _grams(batch.column("text"), words)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "grams"]
+                    [batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "grams"]
                 )
 
     return rows
@@ -173,7 +188,7 @@ def _near_points(percent: int):
         points = unit.column("point").combine_chunks().flatten().to_numpy().reshape(len(sizes), GROUPS)
         root = unit.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
         near = _bounded_pairs(points, sizes, percent) & np.not_equal.outer(root, root)
-        return unit.select(["unit", "node"]).filter(pa.array(near.any(axis=1)))
+        return unit.select(["unit", "node", "size"]).filter(pa.array(near.any(axis=1)))
 
     return rows
 
@@ -182,21 +197,12 @@ def _compare(percent: int):
     """Arrow function for one unit of points: edges from each point to its linked group's smallest id."""
 
     def edges(unit: pa.Table) -> pa.Table:
-        unit = unit.combine_chunks()
-        nodes, sizes = unit.column("node"), unit.column("size").to_numpy()
-        points = unit.column("point").combine_chunks().flatten().to_numpy().reshape(len(sizes), GROUPS)
-        near = _bounded_pairs(points, sizes, percent)
-        np.fill_diagonal(near, False)
-        some = np.flatnonzero(near.any(axis=1))
-        if not len(some):
-            return pa.table({"u": nodes.slice(0, 0), "v": nodes.slice(0, 0)})
-        near, sizes, nodes = near[np.ix_(some, some)], sizes[some], nodes.take(pa.array(some))
-        sets = unit.column("grams").take(pa.array(some)).combine_chunks()
-        lengths = sets.value_lengths().to_numpy()
-        shared = _overlaps(np.concatenate([[0], np.cumsum(lengths)]), sets.flatten().to_numpy())
-        linked = near & (shared * (100 + percent) >= percent * np.add.outer(sizes, sizes))
+        nodes, sizes = unit.column("node").combine_chunks(), unit.column("size").to_numpy()
+        sets = unit.column("grams").combine_chunks()
+        shared = _overlaps(np.concatenate([[0], np.cumsum(sizes)]), sets.flatten().to_numpy())
+        linked = shared * (100 + percent) >= percent * np.add.outer(sizes, sizes)
         np.fill_diagonal(linked, True)
-        label = np.arange(len(some))
+        label = np.arange(len(sizes))
         while True:
             lower = np.where(linked, label[None, :], len(label)).min(axis=1)
             if np.array_equal(lower, label):
@@ -212,27 +218,33 @@ def _bound(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0).cast("bigint"), lambda total, x: total + x)
 
 
-def _candidate_edges(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect every two similar sets, directly or through others."""
-    keyed = sets.select("node", F.explode("keys").alias("key"))
+def _blocks(keyed: DataFrame) -> DataFrame:
+    """The distinct sets of nodes that share a key: ``ids``, and for a member of a large set its ``hub``."""
     both = "OVER (PARTITION BY key)"
-    blocks = materialize(
-        keyed.select("key", "node", F.expr(f"count(1) {both}").alias("members"), F.expr(f"min(node) {both}").alias("first"))
-        .where("members > 1")
+    met = keyed.select("key", "node", F.expr(f"count(1) {both}").alias("members"), F.expr(f"min(node) {both}").alias("first"))
+    large = F.col("members") > SMALL_BLOCK
+    return (
+        met.where((F.col("members") > 1) & (~large | (F.col("node") != F.col("first"))))
+        .groupBy("key", F.when(large, F.col("node")).alias("member"))
+        .agg(F.sort_array(F.collect_set("node")).alias("ids"), F.min(F.when(large, F.col("first"))).alias("hub"))
+        .select("ids", "hub")
+        .distinct()
     )
-    hubs = blocks.where((F.col("members") > SMALL_BLOCK) & (F.col("node") != F.col("first")))
-    small = blocks.where(F.col("members") <= SMALL_BLOCK).groupBy("key").agg(F.sort_array(F.collect_set("node")).alias("ids"))
-    ids = small.select("ids").distinct()
+
+
+def _candidate_edges(blocks: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """Edges that connect every two similar sets, directly or through others."""
+    hubs = blocks.where("hub IS NOT NULL").select(F.col("ids")[0].alias("u"), F.col("hub").alias("v"))
     pairs = (
-        ids.select("ids", F.posexplode("ids").alias("at", "u"))
+        blocks.where("hub IS NULL")
+        .select("ids", F.posexplode("ids").alias("at", "u"))
         .select("u", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("v"))
         .distinct()
     )
-    points = sets.select("node", "size", "point")
     for side in ("u", "v"):
         pairs = pairs.join(points.toDF(side, f"{side}_size", f"{side}_point"), side)
     enough = _bound("u_point", "v_point") * (100 + percent) >= percent * (F.col("u_size") + F.col("v_size"))
-    return pairs.where(enough).select("u", "v").unionByName(hubs.select(F.col("node").alias("u"), F.col("first").alias("v")).distinct())
+    return pairs.where(enough).select("u", "v").unionByName(hubs.distinct())
 
 
 def _leaves(points: DataFrame, percent: int) -> DataFrame:
@@ -271,18 +283,23 @@ def _leaf_pairs(points: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
     return a.join(b, "cluster").where(order & ~together & enough).select("a_leaf", "b_leaf")
 
 
-def _links(points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(points: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Star edges of the points' components under exact similarity.
 
     Units of leaves are first thinned out by their points' count vectors and the components
-    found so far. Only what is left is joined to ``sets``, which has the much larger n-gram sets.
+    found so far. Only for what is left does ``sets_of`` derive the much larger n-gram sets.
     """
     kind = points.schema["node"].dataType.simpleString()
 
     def compared(units: DataFrame) -> DataFrame:
         bounded = units.select("unit", "node", "size", "point", "root").groupBy("unit")
-        near = materialize(bounded.applyInArrow(_near_points(percent), f"unit bigint, node {kind}"))
-        return near.join(sets, "node").groupBy("unit").applyInArrow(_compare(percent), f"u {kind}, v {kind}")
+        near = materialize(bounded.applyInArrow(_near_points(percent), f"unit bigint, node {kind}, size bigint"))
+        edges = []
+        for part in range(PASSES):
+            own = near.where(F.pmod("unit", F.lit(PASSES)) == part)
+            held = own.join(sets_of(own), "node").where(F.size("grams") == F.col("size"))
+            edges.append(materialize(held.groupBy("unit").applyInArrow(_compare(percent), f"u {kind}, v {kind}")))
+        return reduce(DataFrame.unionByName, edges)
 
     stars = materialize(component_stars(compared(points.withColumn("unit", F.col("leaf")).withColumn("root", F.col("node")))))
     if points.where("band IS NOT NULL").limit(1).count() == 0:
@@ -322,25 +339,29 @@ def linked_groups(
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     digest = ["size", "low", "high"]
     described = materialize(
-        texts.mapInArrow(
-            _describe(words, percent),
-            f"id {kind}, size bigint, low bigint, high bigint, point array<int>, keys array<bigint>",
-        )
+        texts.mapInArrow(_describe(words), f"id {kind}, size bigint, low bigint, high bigint, point array<int>")
     )
-    equal = materialize(described.where("size > 0 AND id IS NOT NULL").groupBy(*digest).agg(F.min("id").alias("node")))
-    sets = described.withColumnRenamed("id", "node").join(equal, [*digest, "node"], "left_semi")
-    candidates = materialize(component_stars(_candidate_edges(sets, percent)))
-    clusters = materialize(
-        candidates.select(F.col("u").alias("node"), F.col("v").alias("cluster"))
-        .unionByName(candidates.select(F.col("v").alias("node"), F.col("v").alias("cluster")).distinct())
+    equal = materialize(
+        described.where("size > 0 AND id IS NOT NULL").groupBy(*digest).agg(F.min("id").alias("node"), F.any_value("point").alias("point"))
     )
-    grams = texts.where("id IS NOT NULL").withColumn("hash", F.xxhash64("id")).mapInArrow(
-        _gram_sets(words, key_bitmap(clusters, F.xxhash64("node"))), f"node {kind}, grams array<bigint>"
+    named = texts.where("id IS NOT NULL")
+
+    def blocks(part: int) -> DataFrame:
+        keys = named.mapInArrow(_keys(words, percent, part), f"node {kind}, keys array<bigint>")
+        return _blocks(keys.join(equal.select("node"), "node", "left_semi").select("node", F.explode("keys").alias("key")))
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        wanted = key_bitmap(nodes, F.xxhash64("node"))
+        return named.withColumn("hash", F.xxhash64("id")).mapInArrow(_gram_sets(words, wanted), f"node {kind}, grams array<bigint>")
+
+    sets = equal.select("node", "size", "point")
+    together = reduce(DataFrame.unionByName, [materialize(blocks(part)) for part in range(PASSES)])
+    candidates = materialize(component_stars(_candidate_edges(together, sets, percent)))
+    clusters = candidates.select(F.col("u").alias("node"), F.col("v").alias("cluster")).unionByName(
+        candidates.select(F.col("v").alias("node"), F.col("v").alias("cluster")).distinct()
     )
-    placed = materialize(sets.select("node", "size", "point").join(clusters, "node"))
-    points = materialize(_leaves(placed, percent))
-    compared = points.select("node", "size", "point").join(grams, "node").where(F.size("grams") == F.col("size"))
-    stars = _links(points, materialize(compared), percent)
+    points = materialize(_leaves(materialize(sets.join(clusters, "node")), percent))
+    stars = _links(points, sets_of, percent)
     roots = equal.join(stars.toDF("node", "root"), "node", "left").select(*digest, F.coalesce("root", "node").alias("root"))
     return described.select("id", *digest).join(roots, digest, "left").select(
         F.col("id").alias(key),
@@ -355,6 +376,6 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", **options) -> DataFr
     Rows with a null key all stay.
     """
     groups = linked_groups(docs, key, **options)
-    first = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    kept = docs.join(first, key, "left_semi").dropDuplicates([key])
-    return kept.unionByName(docs.where(F.col(key).isNull()))
+    first = materialize(groups.where(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count(F.lit(1)).alias("rows")))
+    single, repeated = (docs.join(first.where(rows).select(key), key, "left_semi") for rows in ("rows = 1", "rows > 1"))
+    return single.unionByName(repeated.dropDuplicates([key])).unionByName(docs.where(F.col(key).isNull()))
