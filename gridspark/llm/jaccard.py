@@ -41,7 +41,7 @@ PERCENT = 80
 GROUPS = 64
 LEAF_POINTS = 256
 SMALL_BLOCK = 16
-PASSES = 4
+PASSES = 2
 _SIZE_STEP = 1.5
 _COLUMNS = 4096
 
