@@ -17,14 +17,16 @@ What brings similar documents into one leaf without comparing all with all:
   Leaves whose points already belong to one component are not compared again, so a large
   group of near copies costs about one comparison for each leaf.
 
-Range keys and n-gram sets are about as large as the texts. They are never stored: each of
-``PASSES`` passes over the texts derives and shuffles only its own part of them.
+Range keys and n-gram sets can be as large as the texts. They are never stored: they are
+derived and shuffled in one or more passes over the texts, each for its own part of them. The
+lower the asked similarity, the more range keys a text has, and the more passes are made.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
+from math import ceil, exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,7 @@ PERCENT = 80
 GROUPS = 64
 LEAF_POINTS = 256
 SMALL_BLOCK = 16
-PASSES = 2
+PERCENT_A_PASS = 10
 _SIZE_STEP = 1.5
 _COLUMNS = 4096
 
@@ -51,10 +53,9 @@ def _grams(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     found = hashed_words(texts, SOLID_BYTES)
     grams = gram_hashes(found.hashes, words)
     for start, stop in zip(found.first[:-1], found.first[1:]):
-        if stop - start >= words:
-            yield np.unique(grams[start : stop - words + 1])
-        else:
-            yield gram_hashes(found.hashes[start:stop], int(stop - start)) if stop > start else grams[:0]
+        own = gram_hashes(found.hashes[start:stop], int(stop - start)) if 0 < stop - start < words else grams[start : max(start, stop - words + 1)]
+        own = np.sort(own)
+        yield own[np.concatenate([own[:1] == own[:1], own[1:] != own[:-1]])]
 
 
 @lru_cache(maxsize=4096)
@@ -63,8 +64,31 @@ def _borders(ranges: int) -> np.ndarray:
     return np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
 
 
+@lru_cache(maxsize=4096)
+def _level(at: int, percent: int) -> tuple[int, int, int]:
+    """A level's least set size, the most n-grams in which two similar sets there differ, and spare ranges."""
+    least, most = ceil(_SIZE_STEP**at - 1e-6), ceil(_SIZE_STEP ** (at + 1) - 1e-6) - 1
+    differ = 2 * most * (100 - percent) // (100 + percent)
+    fill = percent / 100 / _SIZE_STEP * (100 + percent) / (2 * (100 - percent))
+    return least, differ, 3 + int(1.5 * differ * exp(-fill))
+
+
+@lru_cache(maxsize=4096)
+def _places(level: int, again: int, ranges: int) -> np.ndarray:
+    """A number for each range, so that equal ranges at different places have different keys."""
+    return mix(np.uint64((level << 40) + (again << 32)) + np.arange(ranges, dtype=np.uint64))
+
+
+def _running(grams: np.ndarray) -> np.ndarray:
+    """Running sums of the hashes, from 0, of which any range's sum is a difference."""
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
+
+
 def _cut(grams: np.ndarray, ranges: int) -> np.ndarray:
-    return np.concatenate([[0], np.searchsorted(grams, _borders(ranges)), [len(grams)]]).astype(np.int64)
+    cut = np.empty(ranges + 1, dtype=np.int64)
+    cut[0], cut[-1] = 0, len(grams)
+    cut[1:-1] = np.searchsorted(grams, _borders(ranges))
+    return cut
 
 
 def _range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -77,24 +101,21 @@ def _range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     ``spare`` are the same in both. Should all of these be empty, both sets have ``spare``
     empty ranges, and both are cut again after hashing anew.
     """
-    size, keys = len(grams), []
-    fill = percent / 100 / _SIZE_STEP * (100 + percent) / (2 * (100 - percent))
-    level = int(np.floor(np.log(size) / np.log(_SIZE_STEP) + 1e-9))
+    size, sums, keys = len(grams), _running(grams), []
+    level = int(log(size) / log(_SIZE_STEP) + 1e-9)
     for at in (level, level + 1):
-        least, most = int(np.ceil(_SIZE_STEP**at - 1e-6)), int(np.ceil(_SIZE_STEP ** (at + 1) - 1e-6)) - 1
-        differ = 2 * most * (100 - percent) // (100 + percent)
+        least, differ, spare = _level(at, percent)
         if at > level and size * 100 < percent * least or not differ:
             continue
-        spare = 3 + int(1.5 * differ * np.exp(-fill))
-        ranges, cut_set, empty, again = differ + spare, grams, spare, 0
-        while empty >= spare:
+        ranges, cut_set, cut_sums, again = differ + spare, grams, sums, 0
+        while True:
             cut = _cut(cut_set, ranges)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(cut_set))])
-            place = np.uint64((at << 40) + (again << 32)) + np.arange(ranges, dtype=np.uint64)
-            full = np.diff(cut) > 0
-            keys.append(mix((sums[cut[1:]] - sums[cut[:-1]]) ^ mix(place))[full])
-            empty, again = ranges - int(full.sum()), again + 1
-            cut_set = np.sort(mix(cut_set + np.uint64(1)))
+            full = np.flatnonzero(cut[1:] > cut[:-1])
+            keys.append(mix((cut_sums[cut[full + 1]] - cut_sums[cut[full]]) ^ _places(at, again, ranges)[full]))
+            if ranges - len(full) < spare:
+                break
+            cut_set, again = np.sort(mix(cut_set + np.uint64(1))), again + 1
+            cut_sums = _running(cut_set)
     return np.concatenate(keys) if keys else grams[:0]
 
 
@@ -122,6 +143,11 @@ def _describe(words: int):
     return rows
 
 
+def _passes(percent: int) -> int:
+    """Passes over the texts: one for each 10 percent in which similar sets may differ."""
+    return ceil((100 - percent) / PERCENT_A_PASS)
+
+
 def _keys(words: int, percent: int, part: int):
     """Arrow function: those range keys of each text that belong to one pass."""
 
@@ -129,7 +155,7 @@ def _keys(words: int, percent: int, part: int):
         for whole in batches:
             for batch in runs(whole, "text"):
                 keys = [_range_keys(g, percent) if len(g) else g for g in _grams(batch.column("text"), words)]
-                own = [k[k % np.uint64(PASSES) == part].view(np.int64) for k in keys]
+                own = [k[k % np.uint64(_passes(percent)) == part].view(np.int64) for k in keys]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), pa.array(own, pa.list_(pa.int64()))], names=["node", "keys"]
                 )
@@ -295,8 +321,8 @@ def _links(points: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent
         bounded = units.select("unit", "node", "size", "point", "root").groupBy("unit")
         near = materialize(bounded.applyInArrow(_near_points(percent), f"unit bigint, node {kind}, size bigint"))
         edges = []
-        for part in range(PASSES):
-            own = near.where(F.pmod("unit", F.lit(PASSES)) == part)
+        for part in range(_passes(percent)):
+            own = near.where(F.pmod("unit", F.lit(_passes(percent))) == part)
             held = own.join(sets_of(own), "node").where(F.size("grams") == F.col("size"))
             edges.append(materialize(held.groupBy("unit").applyInArrow(_compare(percent), f"u {kind}, v {kind}")))
         return reduce(DataFrame.unionByName, edges)
@@ -355,7 +381,7 @@ def linked_groups(
         return named.withColumn("hash", F.xxhash64("id")).mapInArrow(_gram_sets(words, wanted), f"node {kind}, grams array<bigint>")
 
     sets = equal.select("node", "size", "point")
-    together = reduce(DataFrame.unionByName, [materialize(blocks(part)) for part in range(PASSES)])
+    together = reduce(DataFrame.unionByName, [materialize(blocks(part)) for part in range(_passes(percent))])
     candidates = materialize(component_stars(_candidate_edges(together, sets, percent)))
     clusters = candidates.select(F.col("u").alias("node"), F.col("v").alias("cluster")).unionByName(
         candidates.select(F.col("v").alias("node"), F.col("v").alias("cluster")).distinct()
