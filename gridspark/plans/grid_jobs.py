@@ -408,3 +408,40 @@ def grid_catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     issues = F.array_sort(F.filter(labels, lambda x: x.isNotNull()))
     return g.select("grid_id", "rule_clean", issues.alias("issues"))
+
+
+def weekly_cell_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid and week (from Monday, UTC): active cells, and how many appeared or vanished since the week before.
+
+    Records are reduced to one row per cell and week before the catalogue join. Each cell then
+    only looks at its own neighbouring weeks, so a hot grid is spread over all tasks. Weeks
+    without records between a grid's first and last are filled in.
+    """
+    week_s, monday_s = 7 * 86400, 4 * 86400
+    week = F.floor((F.unix_seconds("observed_at") - monday_s) / week_s).cast("long")
+    records = read_table(spark, data_dir, "cell_records").where("observed_at IS NOT NULL").select(*KEY, week.alias("week"))
+    valid = G.classify_records(records.distinct(), read_table(spark, data_dir, "grids")).where("reason IS NULL")
+    by_cell = Window.partitionBy(*KEY).orderBy("week")
+    weeks = (
+        valid.select(*KEY, "week").repartition(*KEY)
+        .select("grid_id", "week", F.lag("week").over(by_cell).alias("last"), F.lead("week").over(by_cell).alias("next"))
+        .groupBy("grid_id", "week")
+        .agg(
+            F.count(F.lit(1)).alias("active"),
+            F.count_if(F.coalesce(F.col("last") < F.col("week") - 1, F.lit(True))).alias("appeared"),
+            F.count_if(F.coalesce(F.col("next") > F.col("week") + 1, F.lit(True))).alias("leaving"),
+        )
+    )
+    by_week = Window.partitionBy("grid_id").orderBy("week")
+    follows = F.lag("week").over(by_week) == F.col("week") - 1
+    filled = weeks.select(
+        "*", F.when(follows, F.lag("leaving").over(by_week)).otherwise(0).alias("vanished"),
+        F.coalesce(F.lead("week").over(by_week) - 1, F.col("week")).alias("until"),
+    ).withColumn("shown", F.explode(F.sequence("week", "until")))
+    own = F.col("shown") == F.col("week")
+    return filled.select(
+        "grid_id", F.timestamp_seconds(F.col("shown") * week_s + monday_s).alias("week_start"),
+        F.when(own, F.col("active")).otherwise(0).alias("active"),
+        F.when(own, F.col("appeared")).otherwise(0).alias("appeared"),
+        F.when(own, F.col("vanished")).when(F.col("shown") == F.col("week") + 1, F.col("active")).otherwise(0).alias("vanished"),
+    )

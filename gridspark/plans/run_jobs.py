@@ -7,7 +7,7 @@ own write them below ``gridspark.session.output_dir`` first and return the writt
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import datetime
@@ -316,6 +316,117 @@ def request_reply_compose(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(result, f"{out}/replies")
 
 
+def _asked_engine() -> Column:
+    """The engine a request asks for: the gateway's mode, or the direct endpoint's own engine."""
+    return F.when(F.col("endpoint") == "gateway", F.col("mode")).when(
+        F.col("endpoint") == "spark_service", F.lit("spark")
+    ).when(F.col("endpoint") == "mpi_wrapper", F.lit("mpi"))
+
+
+def _requested_sizes() -> Column:
+    return F.greatest(F.col("powmax").cast("long") - F.col("powmin") + F.lit(1), F.lit(0))
+
+
+def engine_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ok request, the time either engine usually takes for its sizes, and the faster engine.
+
+    An engine's usual time for a size is the lower median of its runs. Requested ranges may be
+    huge, so they are never expanded: usual times are summed up once in size order, and a
+    range's total is the difference of the sums at its two ends. Neighbouring sizes share a
+    ``stretch``; a range that doesn't end in the stretch it starts in lacks some size.
+    """
+    usual = O.lower_median(_valid_totals(spark, data_dir), ["engine", "p"], "tot_us")
+    by_size = Window.partitionBy("engine").orderBy("p")
+    times = F.struct(
+        (F.col("p") - F.row_number().over(by_size)).alias("stretch"),
+        F.sum("tot_us").over(by_size.rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
+        F.col("tot_us").alias("own"),
+    )
+    sums = materialize(
+        usual.select("engine", "p", times.alias("times")).groupBy("p").agg(
+            *[F.max(F.when(F.col("engine") == e, F.col("times"))).alias(e) for e in ("spark", "mpi")]
+        )
+    )
+    ok = typed_requests(spark, data_dir).where(F.col("status") == "ok")
+    ends = ok.select("request_id", _asked_engine().alias("engine"), "powmin", "powmax", _requested_sizes().alias("sizes"))
+    for end in ("powmin", "powmax"):
+        ends = ends.join(sums.toDF(end, f"{end}_spark", f"{end}_mpi"), end, "left")
+
+    def total(engine: str) -> Column:
+        low, high = F.col(f"powmin_{engine}"), F.col(f"powmax_{engine}")
+        whole = F.when(low["stretch"] == high["stretch"], high["upto"] - low["upto"] + low["own"])
+        return F.when(F.col("sizes") == 0, F.lit(0)).otherwise(whole).cast("long").alias(f"{engine}_us")
+
+    faster = F.when(F.col("spark_us") < F.col("mpi_us"), F.lit("spark")).when(F.col("mpi_us") < F.col("spark_us"), F.lit("mpi"))
+    return ends.select("request_id", "engine", "sizes", total("spark"), total("mpi")).withColumn("faster", faster)
+
+
+def engine_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per engine and UTC hour: runs going, the most at the same moment, and the time with any.
+
+    A run goes from its start mark up to, but not including, its end mark. Starts and ends are
+    first netted per microsecond. Running totals are then taken over hours, over the seconds of
+    an hour and over the moments of a second, so no task sorts more than a million moments,
+    however many runs an hour has. Hours in which runs only continue are filled in.
+    """
+    hour_us, second_us = 3600 * 1000000, 1000000
+    runs = run_timings(spark, data_dir).where("t2 > t0")
+    ends = F.array(
+        F.struct(F.unix_micros("t0").alias("us"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
+        F.struct(F.unix_micros("t2").alias("us"), F.lit(0).alias("started"), F.lit(1).alias("ended")),
+    )
+    moments = materialize(
+        runs.select("engine", F.inline(ends)).groupBy("engine", "us").agg(
+            F.sum("started").alias("started"), (F.sum("started") - F.sum("ended")).alias("net")
+        )
+        .withColumn("hour", F.col("us") - F.pmod("us", F.lit(hour_us)))
+        .withColumn("second", F.col("us") - F.pmod("us", F.lit(second_us)))
+    )
+    seconds = moments.groupBy("engine", "hour", "second").agg(
+        F.min("us").alias("first_us"), F.sum("net").alias("net"), F.sum("started").alias("started"),
+        F.sum(F.when(F.col("us") == F.col("hour"), F.col("started") - F.col("net")).otherwise(0)).alias("ended_at_start"),
+    )
+    earlier = (Window.unboundedPreceding, -1)
+    by_hour = Window.partitionBy("engine").orderBy("hour")
+    hours = (
+        seconds.groupBy("engine", "hour")
+        .agg(*[F.sum(c).alias(c) for c in ("net", "started", "ended_at_start")], F.min("first_us").alias("first_us"))
+        .withColumn("before", F.coalesce(F.sum("net").over(by_hour.rowsBetween(*earlier)), F.lit(0)))
+        .withColumn("next_hour", F.lead("hour").over(by_hour))
+    )
+    by_second = Window.partitionBy("engine", "hour").orderBy("second")
+    within = seconds.select(
+        "engine", "hour", "second",
+        F.coalesce(F.sum("net").over(by_second.rowsBetween(*earlier)), F.lit(0)).alias("before_second"),
+        F.coalesce(F.lead("first_us").over(by_second), F.col("hour") + hour_us).alias("next_second_us"),
+    ).join(hours.select("engine", "hour", "before"), ["engine", "hour"])
+    by_moment = Window.partitionBy("engine", "second").orderBy("us")
+    going = moments.select(
+        "engine", "second", "us",
+        F.sum("net").over(by_moment.rowsBetween(Window.unboundedPreceding, 0)).alias("since"),
+        F.lead("us").over(by_moment).alias("next_us"),
+    ).join(within, ["engine", "second"]).select(
+        "engine", "hour", (F.col("before") + F.col("before_second") + F.col("since")).alias("going"),
+        (F.coalesce("next_us", "next_second_us") - F.col("us")).alias("lasts_us"),
+    )
+    inside = going.groupBy("engine", "hour").agg(
+        F.max("going").alias("peak"), F.sum(F.when(F.col("going") > 0, F.col("lasts_us")).otherwise(0)).alias("busy_us")
+    )
+    until_first = F.when(F.col("before") > 0, F.col("first_us") - F.col("hour")).otherwise(0)
+    changing = hours.join(inside, ["engine", "hour"]).select(
+        "engine", "hour", (F.col("before") - F.col("ended_at_start") + F.col("started")).alias("runs"),
+        F.greatest("peak", F.when(until_first > 0, F.col("before"))).alias("peak"), (F.col("busy_us") + until_first).alias("busy_us"),
+    )
+    still = F.col("before") + F.col("net")
+    steady = hours.where((still > 0) & (F.col("next_hour") > F.col("hour") + hour_us)).select(
+        "engine", F.explode(F.sequence(F.col("hour") + hour_us, F.col("next_hour") - hour_us, F.lit(hour_us))).alias("hour"),
+        still.alias("runs"), still.alias("peak"), F.lit(hour_us).alias("busy_us"),
+    )
+    return changing.where("runs > 0").unionByName(steady).select(
+        "engine", F.timestamp_micros("hour").alias("hour_start"), *[F.col(c).cast("long").alias(c) for c in ("runs", "peak", "busy_us")]
+    )
+
+
 def request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each ok request to its engine and relay the engine's reply for the size sweep.
 
@@ -325,10 +436,7 @@ def request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     requested size has no timed run on that engine; ``answered`` counts the sizes that have.
     """
     ok = typed_requests(spark, data_dir).where(F.col("status") == "ok")
-    engine = F.when(F.col("endpoint") == "gateway", F.col("mode")).when(
-        F.col("endpoint") == "spark_service", F.lit("spark")
-    ).when(F.col("endpoint") == "mpi_wrapper", F.lit("mpi"))
-    routed = ok.select("request_id", "client", engine.alias("engine"), "powmin", "powmax")
+    routed = ok.select("request_id", "client", _asked_engine().alias("engine"), "powmin", "powmax")
     runs = run_timings(spark, data_dir).select("request_id", "engine", "p", "run_id", "report")
     first = runs.groupBy("request_id", "engine", "p").agg(F.min(F.struct("run_id", "report")).alias("_r"))
     joined = routed.alias("r").join(
@@ -338,7 +446,7 @@ def request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("p").between(F.col("powmin"), F.col("powmax")),
         "left",
     ).select("r.*", "p", "_r")
-    requested = F.greatest(F.col("powmax").cast("long") - F.col("powmin") + F.lit(1), F.lit(0))
+    requested = _requested_sizes()
     per = joined.groupBy("request_id", "client", "engine", "powmin", "powmax").agg(
         F.count_if(F.col("_r.report").isNotNull()).alias("answered"),
         F.array_sort(F.collect_list(F.when(F.col("p").isNotNull(), F.struct("p", F.col("_r.report").alias("report"))))).alias("_parts"),

@@ -55,12 +55,15 @@ TABLES = {
 }
 
 
+def write_tables(spark, folder, **tables) -> str:
+    for name, (schema, content) in tables.items():
+        spark.createDataFrame(content, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def made(spark, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("made"))
-    for name, (schema, values) in TABLES.items():
-        spark.createDataFrame(values, schema).write.parquet(f"{folder}/{name}.parquet")
-    return folder
+    return write_tables(spark, tmp_path_factory.mktemp("made"), **TABLES)
 
 
 def test_ingest_counts_records_once_and_quarantines_the_rest(spark, made):
@@ -148,3 +151,33 @@ def test_tables_stay_where_a_later_session_finds_them(spark, made):
     finally:
         spark.conf.set("gridspark.output.dir", before)
     assert home.startswith(f"{spark.conf.get('spark.checkpoint.dir')}/tables/cell_state-")
+
+
+def test_concurrency_over_hours_without_starts_or_ends(spark, tmp_path):
+    spans = [(0, 9000), (10, 20), (20, 30), (3600, 3601), (50, 50), (40, None)]
+    marks = [(run, mark, at(s), "pod") for run, span in enumerate(spans) for mark, s in zip((0, 2), span) if s is not None]
+    folder = write_tables(
+        spark, tmp_path,
+        engine_runs=(TABLES["engine_runs"][0], [(run, 1, "mpi", 3, 8, "pod", at(0)) for run in range(len(spans))]),
+        run_marks=(TABLES["run_marks"][0], marks),
+    )
+    hour = 3600 * 10**6
+    found = run_jobs.engine_concurrency(spark, folder).selectExpr("unix_seconds(hour_start)", "runs", "peak", "busy_us")
+    first = int(at(0).timestamp())
+    assert rows(found) == {(first, 3, 2, hour), (first + 3600, 2, 2, hour), (first + 7200, 1, 1, 1800 * 10**6)}
+
+
+def test_turnover_counts_returning_cells_and_fills_weeks(spark, tmp_path):
+    day = 86400
+    seen = [(1, 1, 0), (1, 1, 0), (1, 2, 0), (1, 1, 7), (1, 2, 28), (0, 1, 35)]
+    folder = write_tables(
+        spark, tmp_path,
+        grids=(TABLES["grids"][0], [("g", 9, 9, "open")]),
+        cell_records=("record_id long, grid_id string, i long, j long, w long, observed_at timestamp, source string", [
+            (n, "g", i, j, 1, at(days * day), "a") for n, (i, j, days) in enumerate(seen)
+        ]),
+    )
+    found = grid_jobs.weekly_cell_turnover(spark, folder).selectExpr("unix_seconds(week_start)", "active", "appeared", "vanished")
+    monday = int(datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc).timestamp())
+    weeks = [(2, 2, 0), (1, 0, 1), (0, 0, 1), (0, 0, 0), (1, 1, 0)]
+    assert rows(found) == {(monday + n * 7 * day, *counts) for n, counts in enumerate(weeks)}
