@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from gridspark.llm.text import runs
 from gridspark.session import materialize
 
-# A branch is judged from this many pages of a host.
+# A branch is judged from this many different pages of a host.
 LEAST_PAGES = 12
 LEAST_IMPORTANCE = 0.25
 
@@ -90,19 +91,24 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
 
 
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and branch: its look (how many blocks) and the content, as checksums."""
+    """For each page and branch: a digest of the page's blocks, the branch's look (how many blocks) and its content's checksum."""
     for whole in batches:
         for batch in runs(whole, "html"):
             rows = []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 own: dict[str, list[str]] = {}
-                for branch, text in page_blocks(html):
+                blocks = page_blocks(html)
+                for branch, text in blocks:
                     own.setdefault(branch, []).append(text)
-                rows += [(host, b, len(t), zlib.crc32("\n".join(t).encode("utf-8", "replace"))) for b, t in own.items()]
-            host, branch, look, content = zip(*rows) if rows else ((), (), (), ())
+                page = blake2b(repr(blocks).encode("utf-8", "replace"), digest_size=16).digest()
+                rows += [(host, page, b, len(t), zlib.crc32("\n".join(t).encode("utf-8", "replace"))) for b, t in own.items()]
+            host, page, branch, look, content = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(host, pa.string()), pa.array(branch, pa.string()), pa.array(look, pa.int64()), pa.array(content, pa.int64())],
-                names=["host", "branch", "look", "content"],
+                [
+                    pa.array(host, pa.string()), pa.array(page, pa.binary()), pa.array(branch, pa.string()),
+                    pa.array(look, pa.int64()), pa.array(content, pa.int64()),
+                ],
+                names=["host", "page", "branch", "look", "content"],
             )
 
 
@@ -128,8 +134,12 @@ def _variety(branches: DataFrame, of: str) -> DataFrame:
 
 
 def template_branches(pages: DataFrame) -> DataFrame:
-    """The branches of each host (``host, branch``) that hold template rather than text."""
-    branches = materialize(pages.mapInArrow(_branches, "host string, branch string, look bigint, content bigint"))
+    """The branches of each host (``host, branch``) that hold template rather than text.
+
+    Pages with the same blocks count once, as copies of a page say nothing about a template.
+    """
+    found = pages.mapInArrow(_branches, "host string, page binary, branch string, look bigint, content bigint")
+    branches = materialize(found.distinct().drop("page"))
     nodes = _variety(branches, "content").join(_variety(branches, "look").drop("pages"), ["host", "branch"])
     importance = F.greatest("content", "look")
     return nodes.where((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE)).select("host", "branch")
@@ -142,8 +152,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     blocks are joined in page order by line breaks. Other columns are ignored.
 
     A null or empty page, and one without any main text, has an empty text. Pages without
-    an address form one site. Repeated pages are all returned; they count as evidence of a
-    template only from a dozen pages on, and only where nearly all pages are alike.
+    an address form one site. Repeated pages are all returned, but count as one page when
+    templates are looked for, which takes a dozen different pages of a host.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#:]+)", 1))
     plain = pages.select(

@@ -129,3 +129,11 @@ def test_repeated_branches_of_a_host_are_cut(spark):
     rows += [(50, "http://other.org/", "<div class=intro>Welcome here</div>"), (51, None, None), (52, "x", "")]
     got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {n: f"Story {n}" for n in range(20)} | {50: "Welcome here", 51: "", 52: ""}
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<script>visit({})</script><article><p>{}</article>"
+    rows = [(n, f"http://few.org/{n}", page.format(n, "Same story")) for n in range(12)] + [(12, "http://few.org/x", page.format(0, "Another"))]
+    rows += [(100 + n, f"http://many.org/{n}", page.format(n, f"Story {max(n, 79)}")) for n in range(100)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {n: "Same story" for n in range(12)} | {12: "Another"} | {100 + n: f"Story {max(n, 79)}" for n in range(100)}
