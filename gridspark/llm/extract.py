@@ -7,7 +7,8 @@ both hardly vary from page to page, the entropy is low, and the branch is templa
 Branches of low importance are cut from every page of the host.
 
 Branches whose element or class says that they are menus, headers, footers, sidebars,
-notices, adverts, forms or comments are cut on every page. A page that marks its article has
+notices, adverts, forms or comments are cut on every page. The class of a page, its body or
+its article only describes what else is there, and never cuts it. A page that marks its article has
 only that as its text.
 """
 
@@ -44,6 +45,14 @@ _CUT_NAMES = {
     "breadcrumbs", "header", "footer", "sidebar", "complementary", "contentinfo", "cookie", "cookies", "consent", "notice", "popup",
     "newsletter", "subscribe", "comment", "comments", "share", "social", "related", "search", "form",
 }
+_NEVER_CUT = {"html", "body", "main", "article"}
+# A name that begins so tells what an element has beside or in it, not what it is.
+_TELLS = ("has-", "no-", "with-")
+
+
+def _cut_by_name(names: list[str]) -> bool:
+    """Whether a class, id or role, or the last part of one before any number, is that of a branch without text of the page."""
+    return any(not n.startswith(_TELLS) and re.split("[-_]", n.rstrip("-_0123456789"))[-1] in _CUT_NAMES for n in names)
 
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
@@ -72,10 +81,10 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
         elif name in _BRANCHES or name in _CUT:
             flush()
             if not closing:
-                names = " ".join(a or b or c for a, b, c in _NAMED.findall(rest)).lower()
+                names = " ".join(a or b or c for a, b, c in _NAMED.findall(rest)).lower().split()
                 above = stack[-1] if stack else ("", "", False)
-                cut = above[2] or name in _CUT or not _CUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-                style = ".".join([name, *names.split()])
+                cut = above[2] or name in _CUT or (name not in _NEVER_CUT and _cut_by_name(names))
+                style = ".".join([name, *names])
                 stack.append((name, f"{above[1]}/{style}", cut))
             elif any(open_name == name for open_name, _, _ in stack):
                 while stack.pop()[0] != name:

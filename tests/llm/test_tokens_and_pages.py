@@ -124,6 +124,14 @@ def test_blocks_of_a_page():
     assert page_blocks("") == page_blocks("<<<") [:0] and page_blocks("plain &lt;text") == [("", "plain <text")]
 
 
+@pytest.mark.parametrize("start", [
+    "<body class='has-sidebar no-comments search'>", "<html class=banner><body id=form>", "<main class='related'>", "<article class='comment'>",
+    "<div id=content class='with-sidebar'>", "<div class='has-footer'>", "<div class='search-results'>", "<section class='header_image_post'>",
+])
+def test_names_that_do_not_cut(start):
+    assert [text for _, text in page_blocks(f"{start}<p>Text</p><div class='page site-footer'>F</div><div id=main_nav-2>N</div>")] == ["Text"]
+
+
 def test_repeated_branches_of_a_host_are_cut(spark):
     rows = [(n, f"http://site.org/{n}", f"<div class=promo-x>Buy now</div><div class=intro>Welcome here</div><div class=body><p>Story {n}</div>") for n in range(20)]
     rows += [(50, "http://other.org/", "<div class=intro>Welcome here</div>"), (51, None, None), (52, "x", "")]
