@@ -8,15 +8,16 @@ Branches of low importance are cut from every page of the host.
 
 Branches whose element or class says that they are menus, headers, footers, sidebars,
 notices, adverts, forms or comments are cut on every page. The class of a page, its body or
-its article only describes what else is there, and never cuts it. A page that marks its article has
-only that as its text.
+its article only describes what else is there, and never cuts it. Where one article holds
+most of what then remains of a page, only marked articles are its text.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from hashlib import blake2b
 from html import unescape
 
@@ -55,17 +56,18 @@ def _cut_by_name(names: list[str]) -> bool:
     return any(not n.startswith(_TELLS) and re.split("[-_]", n.rstrip("-_0123456789"))[-1] in _CUT_NAMES for n in names)
 
 
-def page_blocks(html: str) -> list[tuple[str, str]]:
-    """The text blocks of a page in order, each with its branch; cut branches are left out."""
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = []
+def _uncut_blocks(html: str) -> list[tuple[str, str, int]]:
+    """The text blocks of a page in order, each with its branch and the number of its outermost article, or 0."""
+    blocks: list[tuple[str, str, int]] = []
+    stack: list[tuple[str, str, bool, int]] = []
     held: list[str] = []
+    articles = 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text and not (stack and stack[-1][2]):
-            blocks.append((stack[-1][1] if stack else "", text))
+            blocks.append((stack[-1][1], text, stack[-1][3]) if stack else ("", text, 0))
 
     at = 0
     while token := _TOKEN.search(html, at):
@@ -82,11 +84,14 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
             flush()
             if not closing:
                 names = " ".join(a or b or c for a, b, c in _NAMED.findall(rest)).lower().split()
-                above = stack[-1] if stack else ("", "", False)
+                above = stack[-1] if stack else ("", "", False, 0)
                 cut = above[2] or name in _CUT or (name not in _NEVER_CUT and _cut_by_name(names))
                 style = ".".join([name, *names])
-                stack.append((name, f"{above[1]}/{style}", cut))
-            elif any(open_name == name for open_name, _, _ in stack):
+                article = above[3]
+                if not article and name in ("article", "main"):
+                    article = articles = articles + 1
+                stack.append((name, f"{above[1]}/{style}", cut, article))
+            elif any(opened[0] == name for opened in stack):
                 while stack.pop()[0] != name:
                     pass
         elif name in _BLOCKS:
@@ -95,21 +100,38 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
             held.append(" ")
     held.append(html[at:])
     flush()
-    article = [b for b in blocks if re.search(r"/(article|main)\b", b[0])]
-    return article or blocks
+    return blocks
+
+
+def _main_blocks(blocks: list[tuple[str, str, int]]) -> list[tuple[str, str]]:
+    """Those of a page's uncut blocks that are its main text, each with its branch.
+
+    Blocks outside articles are dropped only if a single article holds more than half of the
+    text, since short articles beside the text are often teasers of other pages.
+    """
+    sizes: Counter[int] = Counter()
+    for _, text, article in blocks:
+        sizes[article] += len(text)
+    marked = any(article and 2 * size > sizes.total() for article, size in sizes.items())
+    return [(branch, text) for branch, text, article in blocks if article or not marked]
+
+
+def page_blocks(html: str, template: Container[str] = ()) -> list[tuple[str, str]]:
+    """The blocks of a page's main text in order, each with its branch; those in ``template`` are left out."""
+    return _main_blocks([block for block in _uncut_blocks(html) if block[0] not in template])
 
 
 def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and branch: a digest of the page's blocks, the branch's look (how many blocks) and its content's checksum."""
+    """For each page and branch: a digest of the page's main text, the branch's look (how many blocks) and its content's checksum."""
     for whole in batches:
         for batch in runs(whole, "html"):
             rows = []
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 own: dict[str, list[str]] = {}
-                blocks = page_blocks(html)
-                for branch, text in blocks:
+                blocks = _uncut_blocks(html)
+                for branch, text, _ in blocks:
                     own.setdefault(branch, []).append(text)
-                page = blake2b(repr(blocks).encode("utf-8", "replace"), digest_size=16).digest()
+                page = blake2b(repr(_main_blocks(blocks)).encode("utf-8", "replace"), digest_size=16).digest()
                 rows += [(host, page, b, len(t), zlib.crc32("\n".join(t).encode("utf-8", "replace"))) for b, t in own.items()]
             host, page, branch, look, content = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -126,8 +148,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in runs(whole, "html"):
             texts = []
             for html, cut in zip(batch.column("html").to_pylist(), batch.column("cut").to_pylist()):
-                dropped = set(cut or ())
-                texts.append("\n".join(text for branch, text in page_blocks(html) if branch not in dropped))
+                texts.append("\n".join(text for _, text in page_blocks(html, set(cut or ()))))
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in ("key", "url")], pa.array(texts, pa.string())], names=["key", "url", "text"]
             )
@@ -145,7 +166,8 @@ def _variety(branches: DataFrame, of: str) -> DataFrame:
 def template_branches(pages: DataFrame) -> DataFrame:
     """The branches of each host (``host, branch``) that hold template rather than text.
 
-    Pages with the same blocks count once, as copies of a page say nothing about a template.
+    Equal branches of pages with the same main text count once, as copies of a page say
+    nothing about a template.
     """
     found = pages.mapInArrow(_branches, "host string, page binary, branch string, look bigint, content bigint")
     branches = materialize(found.distinct().drop("page"))

@@ -132,6 +132,14 @@ def test_names_that_do_not_cut(start):
     assert [text for _, text in page_blocks(f"{start}<p>Text</p><div class='page site-footer'>F</div><div id=main_nav-2>N</div>")] == ["Text"]
 
 
+def test_articles_are_the_text_only_where_they_hold_most():
+    post, card = f"<div class=post><p>{'Long story. ' * 9}</div>", "<article class=card><p>Read this next</article>"
+    texts = lambda html: [text.split()[0] for _, text in page_blocks(html)]
+    assert texts(post + card * 2) == ["Long", "Read", "Read"] and texts(card + post + card * 20) == ["Read", "Long", *["Read"] * 20]
+    assert texts(f"<div>Aside</div><main>{post}</main>{card}") == ["Long", "Read"]
+    assert [text for _, text in page_blocks("<div>Template text</div><article>Text</article><div>x</div>", {"/div"})] == ["Text"]
+
+
 def test_repeated_branches_of_a_host_are_cut(spark):
     rows = [(n, f"http://site.org/{n}", f"<div class=promo-x>Buy now</div><div class=intro>Welcome here</div><div class=body><p>Story {n}</div>") for n in range(20)]
     rows += [(50, "http://other.org/", "<div class=intro>Welcome here</div>"), (51, None, None), (52, "x", "")]
@@ -140,7 +148,7 @@ def test_repeated_branches_of_a_host_are_cut(spark):
 
 
 def test_copies_of_a_page_are_no_template(spark):
-    page = "<script>visit({})</script><article><p>{}</article>"
+    page = "<script>visit({0})</script><div>{0}</div><article><p>{1}</article>"
     rows = [(n, f"http://few.org/{n}", page.format(n, "Same story")) for n in range(12)] + [(12, "http://few.org/x", page.format(0, "Another"))]
     rows += [(100 + n, f"http://many.org/{n}", page.format(n, f"Story {max(n, 79)}")) for n in range(100)]
     got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
