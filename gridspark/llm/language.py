@@ -20,15 +20,16 @@ from pyspark.sql import functions as F
 from gridspark.llm.text import LOWER, column_bytes, runs
 from gridspark.session import materialize
 
-# Texts with a declared language that the trigram counts are learned from, about.
-FIT_TEXTS = 5_000
+# Different texts of each declared language that its trigram counts are learned from, about.
+FIT_TEXTS = 1_500
 BUCKETS = 1 << 14
 # Neighbouring trigrams overlap, so each counts as a part of an independent observation.
 TRIGRAM_WEIGHT = 0.3
 DECLARED_RIGHT = 0.9
 PRIOR_TEXTS = 20.0
 LEAST_PROBABILITY = 0.5
-_LEAST_SHARE = 0.005
+# A declared language is a mistake if fewer of its texts look most like the others declared so.
+_LEAST_AGREEING = 0.25
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,48 +42,80 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
-    texts: dict[str, int] = {}
+    counts: dict[tuple[str, int], np.ndarray] = {}
     for whole in batches:
         for batch in runs(whole, "text"):
             buckets, (start, stop) = _trigrams(batch.column("text"))
-            for language, a, b in zip(batch.column("declared").to_pylist(), start, stop):
-                own = counts.setdefault(language, np.zeros(BUCKETS, np.int64))
+            for declared, half, a, b in zip(batch.column("declared").to_pylist(), batch.column("half").to_pylist(), start, stop):
+                own = counts.setdefault((declared, half), np.zeros(BUCKETS, np.int64))
                 own += np.bincount(buckets[a:b], minlength=BUCKETS)
-                texts[language] = texts.get(language, 0) + 1
     yield pa.RecordBatch.from_arrays(
         [
-            pa.array(list(counts), pa.string()),
-            pa.array(list(texts.values()), pa.int64()),
-            pa.array(list(counts.values()), pa.list_(pa.int64())),
+            pa.array([declared for declared, _ in counts], pa.string()),
+            pa.array([half for _, half in counts], pa.int64()),
+            pa.array([own.tobytes() for own in counts.values()], pa.binary()),
         ],
-        names=["language", "texts", "counts"],
+        names=["declared", "half", "counts"],
     )
 
 
+def _logs(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts + 0.5) / (counts + 0.5).sum(axis=-1, keepdims=True))
+
+
+def _agreement(languages: list[str], tables: np.ndarray):
+    """Arrow function: whether each text looks most like its declared language, by the half it is not in."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in runs(whole, "text"):
+                buckets, (start, stop) = _trigrams(batch.column("text"))
+                found = []
+                for declared, half, a, b in zip(batch.column("declared").to_pylist(), batch.column("half").to_pylist(), start, stop):
+                    if b > a:
+                        means = tables[1 - half][:, buckets[a:b]].mean(axis=1)
+                        found.append((declared, languages[int(means.argmax())] == declared))
+                declared, agrees = zip(*found) if found else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(declared, pa.string()), pa.array(agrees, pa.bool_())], names=["declared", "agrees"])
+
+    return rows
+
+
+def _sample(texts: DataFrame, fit_texts: int) -> DataFrame:
+    """About ``fit_texts`` different texts of each declared language, chosen by a hash, in two halves."""
+    known = texts.where(F.col("declared").rlike("^[a-z]{2,3}$") & (F.length("text") > 0))
+    known = known.select("declared", "text", F.xxhash64("text").alias("hash"))
+    sizes = materialize(known.groupBy("declared").agg(F.approx_count_distinct("hash").alias("different")))
+    chosen = F.pmod("hash", F.lit(1 << 40)) < F.lit(float(fit_texts << 40)) / F.col("different")
+    sample = known.join(F.broadcast(sizes), "declared").where(chosen).groupBy("declared", "hash").agg(F.any_value("text").alias("text"))
+    return materialize(sample.select("declared", "text", F.shiftright("hash", 41).bitwiseAND(F.lit(1)).alias("half")))
+
+
 def learn_languages(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probability of each trigram bucket, from texts with ``declared``.
 
-    Uses all of them, or about ``fit_texts`` chosen by a hash of the text. Languages
-    declared by fewer than one in 200 of these are taken for mistakes.
+    Every declared language is learned from about ``fit_texts`` different texts, or all it
+    has, however rare it is. One whose texts don't resemble each other more than they
+    resemble other languages is taken for a mistake.
     """
-    known = texts.where(F.col("declared").rlike("^[a-z]{2,3}$") & (F.length("text") > 0))
-    rate = min(1.0, fit_texts / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(rate * (1 << 20)) + 1)
+    sample = _sample(texts, fit_texts)
     parts = (
-        chosen.select("declared", "text").repartition(8)
-        .mapInArrow(_learned, "language string, texts bigint, counts array<bigint>").collect()
+        sample.repartition(8, "declared", "half")
+        .mapInArrow(_learned, "declared string, half bigint, counts binary").collect()
     )
-    total: dict[str, np.ndarray] = {}
-    seen: dict[str, int] = {}
+    counts: dict[str, np.ndarray] = {}
     for part in parts:
-        total[part["language"]] = total.get(part["language"], 0) + np.array(part["counts"])
-        seen[part["language"]] = seen.get(part["language"], 0) + part["texts"]
-    languages = sorted(name for name, n in seen.items() if n >= _LEAST_SHARE * sum(seen.values()))
+        counts.setdefault(part["declared"], np.zeros((2, BUCKETS), np.int64))[part["half"]] += np.frombuffer(part["counts"], np.int64)
+    languages = sorted(counts)
+    if languages:
+        halves = np.stack([counts[name] for name in languages], axis=1)
+        tables = np.where(halves.any(axis=2, keepdims=True), _logs(halves), -np.inf).astype(np.float32)
+        judged = sample.mapInArrow(_agreement(languages, tables), "declared string, agrees boolean")
+        shares = judged.groupBy("declared").agg(F.avg(F.col("agrees").cast("int")).alias("share"))
+        languages = sorted(row["declared"] for row in shares.where(F.col("share") >= _LEAST_AGREEING).collect())
     if not languages:
         return ["und"], np.zeros((1, BUCKETS))
-    counts = np.stack([total[name] for name in languages]) + 0.5
-    return languages, np.log(counts / counts.sum(axis=1, keepdims=True))
+    return languages, _logs(np.stack([counts[name].sum(axis=0) for name in languages]))
 
 
 def _likelihoods(table: np.ndarray):
@@ -137,7 +170,8 @@ def identify_language(
 
     ``declared``, ``suffix`` and ``host`` name columns of strings. A column that isn't
     given, and a null in one, is no evidence: such rows share one unnamed suffix and host.
-    The languages told apart are those declared by the texts themselves.
+    The languages told apart are those declared by the texts themselves, each learned from
+    about ``fit_texts`` of them.
 
     Returns one row per row of ``texts``: ``keys``, ``language``, ``probability`` and
     ``accepted``: whether there is text and its language is probable enough. A null or empty

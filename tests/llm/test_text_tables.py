@@ -161,6 +161,15 @@ def test_language_from_text_declaration_and_host(spark):
     assert in_known_language(df, declared="lang", host="source").count() == 203
 
 
+def test_rare_languages_are_learned_and_mistaken_ones_are_not(spark):
+    rng = random.Random(8)
+    english, polish = "the of and to in that is was for with".split(), "nie jest na do się że przez oraz który tylko".split()
+    rows = [(n, " ".join(rng.choices(english, k=20)), "xx" if n % 200 == 0 else "en") for n in range(2000)]
+    rows += [(n, " ".join(rng.choices(polish, k=20)), "pl") for n in range(2000, 2008)]
+    got = identify_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"), declared="lang", fit_texts=300)
+    assert {r.doc_id: (r.language, r.accepted) for r in got.collect()} == {n: ("pl" if n >= 2000 else "en", True) for n, _, _ in rows}
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"n{i}" for i in range(7)]
     before, after = lookup_table(names, 1009), lookup_table(names[:-1], 1009)
