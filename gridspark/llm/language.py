@@ -5,6 +5,9 @@ The text gives a likelihood for each language, from byte trigrams. A declared la
 in as further evidence. The prior comes from where the text was found: the languages seen
 on its host, smoothed towards those of the host's address suffix, and these towards the
 whole corpus, so a host with few texts hardly counts.
+
+All of this only weighs the learned languages against each other. A text in none of them is
+told by its trigrams, which are far less likely than is usual for texts of the best language.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.text import LOWER, column_bytes, runs
+from gridspark.llm.text import LOWER, byte_class, column_bytes, runs
 from gridspark.session import materialize
 
 # Different texts of each declared language that its trigram counts are learned from, about.
@@ -30,15 +33,25 @@ PRIOR_TEXTS = 20.0
 LEAST_PROBABILITY = 0.5
 # A declared language is a mistake if fewer of its texts look most like the others declared so.
 _LEAST_AGREEING = 0.25
+# A text this many standard deviations less likely than is usual for its language is in another.
+UNKNOWN_DEVIATIONS = 5.0
+# The least standard deviation between long texts of a language, in mean log-probability.
+_LEAST_SPREAD = 0.3
+# Digits and marks are the same in all languages. Only trigrams of other characters count.
+_WORDY = byte_class(lambda b: b >= 0x80 or 0x61 <= b <= 0x7A or b in b" '\n")
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each byte trigram of the joined texts, and where each text's begin and end."""
+    """The bucket of each byte trigram of letters and spaces, and where those of each text begin and end."""
     data, offsets = column_bytes(texts)
     codes = LOWER[data].astype(np.uint32)
     joined = (codes[:-2] << np.uint32(16)) | (codes[1:-1] << np.uint32(8)) | codes[2:]
     buckets = (joined * np.uint32(2654435761)) >> np.uint32(18)
-    return buckets, np.stack([offsets[:-1], np.maximum(offsets[1:] - 2, offsets[:-1])])
+    wordy = _WORDY[data]
+    wordy = wordy[:-2] & wordy[1:-1] & wordy[2:]
+    upto = np.concatenate([[0], np.cumsum(wordy)])
+    edges = np.stack([offsets[:-1], np.maximum(offsets[1:] - 2, offsets[:-1])])
+    return buckets[wordy], upto[np.minimum(edges, len(wordy))]
 
 
 def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +77,10 @@ def _logs(counts: np.ndarray) -> np.ndarray:
 
 
 def _agreement(languages: list[str], tables: np.ndarray):
-    """Arrow function: whether each text looks most like its declared language, by the half it is not in."""
+    """Arrow function: whether each text looks most like its declared language, by the half it is not in.
+
+    With it go the number of its trigrams and their mean log-probability.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -74,9 +90,12 @@ def _agreement(languages: list[str], tables: np.ndarray):
                 for declared, half, a, b in zip(batch.column("declared").to_pylist(), batch.column("half").to_pylist(), start, stop):
                     if b > a:
                         means = tables[1 - half][:, buckets[a:b]].mean(axis=1)
-                        found.append((declared, languages[int(means.argmax())] == declared))
-                declared, agrees = zip(*found) if found else ((), ())
-                yield pa.RecordBatch.from_arrays([pa.array(declared, pa.string()), pa.array(agrees, pa.bool_())], names=["declared", "agrees"])
+                        found.append((declared, languages[int(means.argmax())] == declared, int(b - a), float(means.max())))
+                declared, agrees, trigrams, mean = zip(*found) if found else ((), (), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(declared, pa.string()), pa.array(agrees, pa.bool_()), pa.array(trigrams, pa.int64()), pa.array(mean, pa.float64())],
+                    names=["declared", "agrees", "trigrams", "mean"],
+                )
 
     return rows
 
@@ -91,8 +110,21 @@ def _sample(texts: DataFrame, fit_texts: int) -> DataFrame:
     return materialize(sample.select("declared", "text", F.shiftright("hash", 41).bitwiseAND(F.lit(1)).alias("half")))
 
 
-def learn_languages(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> tuple[list[str], np.ndarray]:
-    """Languages and their log-probability of each trigram bucket, from texts with ``declared``.
+def _usual_range(table: np.ndarray, trigrams: np.ndarray, means: np.ndarray) -> tuple[float, float, float]:
+    """The usual mean log-probability of a language's texts, its variance between texts, and that of one trigram.
+
+    The variance between texts is bounded so that no long text passes that a table of equal
+    probabilities would explain better.
+    """
+    single = float((np.exp(table) * table**2).sum() - (np.exp(table) * table).sum() ** 2)
+    usual = float(np.median(means))
+    between = np.mean((means - usual) ** 2 - single / (TRIGRAM_WEIGHT * trigrams))
+    most = max(_LEAST_SPREAD, (usual + np.log(BUCKETS)) / UNKNOWN_DEVIATIONS)
+    return usual, float(np.clip(between, _LEAST_SPREAD**2, most**2)), single
+
+
+def learn_languages(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Languages, their log-probability of each trigram bucket, and their usual ranges, from texts with ``declared``.
 
     Every declared language is learned from about ``fit_texts`` different texts, or all it
     has, however rare it is. One whose texts don't resemble each other more than they
@@ -110,15 +142,20 @@ def learn_languages(texts: DataFrame, fit_texts: int = FIT_TEXTS) -> tuple[list[
     if languages:
         halves = np.stack([counts[name] for name in languages], axis=1)
         tables = np.where(halves.any(axis=2, keepdims=True), _logs(halves), -np.inf).astype(np.float32)
-        judged = sample.mapInArrow(_agreement(languages, tables), "declared string, agrees boolean")
-        shares = judged.groupBy("declared").agg(F.avg(F.col("agrees").cast("int")).alias("share"))
-        languages = sorted(row["declared"] for row in shares.where(F.col("share") >= _LEAST_AGREEING).collect())
+        judged = sample.mapInArrow(_agreement(languages, tables), "declared string, agrees boolean, trigrams bigint, mean double")
+        own = F.when(F.col("agrees"), F.struct("trigrams", "mean"))
+        rows = judged.groupBy("declared").agg(F.avg(F.col("agrees").cast("int")).alias("share"), F.collect_list(own).alias("own"))
+        agreeing = {row["declared"]: np.array(row["own"]).T for row in rows.where(F.col("share") >= _LEAST_AGREEING).collect()}
+        languages = sorted(agreeing)
     if not languages:
-        return ["und"], np.zeros((1, BUCKETS))
-    return languages, _logs(np.stack([counts[name].sum(axis=0) for name in languages]))
+        return ["und"], np.zeros((1, BUCKETS)), np.array([[0.0, 1.0, 1.0]])
+    table = _logs(np.stack([counts[name].sum(axis=0) for name in languages]))
+    return languages, table, np.array([_usual_range(row, *agreeing[name]) for name, row in zip(languages, table)])
+
 
+def _likelihoods(table: np.ndarray, ranges: np.ndarray):
+    """Arrow function: each text's log-likelihood by language, and whether it is usual for the best of them."""
 
-def _likelihoods(table: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in runs(whole, "text"):
@@ -127,11 +164,15 @@ def _likelihoods(table: np.ndarray):
                 for language, row in enumerate(table):
                     upto = np.concatenate([[0.0], np.cumsum(row[buckets])])
                     logs[language] = upto[np.minimum(stop, len(buckets))] - upto[np.minimum(start, len(buckets))]
+                usual, between, single = ranges[logs.argmax(axis=0)].T
+                trigrams = np.maximum(stop - start, 1)
+                deviation = np.sqrt(between + single / (TRIGRAM_WEIGHT * trigrams))
+                known = (stop == start) | (logs.max(axis=0) / trigrams >= usual - UNKNOWN_DEVIATIONS * deviation)
                 logs = TRIGRAM_WEIGHT * (logs - logs.max(axis=0))
                 kept = [batch.column(c) for c in batch.schema.names if c != "text"]
                 yield pa.RecordBatch.from_arrays(
-                    [*kept, pa.array(list(logs.T), pa.list_(pa.float64())), pc.greater(pc.utf8_length(batch.column("text")), 0)],
-                    names=[*[c for c in batch.schema.names if c != "text"], "logs", "has_text"],
+                    [*kept, pa.array(list(logs.T), pa.list_(pa.float64())), pc.and_(pc.greater(pc.utf8_length(batch.column("text")), 0), pa.array(known))],
+                    names=[*[c for c in batch.schema.names if c != "text"], "logs", "told"],
                 )
 
     return rows
@@ -174,9 +215,11 @@ def identify_language(
     about ``fit_texts`` of them.
 
     Returns one row per row of ``texts``: ``keys``, ``language``, ``probability`` and
-    ``accepted``: whether there is text and its language is probable enough. A null or empty
-    text gets the language that its other evidence suggests and is not accepted. Repeated
-    rows are judged alike. Other columns are ignored.
+    ``accepted``: whether there is text, in one of these languages, and its language is
+    probable enough. A null or empty text gets the language that its other evidence suggests
+    and is not accepted; a text in an unknown language gets the most similar one and is not
+    accepted either. A text without letters has no language of its own and goes by the other
+    evidence. Repeated rows are judged alike. Other columns are ignored.
     """
     nothing = F.lit(None).cast("string")
     named = {c: F.lower(F.col(x)) if x else nothing for c, x in (("declared", declared), ("suffix", suffix), ("host", host))}
@@ -187,20 +230,20 @@ def identify_language(
         F.coalesce(named["suffix"], F.lit("")).alias("suffix"),
         F.coalesce(named["host"], F.lit("")).alias("host"),
     )
-    languages, table = learn_languages(rows, fit_texts)
+    languages, table, ranges = learn_languages(rows, fit_texts)
     count = len(languages)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    found = rows.mapInArrow(_likelihoods(table), schema + ", logs array<double>, has_text boolean")
+    found = rows.mapInArrow(_likelihoods(table, ranges), schema + ", logs array<double>, told boolean")
     wrong = np.log((1 - DECLARED_RIGHT) / max(1, count - 1))
-    told = F.col("declared").isin(languages)
+    learned = F.col("declared").isin(languages)
     evidence = [
-        F.col("logs")[i] + F.when(told, F.when(F.col("declared") == name, float(np.log(DECLARED_RIGHT))).otherwise(float(wrong))).otherwise(0.0)
+        F.col("logs")[i] + F.when(learned, F.when(F.col("declared") == name, float(np.log(DECLARED_RIGHT))).otherwise(float(wrong))).otherwise(0.0)
         for i, name in enumerate(languages)
     ]
     found = materialize(found.withColumn("logs", F.array(*evidence)).drop("declared"))
     logs = [F.col("logs")[i] for i in range(count)]
 
-    beliefs = found.where("has_text").select("suffix", "host", _normalised(logs).alias("belief"))
+    beliefs = found.where("told").select("suffix", "host", _normalised(logs).alias("belief"))
     whole = materialize(_smoothed(beliefs, [], None, count))
     suffixes = _smoothed(beliefs, ["suffix"], whole, count)
     hosts = materialize(_smoothed(beliefs, ["suffix", "host"], suffixes, count))
@@ -212,7 +255,7 @@ def identify_language(
         *[F.col(f"key{n}").alias(k) for n, k in enumerate(keys)],
         F.array(*[F.lit(name) for name in languages])[F.array_position("belief", top).cast("int") - 1].alias("language"),
         top.alias("probability"),
-        (F.col("has_text") & (top >= LEAST_PROBABILITY)).alias("accepted"),
+        (F.col("told") & (top >= LEAST_PROBABILITY)).alias("accepted"),
     )
 
 

@@ -170,6 +170,21 @@ def test_rare_languages_are_learned_and_mistaken_ones_are_not(spark):
     assert {r.doc_id: (r.language, r.accepted) for r in got.collect()} == {n: ("pl" if n >= 2000 else "en", True) for n, _, _ in rows}
 
 
+def test_texts_in_no_learned_language_are_not_accepted(spark):
+    rng = random.Random(9)
+    english, spanish = "the of and to in that is was for with".split(), "el de que y la en un ser se no por con".split()
+    rows = [(n, " ".join(rng.choices(spanish if n % 2 else english, k=30)), "es" if n % 2 else "en") for n in range(200)]
+    # Made up for the test: sentences in other languages, one of them declared wrongly, and random keys.
+    rows += [
+        (200, "Il presidente ha incontrato ieri i rappresentanti delle regioni per discutere della nuova legge sul lavoro", None),
+        (201, "Prezydent spotkał się wczoraj z przedstawicielami regionów, aby omówić nową ustawę o pracy", "en"),
+        (202, "Президент встретился вчера с представителями регионов", "ru"), (203, "总统昨天会见了各地区的代表讨论新的劳动法以及未来", None),
+        (204, "asdkjh qwlekj zxmcnb qpwoei alskdj zmxncb qowieu tyrueiw ghfjdk vbcnxm", "es"), (205, "the 4556 7375 8689 9855 and +1 (168) 555-5254 of", "en"),
+    ]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in in_known_language(df, declared="lang").collect()} == {*range(200), 205}
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"n{i}" for i in range(7)]
     before, after = lookup_table(names, 1009), lookup_table(names[:-1], 1009)
