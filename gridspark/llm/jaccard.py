@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
-from math import ceil, exp, log
+from math import ceil, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -64,13 +64,24 @@ def _borders(ranges: int) -> np.ndarray:
     return np.array([(i << 64) // ranges for i in range(1, ranges)], dtype=np.uint64)
 
 
+def _spare_ranges(size: int, differ: int) -> int:
+    """How many ranges more than ``differ`` are needed so that a set of ``size`` rarely leaves that many empty."""
+    spare = 3
+    while True:
+        ranges = differ + spare
+        bare = (1 - 1 / ranges) ** size
+        spread = sqrt(max(0.0, ranges * bare * (1 - (1 + size / ranges) * bare)))
+        if ranges * bare + 3 * spread < spare:
+            return spare
+        spare += 1 + spare // 32
+
+
 @lru_cache(maxsize=4096)
 def _level(at: int, percent: int) -> tuple[int, int, int]:
     """A level's least set size, the most n-grams in which two similar sets there differ, and spare ranges."""
     least, most = ceil(_SIZE_STEP**at - 1e-6), ceil(_SIZE_STEP ** (at + 1) - 1e-6) - 1
     differ = 2 * most * (100 - percent) // (100 + percent)
-    fill = percent / 100 / _SIZE_STEP * (100 + percent) / (2 * (100 - percent))
-    return least, differ, 3 + int(1.5 * differ * exp(-fill))
+    return least, differ, _spare_ranges(ceil(percent * least / 100), differ) if differ else 0
 
 
 @lru_cache(maxsize=4096)

@@ -10,7 +10,7 @@ import pytest
 
 from gridspark.llm.decontaminate import benchmark_overlap, without_benchmark
 from gridspark.llm.fingerprints import add, as_text, likeness, remove, with_fingerprint
-from gridspark.llm.jaccard import linked_groups, one_of_each_group
+from gridspark.llm.jaccard import _cut, _level, linked_groups, one_of_each_group
 from gridspark.llm.language import identify_language, in_known_language
 from gridspark.llm.quality import fit_trees, good_documents, score_quality
 from gridspark.llm.sharding import lookup_table, place_rows
@@ -72,6 +72,17 @@ def test_large_group_of_near_copies_is_split_over_leaves(spark, monkeypatch):
     assert {tuple(r) for r in linked_groups(table(spark, texts)).collect()} == brute_groups(texts, 5, 80)
 
 
+@pytest.mark.parametrize("percent", [70, 75, 80, 90, 99])
+def test_sets_are_rarely_cut_again(percent):
+    rng, again = np.random.default_rng(1), []
+    for at in [*range(2, 24)] * 5 + [34]:
+        least, differ, spare = _level(at, percent)
+        if differ:
+            grams = np.sort(rng.integers(0, 1 << 64, -(-percent * least // 100), dtype=np.uint64))
+            again.append((np.diff(_cut(grams, differ + spare)) == 0).sum() >= spare)
+    assert np.mean(again) < 0.05
+
+
 def test_one_document_of_each_group_stays(spark, copies):
     docs = table(spark, copies)
     docs = docs.unionByName(docs.where("doc_id = 9")).unionByName(table(spark, ["no id"]).selectExpr("cast(null as long) doc_id", *DOCS.replace(",", "").split()[2::2]))
