@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridspark.llm.alignment import align_tokens
 from gridspark.llm.decontaminate import benchmark_overlap
 from gridspark.llm.extract import main_text
 from gridspark.llm.jaccard import linked_groups
@@ -24,6 +25,7 @@ from gridspark.llm.warc import read_archives, write_archives
 from gridspark.session import output_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
 SHARDS = [f"shard-{n:02d}" for n in range(64)]
 
@@ -32,9 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def default_tokenizer() -> str:
+def default_tokenizer(name: str = TOKENIZER) -> str:
     """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +105,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard that each document is placed on."""
     return place_rows(read_table(spark, data_dir, "documents").select("doc_id"), ["doc_id"], SHARDS)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual each document's pairs of tokens are in all of them."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), default_tokenizer(), default_tokenizer(OTHER_TOKENIZER))
+    said = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups", said).withColumnRenamed("groups", "groups_sha256")

@@ -29,7 +29,7 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 _SETTLED = re.compile("[\x00-ɏ‐-‧‰-›€™]*")
 
 
-def _byte_characters() -> dict[str, int]:
+def byte_characters() -> dict[str, int]:
     """The characters that stand for bytes in byte-level vocabularies.
 
     Printable Latin-1 bytes stand for themselves, the others for 256, 257 and so on.
@@ -39,14 +39,15 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-def encoder(name: str, content: bytes) -> Callable[[list[str]], Iterator[np.ndarray]]:
+def encoder(name: str, content: bytes, special: bool = True) -> Callable[[list[str]], Iterator[np.ndarray]]:
     """A function from texts to their token ids, by the library the file is made for.
 
     ``.json`` files are for tokenizers, ``.model`` files for sentencepiece. No begin, end or
     padding tokens are added and nothing is truncated; special strings inside a text are
-    treated as the library does by default. Plain byte-level BPE files are run by tiktoken,
-    several times faster with the same ids, except on texts with characters whose Unicode
-    class may differ between the two libraries.
+    treated as the library does by default, or as ordinary text without ``special``. Plain
+    byte-level BPE files are run by tiktoken, several times faster with the same ids, except on
+    texts that it can't split (about a million spaces in a row) and on texts with characters
+    whose Unicode class may differ between the two libraries.
     """
     if name.endswith(".model"):
         import sentencepiece
@@ -59,6 +60,7 @@ def encoder(name: str, content: bytes) -> Callable[[list[str]], Iterator[np.ndar
     whole = Tokenizer.from_str(content.decode("utf-8"))
     whole.no_truncation()
     whole.no_padding()
+    whole.encode_special_tokens = not special
 
     def slow(text: str) -> np.ndarray:
         return np.array(whole.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
@@ -79,14 +81,18 @@ def encoder(name: str, content: bytes) -> Callable[[list[str]], Iterator[np.ndar
 
     import tiktoken
 
-    characters = _byte_characters()
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(characters[c] for c in k): v for k, v in model["vocab"].items() if k not in special}
-    fast = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    characters = byte_characters()
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(characters[c] for c in k): v for k, v in model["vocab"].items() if k not in added}
+    fast = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    allowed = "all" if special else set()
 
     def encode(text: str) -> np.ndarray:
         if _SETTLED.fullmatch(text):
-            return fast.encode_to_numpy(text, allowed_special="all")
+            try:
+                return fast.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+            except ValueError:  # its splitter has given up
+                pass
         return slow(text)
 
     return lambda texts: map(encode, texts)
