@@ -4,9 +4,10 @@ Both tokenizers cut the same bytes, so two tokens are linked where their bytes o
 documents link a pair of ids tells a habit from an accident, for example when one model learns
 from another model's outputs or embeddings.
 
-The first pass counts each pair once a document. The distinct pairs then get a minimal perfect
-hash, and the counts of all tasks become dense vectors with one place for each pair, which are
-summed in a tree. The second pass aligns the documents again and looks its pairs up.
+Texts are encoded once, and their ids kept. The first pass over them counts each pair once a
+document. The distinct pairs then get a minimal perfect hash, and the counts of all tasks become
+dense vectors with one place for each pair, which are summed in a tree. The second pass aligns
+the documents again and looks their pairs up.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.llm.perfect_hash import PerfectHash
-from gridspark.llm.text import runs
+from gridspark.llm.text import RUN_BYTES, runs
 from gridspark.llm.tokens import byte_characters, encoder, read_tokenizer
 from gridspark.session import materialize
 
@@ -32,8 +34,8 @@ from gridspark.session import materialize
 TABLE_PAIRS = 4_000_000
 # Places of a count vector in one row, and vectors summed at once.
 _CHUNK, _FAN = 1 << 16, 16
-# Pieces of text whose alignment a task keeps, about 400 bytes each.
-_KEPT_PIECES = 600_000
+# Pieces of text whose tokens a Python worker keeps, about 250 bytes each.
+_KEPT_PIECES = 1_000_000
 
 # A space between two other characters always starts a token, so texts can be cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -69,14 +71,31 @@ class _Side:
         self.encode = encoder(name, content, special=False)
         self.tokens = _token_bytes(tokenizer)
         self.lengths = np.array([len(t) for t in self.tokens], np.int64)
-        self.said = {mark: np.array([f"{n}{mark}" for n in range(len(self.tokens))], object) for mark in ",|;"}
         self.cuts_at_spaces = self.prefix == " " or not any(re.search(rb"[^ ] ", t) for t in self.tokens)
 
-    def ids(self, pieces: list[str]) -> list[np.ndarray]:
-        return [np.asarray(x, np.int64) for x in self.encode([self.prefix + p for p in pieces])]
+    def spelled(self, text: str) -> np.ndarray | None:
+        """The ids of a text's tokens, or None when they don't spell it."""
+        (ids,) = self.encode([self.prefix + text])
+        said = b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        return ids.astype(np.int32) if said == b" " + text.encode() else None
 
-    def spells(self, ids: np.ndarray, wanted: bytes) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist())) == wanted
+
+class _Ids:
+    """The tokens of many pieces of text in one array."""
+
+    def __init__(self, side: _Side):
+        self.side, self.ids, self.ends = side, np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def add(self, pieces: int, ids: np.ndarray, ends: np.ndarray) -> None:
+        used = int(self.ends[pieces])
+        self.ids = _longer(self.ids, used, ids)
+        self.ends = _longer(self.ends, pieces + 1, used + ends)
+
+    def of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of some pieces in a row, and how many each has."""
+        start, count = self.ends[at], self.ends[at + 1] - self.ends[at]
+        skipped = np.cumsum(count) - count
+        return self.ids[np.repeat(start - skipped, count) + np.arange(count.sum())], count
 
 
 def _longer(array: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
@@ -87,104 +106,141 @@ def _longer(array: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
     return array
 
 
-class Aligner:
-    """Aligns texts piece by piece, and keeps the pieces it has seen."""
+class TwoTokenizers:
+    """Encodes texts by both, piece by piece, and keeps the pieces it has seen."""
 
     def __init__(self, first: Tokenizer, second: Tokenizer):
-        self.a, self.b = _Side(first), _Side(second)
-        self.codes = len(self.a.tokens) * len(self.b.tokens)
+        self.sides = _Side(first), _Side(second)
+        self.cuts = all(side.cuts_at_spaces for side in self.sides)
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.counts = [np.zeros(0, np.int64) for _ in range(4)]  # tokens by either, groups, 1 where not spelled
-        self.ends, self.links = np.zeros(1, np.int64), np.zeros(0, np.int64)
-
-    def pieces(self, text: str) -> list[str]:
-        if not text:
-            return []
-        return _CUT.split(text) if self.a.cuts_at_spaces and self.b.cuts_at_spaces else [text]
+        self.kept = [_Ids(side) for side in self.sides]
 
-    def find(self, pieces: list[str]) -> np.ndarray:
+    def _find(self, pieces: list[str]) -> np.ndarray:
         """The number under which each piece is kept."""
         if len(self.known) > _KEPT_PIECES:
             self._forget()
         at = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
         missing = np.flatnonzero(at < 0).tolist()
         if missing:
-            self._learn(list(dict.fromkeys(pieces[n] for n in missing)))
+            new = list(dict.fromkeys(pieces[n] for n in missing))
+            # Pieces that don't begin or end in white space can be encoded as one text.
+            plain = [p for p in new if self.cuts and not (p[0].isspace() or p[-1].isspace())]
+            self._learn(plain)
+            for piece in new if len(plain) < len(new) else ():
+                if piece not in self.known:
+                    self._learn([piece])
             at[missing] = [self.known[pieces[n]] for n in missing]
         return at
 
     def _learn(self, pieces: list[str]) -> None:
-        a, b = self.a.ids(pieces), self.b.ids(pieces)
-        spelled = np.ones(len(pieces), bool)
-        for n, piece in enumerate(pieces):
-            wanted = b" " + piece.encode()
-            if not (self.a.spells(a[n], wanted) and self.b.spells(b[n], wanted)):
-                a[n] = b[n] = np.zeros(0, np.int64)
-                spelled[n] = False
-        n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        a, b = np.concatenate(a), np.concatenate(b)
-        end_a, end_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
-        # Between two neighbouring ends lies one overlap of one token with one other.
-        ends = np.union1d(end_a, end_b)
-        links = a[np.searchsorted(end_a, ends)] * len(self.b.tokens) + b[np.searchsorted(end_b, ends)]
-        shared = np.intersect1d(end_a, end_b, assume_unique=True)
-        done = np.concatenate([[0], end_a])[np.cumsum(n_a)]
-        upto = lambda places: np.searchsorted(places, done, side="right")
-
-        groups_a, groups_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
-        before_b = np.concatenate([[0], np.searchsorted(end_b, shared, side="right")])
-        words = np.empty(len(a) + len(b), object)
-        say = lambda side, ids, last, mark: np.where(last, side.said[mark][ids], side.said[","][ids])
-        words[np.arange(len(a)) + before_b[groups_a]] = say(self.a, a, end_a == shared[groups_a], "|")
-        words[np.arange(len(b)) + np.searchsorted(end_a, shared, side="right")[groups_b]] = say(self.b, b, end_b == shared[groups_b], ";")
-        stops = np.cumsum(n_a + n_b).tolist()
-        words = words.tolist()
-
-        kept = len(self.known)
-        n_groups = np.diff(upto(shared), prepend=0)
-        for n, counts in enumerate((n_a, n_b, n_groups, ~spelled)):
-            self.counts[n] = _longer(self.counts[n], kept, counts.astype(np.int64))
-        used = int(self.ends[kept])
-        self.links = _longer(self.links, used, links)
-        self.ends = _longer(self.ends, kept + 1, used + upto(ends))
-        self.known.update(zip(pieces, range(kept, kept + len(pieces))))
-        self.groups += ["".join(words[start:stop]) for start, stop in zip([0, *stops], stops)]
-
-    def links_of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The linked pairs of some kept pieces in a row, and how many each piece has."""
-        start, count = self.ends[at], self.ends[at + 1] - self.ends[at]
-        skipped = np.cumsum(count) - count
-        return self.links[np.repeat(start - skipped, count) + np.arange(count.sum())], count
-
-    def texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The kept pieces of all texts in a row, and where each text's pieces start; none for texts not spelled."""
-        cut = [self.pieces(t) for t in texts]
-        at = self.find([p for pieces in cut for p in pieces])
-        first = np.cumsum([0, *map(len, cut)])
-        wrong = _sums(self.counts[3][at], first) > 0
+        if not pieces:
+            return
+        whole = " ".join(pieces)
+        found = [side.spelled(whole) for side in self.sides]
+        if any(ids is None for ids in found):
+            if len(pieces) > 1:
+                self._learn(pieces[: len(pieces) // 2])
+                self._learn(pieces[len(pieces) // 2 :])
+                return
+            found = [np.zeros(0, np.int32)] * 2
+        until = np.cumsum([1 + len(p.encode()) for p in pieces])
+        for kept, ids in zip(self.kept, found):
+            kept.add(len(self.known), ids, np.searchsorted(np.cumsum(kept.side.lengths[ids]), until, side="right"))
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer the ids of all texts in a row, and where each text's ids start."""
+        cut = [(_CUT.split(t) if self.cuts else [t]) if t else [] for t in texts]
+        at, first = self._find([p for pieces in cut for p in pieces]), np.cumsum([0, *map(len, cut)])
+        unknown = self.kept[0].ends[at] == self.kept[0].ends[at + 1]
+        wrong = _sums(unknown, first) > 0
         if wrong.any():
             sizes = np.diff(first)
             at = at[np.repeat(~wrong, sizes)]
-            first = np.cumsum(np.concatenate([[0], np.where(wrong, 0, sizes)]))
-        return at, first
+            first = _starts(np.where(wrong, 0, sizes))
+        return [(ids, _starts(count)[first]) for ids, count in (kept.of(at) for kept in self.kept)]
 
 
 @lru_cache(maxsize=1)
-def _aligner(first: Tokenizer, second: Tokenizer) -> Aligner:
-    """The aligner of this Python worker, which later tasks find filled."""
-    return Aligner(first, second)
+def _tokenizers(first: Tokenizer, second: Tokenizer) -> TwoTokenizers:
+    """The tokenizers of this Python worker, which later tasks find filled."""
+    return TwoTokenizers(first, second)
+
+
+def _starts(counts: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(counts)])
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The sum of each text's values."""
-    total = np.concatenate([[0], np.cumsum(values)])
+    total = _starts(values)
     return total[first[1:]] - total[first[:-1]]
 
 
+def _encode(first: Tokenizer, second: Tokenizer):
+    """The ids of both tokenizers for each text, as bytes."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = _tokenizers(first, second)
+        kinds = [np.min_scalar_type(len(side.tokens)) for side in both.sides]
+        for whole in batches:
+            for batch in runs(whole, "text"):
+                found = both.encode(batch.column("text").to_pylist())
+                columns = [
+                    pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, *map(pa.py_buffer, (starts * kind.itemsize, ids.astype(kind)))])
+                    for (ids, starts), kind in zip(found, kinds)
+                ]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), *(c.cast(pa.binary()) for c in columns)], names=["id", "a", "b"])
+
+    return rows
+
+
+class Aligned:
+    """The tokens ``a`` and ``b`` of some texts, laid over each other. Texts lie one after the other."""
+
+    def __init__(self, batch: pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray]):
+        (self.a, self.first_a), (self.b, self.first_b) = (_ids(batch.column(c), len(n)) for c, n in zip("ab", lengths))
+        self.end_a, self.end_b = np.cumsum(lengths[0][self.a]), np.cumsum(lengths[1][self.b])
+        # Between two neighbouring ends lies one overlap of one token with one other.
+        ends = np.union1d(self.end_a, self.end_b)
+        self.links = self.a[np.searchsorted(self.end_a, ends)].astype(np.int64) * len(lengths[1]) + self.b[np.searchsorted(self.end_b, ends)]
+        self.shared = np.intersect1d(self.end_a, self.end_b, assume_unique=True)
+        done = np.concatenate([[0], self.end_a])[self.first_a]
+        self.first_link, self.first_group = (np.searchsorted(places, done, side="right") for places in (ends, self.shared))
+
+    def groups(self, said: list[dict[str, np.ndarray]]) -> list[str]:
+        """Each text's stretches that both cut alike, with the ids as ``said``."""
+        group_a, group_b = np.searchsorted(self.shared, self.end_a), np.searchsorted(self.shared, self.end_b)
+        words = np.empty(len(self.a) + len(self.b), object)
+        say = lambda names, ids, last, mark: np.where(last, names[mark][ids], names[","][ids])
+        before_b = np.concatenate([[0], np.searchsorted(self.end_b, self.shared, side="right")])[group_a]
+        words[np.arange(len(self.a)) + before_b] = say(said[0], self.a, self.end_a == self.shared[group_a], "|")
+        before_a = np.searchsorted(self.end_a, self.shared, side="right")[group_b]
+        words[np.arange(len(self.b)) + before_a] = say(said[1], self.b, self.end_b == self.shared[group_b], ";")
+        words, first = words.tolist(), (self.first_a + self.first_b).tolist()
+        return ["".join(words[i:j])[:-1] for i, j in zip(first, first[1:])]
+
+
+def _ids(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column that :func:`_encode` made, and where each row's start."""
+    kind = np.min_scalar_type(size)
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    content = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return content.view(kind), (offsets - offsets[0]) // kind.itemsize
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices that hold about ``RUN_BYTES`` of ids each."""
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch.column("a")).to_numpy(zero_copy_only=False))
+        cuts = [0, *(np.flatnonzero(np.diff(size // RUN_BYTES)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:]) if j > i)
+
+
 def _added(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, at = np.unique(np.concatenate([k for k, _ in pairs]), return_inverse=True)
     total = np.zeros(len(keys), np.int64)
@@ -192,27 +248,24 @@ def _added(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return keys, total
 
 
-def _pair_counts(first: Tokenizer, second: Tokenizer):
+def _pair_counts(lengths: tuple[np.ndarray, np.ndarray]):
     """How many of a task's documents link each pair, in a few rows for each pair."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(first, second)
+        codes = len(lengths[0]) * len(lengths[1])
         found, size = [], 0
         as_batch = lambda pairs: pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["pair", "n"])
-        for whole in batches:
-            for batch in runs(whole, "text"):
-                at, starts = aligner.texts(batch.column("text").to_pylist())
-                links, count = aligner.links_of(at)
-                owner = np.repeat(np.repeat(np.arange(len(starts) - 1), np.diff(starts)), count)
-                once = np.unique(owner * aligner.codes + links) % aligner.codes
-                found.append(np.unique(once, return_counts=True))
-                size += len(found[-1][0])
-                if size > TABLE_PAIRS:
-                    found = [_added(found)]
-                    size = len(found[0][0])
-                    if size > TABLE_PAIRS // 2:
-                        yield as_batch(found.pop())
-                        size = 0
+        for batch in _runs(batches):
+            text = Aligned(batch, lengths)
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(text.first_link))
+            found.append(np.unique(np.unique(owner * codes + text.links) % codes, return_counts=True))
+            size += len(found[-1][0])
+            if size > TABLE_PAIRS:
+                found = [_added(found)]
+                size = len(found[0][0])
+                if size > TABLE_PAIRS // 2:
+                    yield as_batch(found.pop())
+                    size = 0
         if found:
             yield as_batch(_added(found))
 
@@ -284,28 +337,22 @@ class PairTable:
 _RESULT = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 
 
-def _describe(first: Tokenizer, second: Tokenizer, table):
-    """Rows with the columns of ``_RESULT`` instead of the text; sums already in the row are added to."""
+def _describe(lengths: tuple[np.ndarray, np.ndarray], table):
+    """Rows with the columns of ``_RESULT`` instead of the ids; sums already in the row are added to."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, pairs = _aligner(first, second), table.value
-        for whole in batches:
-            for batch in runs(whole, "text"):
-                at, starts = aligner.texts(batch.column("text").to_pylist())
-                pieces, where = np.unique(at, return_inverse=True)
-                links, count = aligner.links_of(pieces)
-                bounds = np.concatenate([[0], np.cumsum(count)])
-                counts, best = pairs.look_up(links)
-                of_text = lambda values: _sums(values, starts)
-                sums = {
-                    **{name: of_text(aligner.counts[n][at]) for n, name in enumerate(("n_a", "n_b", "n_groups"))},
-                    "n_links": of_text(count[where]),
-                    "n_best": of_text(_sums(best, bounds)[where]) + batch.column("n_best").to_numpy(),
-                    "count_sum": of_text(_sums(counts, bounds)[where]) + batch.column("count_sum").to_numpy(),
-                }
-                said, bound = [aligner.groups[n] for n in at.tolist()], starts.tolist()
-                groups = ["".join(said[i:j])[:-1] for i, j in zip(bound, bound[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, sums.values()), pa.array(groups, pa.string())], names=["id", *sums, "groups"])
+        pairs = table.value
+        said = [{mark: np.array([f"{n}{mark}" for n in range(len(side))], object) for mark in ",|;"} for side in lengths]
+        for batch in _runs(batches):
+            text = Aligned(batch, lengths)
+            counts, best = pairs.look_up(text.links)
+            sums = {
+                "n_a": np.diff(text.first_a), "n_b": np.diff(text.first_b), "n_groups": np.diff(text.first_group), "n_links": np.diff(text.first_link),
+                "n_best": _sums(best, text.first_link) + batch.column("n_best").to_numpy(),
+                "count_sum": _sums(counts, text.first_link) + batch.column("count_sum").to_numpy(),
+            }
+            columns = [batch.column("id"), *map(pa.array, sums.values()), pa.array(text.groups(said), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", *sums, "groups"])
 
     return rows
 
@@ -329,23 +376,23 @@ def align_tokens(docs: DataFrame, first: str, second: str, key: str = "doc_id",
     """
     spark = docs.sparkSession
     sides = read_tokenizer(first), read_tokenizer(second)
-    second_size = len(_token_bytes(sides[1]))
+    lengths = tuple(np.array([len(t) for t in _token_bytes(side)], np.int64) for side in sides)
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    counts = materialize(texts.select("text").mapInArrow(_pair_counts(*sides), "pair bigint, n bigint"))
+    kind = texts.schema["id"].dataType.simpleString()
+    encoded = texts.mapInArrow(_encode(*sides), f"id {kind}, a binary, b binary")
+    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
+    counts = materialize(encoded.select("a", "b").mapInArrow(_pair_counts(lengths), "pair bigint, n bigint"))
     tables = max(1, -(-counts.select("pair").distinct().count() // TABLE_PAIRS))
-    part = F.pmod(F.floor(F.col("pair") / second_size), F.lit(tables))
+    part = F.pmod(F.floor(F.col("pair") / len(lengths[1])), F.lit(tables))
 
-    def look_up(rows: DataFrame, number: int) -> DataFrame:
-        table = spark.sparkContext.broadcast(PairTable(counts.where(part == number), second_size))
-        id_type = rows.schema["id"].dataType.simpleString()
-        return rows.select("id", "text", "n_best", "count_sum").mapInArrow(_describe(*sides, table), f"id {id_type}, {_RESULT}")
+    def look_up(rows: DataFrame, row_id: str, kind: str, number: int) -> DataFrame:
+        table = spark.sparkContext.broadcast(PairTable(counts.where(part == number), len(lengths[1])))
+        return rows.select(F.col(row_id).alias("id"), "a", "b", "n_best", "count_sum").mapInArrow(_describe(lengths, table), f"id {kind}, {_RESULT}")
 
     nothing = {"n_best": F.lit(0).cast("bigint"), "count_sum": F.lit(0).cast("bigint")}
-    rows = texts.withColumns(nothing)
+    rows = encoded.withColumns(nothing)
     if tables > 1:
-        digest = F.sha2("text", 256)
-        distinct = texts.select(digest.alias("id"), "text").dropDuplicates(["id"]).withColumns(nothing)
-        sums = [look_up(distinct, n).select("id", "n_best", "count_sum") for n in range(1, tables)]
-        sums = reduce(DataFrame.unionByName, sums).groupBy("id").agg(*(F.sum(c).alias(c) for c in nothing))
-        rows = texts.join(sums.withColumnRenamed("id", "digest"), F.col("digest") == digest)
-    return look_up(rows, 0).withColumnRenamed("id", key)
+        sums = [look_up(rows, "row", "bigint", n).select(F.col("id").alias("row"), "n_best", "count_sum") for n in range(1, tables)]
+        sums = reduce(DataFrame.unionByName, sums).groupBy("row").agg(*(F.sum(c).alias(c) for c in nothing))
+        rows = encoded.join(sums, "row")
+    return look_up(rows, "id", kind, 0).withColumnRenamed("id", key)
