@@ -129,3 +129,22 @@ def gap_sessions(
     out = tagged.join(seeds, [*keys, "_pid"], "left")
     out = out.withColumn("session_start", F.coalesce(F.col("_run"), F.col("_seed")))
     return out.drop("_pid", "_run", "_seed", "_start_ts", "prev_" + ts)
+
+
+def intervals_at(intervals: DataFrame, points: DataFrame) -> DataFrame:
+    """Every pair of a point and an interval with ``start <= at < end``, all integers, with both sides' columns.
+
+    An interval lies in at most two buckets of its own width, rounded up to a power of four, so
+    it is copied at most twice however long it is. A point is looked for in its bucket of each
+    width that occurs, of which there are at most 32. Buckets as short as their intervals keep a
+    busy time spread over many join keys.
+    """
+    width = (F.length(F.bin(F.col("end") - F.col("start"))) + 1).bitwiseAND(-2)
+    bucket = lambda at, width: F.call_function("shiftright", at, width)
+    ends = F.array_distinct(F.array(bucket(F.col("start"), F.col("width")), bucket(F.col("end") - 1, F.col("width"))))
+    placed = intervals.where("start < end").withColumn("width", width).withColumn("bucket", F.explode(ends))
+    widths = [r["width"] for r in placed.select("width").distinct().collect()]
+    asked = points.withColumn("width", F.explode(F.array(*map(F.lit, widths)) if widths else F.array().cast("array<int>")))
+    asked = asked.withColumn("bucket", bucket(F.col("at"), F.col("width")))
+    found = asked.join(placed, ["width", "bucket"]).where((F.col("start") <= F.col("at")) & (F.col("at") < F.col("end")))
+    return found.drop("width", "bucket")

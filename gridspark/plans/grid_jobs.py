@@ -8,6 +8,8 @@ Jobs that write tables put them below ``gridspark.session.output_dir``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -15,7 +17,11 @@ from pyspark.sql import Window
 from gridspark.functions.columns import pow2, strip_space
 from gridspark.operators import grid as G
 from gridspark.operators import neighborhood as N
+from gridspark.operators.curve import read_window, write_along_curve
+from gridspark.operators.holes import enclosed_holes as find_holes
+from gridspark.operators.outlines import region_outlines
 from gridspark.operators.regions import region_labels
+from gridspark.operators.shapes import region_changes, shape_census
 from gridspark.operators.tiles import tiled_passes
 from gridspark.session import materialize, output_dir
 from gridspark.sources.sinks import write_and_reload, write_parquet
@@ -299,22 +305,76 @@ def mask_cleanup_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     the aggregate as a per-grid constant and picks its ``fill`` and ``keep`` afterwards.
     The tagged cells feed both outputs, so they are written once and read twice.
     """
-    cells = load_cells(spark, data_dir)
-    presets = F.broadcast(
-        read_table(spark, data_dir, "rule_presets").select(F.col("rule").alias("rule_clean"), "fill", "keep")
-    )
-    tagged = cells.select(*KEY, "rows", "cols", "rule", F.lower(strip_space(F.col("rule"))).alias("rule_clean"))
-    matched = materialize(
-        tagged.join(presets.select("rule_clean", F.lit(True).alias("known")), "rule_clean", "left")
-    )
+    matched = materialize(_cells_with_preset(spark, data_dir))
     rejected = matched.where(F.col("known").isNull()).groupBy("grid_id").agg(F.first("rule").alias("rule"))
-    good = matched.where(F.col("known"))
-    stats = N.neighborhood_stats(good, carry=["rule_clean"]).join(presets, "rule_clean")
-    n = F.col("n").cast("int")
-    keep = (F.col("occupied") & F.array_contains("keep", n)) | (~F.col("occupied") & F.array_contains("fill", n))
     out = output_dir(spark, "mask_cleanup_by_rule")
     write_parquet(rejected, f"{out}/rejected_grids")
-    return write_and_reload(stats.where(keep).select(*KEY), f"{out}/cells")
+    cleaned = _preset_pass(matched.where(F.col("known")), _presets(spark, data_dir))
+    return write_and_reload(cleaned.select(*KEY), f"{out}/cells")
+
+
+def _presets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The handful of neighbourhood rules, by ``rule_clean``."""
+    return F.broadcast(read_table(spark, data_dir, "rule_presets").select(F.col("rule").alias("rule_clean"), "fill", "keep"))
+
+
+def _cells_with_preset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cells with their grid's rule; ``known`` is null where it names no preset."""
+    tagged = load_cells(spark, data_dir).select(*KEY, "rows", "cols", "rule", F.lower(strip_space(F.col("rule"))).alias("rule_clean"))
+    return tagged.join(_presets(spark, data_dir).select("rule_clean", F.lit(True).alias("known")), "rule_clean", "left")
+
+
+def _preset_pass(cells: DataFrame, presets: DataFrame) -> DataFrame:
+    """One pass of each grid's own preset over its cells."""
+    stats = N.neighborhood_stats(cells, carry=["rule_clean"]).join(presets, "rule_clean")
+    n = F.col("n").cast("int")
+    keep = (F.col("occupied") & F.array_contains("keep", n)) | (~F.col("occupied") & F.array_contains("fill", n))
+    return stats.where(keep).select(*KEY, "rows", "cols", "rule_clean")
+
+
+def region_history(spark: SparkSession, data_dir: str, passes: int = 3) -> DataFrame:
+    """What becomes of every connected region while each grid's own rule cleans its mask again and again.
+
+    For each pass and region: its size, and how many regions it comes from and turns into. The
+    regions of all states are labelled in one go, each state of a grid as a grid of its own.
+    """
+    presets = _presets(spark, data_dir)
+    state = materialize(_cells_with_preset(spark, data_dir).where(F.col("known")).select(*KEY, "rows", "cols", "rule_clean"))
+    states = [state]
+    for _ in range(passes):
+        states.append(materialize(_preset_pass(states[-1], presets)))
+    named = [s.select(F.concat(F.lit(f"{n}:"), "grid_id").alias("grid_id"), "i", "j") for n, s in enumerate(states)]
+    labelled = region_labels(reduce(DataFrame.unionByName, named))
+    number, grid = F.substring_index("grid_id", ":", 1).cast("int"), F.expr("substring(grid_id, instr(grid_id, ':') + 1)")
+    labelled = labelled.select(number.alias("pass"), grid.alias("grid_id"), "i", "j", "region_i", "region_j")
+    return region_changes(materialize(labelled), passes)
+
+
+def pattern_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each shape of region occurs over all grids, however it is placed, turned or mirrored."""
+    cells = materialize(load_cells(spark, data_dir).select(*KEY))
+    return shape_census(materialize(region_labels(cells)))
+
+
+def mask_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outline of every region as closed rings of corners, holes included, to draw masks as polygons."""
+    cells = materialize(load_cells(spark, data_dir).select(*KEY))
+    return region_outlines(materialize(region_labels(cells)))
+
+
+def enclosed_holes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The empty areas that regions enclose, with their size and place."""
+    cells = materialize(load_cells(spark, data_dir).select(*KEY, "rows", "cols"))
+    return find_holes(cells, region_labels(cells.select(*KEY)))
+
+
+def cells_in_window(
+    spark: SparkSession, data_dir: str, grid_id: str = "grd-hot-main", min_i: int = 513, max_i: int = 1024, min_j: int = 513, max_j: int = 1024
+) -> DataFrame:
+    """Store all grids' cells by place, as a map viewer needs them, and fetch one rectangle from there."""
+    store = f"{output_dir(spark, 'cells_by_place')}/cells"
+    write_along_curve(load_cells(spark, data_dir).select(*KEY, "v", "w_sum"), store)
+    return read_window(spark.read.parquet(store), grid_id, min_i, max_i, min_j, max_j)
 
 
 def generation_sweep(spark: SparkSession, data_dir: str, pmin: int = 3, pmax: int = 5) -> DataFrame:

@@ -427,6 +427,19 @@ def engine_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def runs_during_errors(spark: SparkSession, data_dir: str, wait_seconds: int = 120) -> DataFrame:
+    """The runs that were going at each job or Spark error; errors without any have one row of nulls.
+
+    A run without an end mark counts as going for ``wait_seconds``, as long as the gateway waits.
+    """
+    errors = read_table(spark, data_dir, "log_events").where(F.col("event").isin("job_error", "spark_error"))
+    errors = errors.select("event_id", "event", "ts").dropDuplicates(["event_id"])
+    start, end = F.unix_micros("t0"), F.coalesce(F.unix_micros("t2"), F.unix_micros("t0") + wait_seconds * 1000000)
+    runs = run_timings(spark, data_dir).select("run_id", "engine", "request_id", F.col("t2").isNotNull().alias("finished"), start.alias("start"), end.alias("end"))
+    going = O.intervals_at(runs.where("end > start"), errors.select("event_id", F.unix_micros("ts").alias("at")))
+    return errors.join(going, "event_id", "left").select("event_id", "run_id", "event", "ts", "engine", "request_id", "finished")
+
+
 def request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each ok request to its engine and relay the engine's reply for the size sweep.
 
