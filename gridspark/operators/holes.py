@@ -7,46 +7,49 @@ reaches the border of the extent, or a row without any cell.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.operators.components import component_stars
 from gridspark.session import materialize
 
 
+def _outside() -> Column:
+    """What stands for all open gaps of a grid, and lies before any position."""
+    return F.struct(F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j"))
+
+
 def row_gaps(cells: DataFrame) -> DataFrame:
-    """The runs of empty positions in every row that has cells: ``grid_id, i, j, end, open``.
+    """The runs of empty positions in every row that has cells: ``grid_id, i, j, end, gap``.
 
-    ``open`` gaps reach the first or last row or column of the extent.
+    ``gap`` names a run by its first position. Runs that reach the first or last row or column of
+    the extent are open, and share one name.
     """
     row = Window.partitionBy("grid_id", "i").orderBy("j")
     beside = cells.withColumns({"last": F.lag("j").over(row), "after": F.lead("j").over(row)})
-    gap = lambda start, end: F.struct(start.alias("j"), end.alias("end"))
-    behind = gap(F.col("j") + 1, F.coalesce(F.col("after") - 1, F.col("cols")))
-    before = F.when(F.col("last").isNull(), gap(F.lit(1).cast("long"), F.col("j") - 1))
+    run = lambda start, end: F.struct(start.alias("j"), end.alias("end"))
+    behind = run(F.col("j") + 1, F.coalesce(F.col("after") - 1, F.col("cols")))
+    before = F.when(F.col("last").isNull(), run(F.lit(1).cast("long"), F.col("j") - 1))
     found = beside.select("grid_id", "i", "rows", "cols", F.inline(F.array_compact(F.array(before, behind)))).where("j <= end")
     at_border = (F.col("i") == 1) | (F.col("i") == F.col("rows")) | (F.col("j") == 1) | (F.col("end") == F.col("cols"))
-    return found.select("grid_id", "i", "j", "end", at_border.alias("open"))
+    return found.select("grid_id", "i", "j", "end", F.when(at_border, _outside()).otherwise(F.struct("i", "j")).alias("gap"))
 
 
 def _touching(gaps: DataFrame, cells: DataFrame) -> DataFrame:
-    """For each gap's first column the gap around it in either neighbouring row.
+    """Pairs ``u, v`` of gaps that share a column in neighbouring rows.
 
-    Of two gaps that share a column, one begins within the other, so this finds every such pair.
-    ``free`` marks neighbouring rows without any cell. Nothing comes back where a cell lies there.
+    One of the two begins within the other, so each gap asks either neighbouring row for the gap
+    around its first column. A row without any cell is outside.
     """
-    kind = "struct<j: bigint, end: bigint>"
-    asks = gaps.select("grid_id", "j", F.struct("i", "j").alias("asker"), F.explode(F.array(F.col("i") - 1, F.col("i") + 1)).alias("i"))
-    has_cells = cells.select("grid_id", "i").distinct().select("grid_id", "i", F.lit(0).cast("long").alias("j"), F.lit(0).cast("long").alias("end"))
-    told = has_cells.unionByName(gaps.select("grid_id", "i", "j", "end")).select("grid_id", "i", "j", F.struct("j", "end").alias("gap"))
-    both = told.withColumn("asker", F.lit(None).cast(asks.schema["asker"].dataType)).unionByName(asks.withColumn("gap", F.lit(None).cast(kind)))
+    asks = gaps.select("grid_id", "j", F.col("gap").alias("u"), F.explode(F.array(F.col("i") - 1, F.col("i") + 1)).alias("i"))
+    nothing = cells.select("grid_id", "i").distinct().withColumns({"j": F.lit(0).cast("long"), "end": F.lit(0).cast("long"), "gap": _outside()})
+    told = nothing.unionByName(gaps).select("grid_id", "i", "j", F.struct("end", "gap").alias("told"))
+    both = told.unionByName(asks, allowMissingColumns=True)
     # At the same column a gap comes before who asks.
-    row = Window.partitionBy("grid_id", "i").orderBy("j", F.col("asker").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    found = both.withColumn("last", F.last("gap", ignorenulls=True).over(row)).where("asker IS NOT NULL")
-    free = F.col("last").isNull()
-    return found.where(free | (F.col("last.end") >= F.col("j"))).select(
-        "grid_id", F.col("asker").alias("u"), F.when(~free, F.struct("i", F.col("last.j").alias("j"))).alias("v"), free.alias("free")
-    )
+    row = Window.partitionBy("grid_id", "i").orderBy("j", F.col("u").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("last", F.last("told", ignorenulls=True).over(row)).where("u IS NOT NULL AND (last IS NULL OR last.end >= j)")
+    v = F.coalesce("last.gap", _outside())
+    return found.select("grid_id", F.least("u", v).alias("u"), F.greatest("u", v).alias("v")).where("u != v").distinct()
 
 
 def enclosed_holes(cells: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -57,18 +60,15 @@ def enclosed_holes(cells: DataFrame, labelled: DataFrame) -> DataFrame:
     the cell above it belongs to the region around the hole.
     """
     gaps = materialize(row_gaps(cells))
-    touching = materialize(_touching(gaps, cells))
-    stars = component_stars(touching.where(~F.col("free")).select("grid_id", F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), ["grid_id"])
-    free = touching.where("free").select("grid_id", F.col("u.i").alias("i"), F.col("u.j").alias("j")).distinct().withColumn("free", F.lit(True))
-    area = stars.select("grid_id", F.col("u.i").alias("i"), F.col("u.j").alias("j"), F.col("v").alias("area"))
+    areas = component_stars(_touching(gaps, cells), ["grid_id"]).select("grid_id", F.col("u").alias("gap"), F.col("v").alias("area"))
     holes = (
-        gaps.join(free, ["grid_id", "i", "j"], "left").join(area, ["grid_id", "i", "j"], "left")
-        .groupBy("grid_id", F.coalesce("area", F.struct("i", "j")).alias("hole"))
+        gaps.where("gap.i > 0").join(areas, ["grid_id", "gap"], "left")
+        .groupBy("grid_id", F.coalesce("area", "gap").alias("hole"))
         .agg(
-            F.bool_or(F.col("open") | F.col("free").isNotNull()).alias("open"), F.sum(F.col("end") - F.col("j") + 1).alias("positions"),
+            F.sum(F.col("end") - F.col("j") + 1).alias("positions"),
             F.min("i").alias("min_i"), F.max("i").alias("max_i"), F.min("j").alias("min_j"), F.max("end").alias("max_j"),
         )
-        .where("NOT open")
+        .where("hole.i > 0")
     )
     above = labelled.select("grid_id", (F.col("i") + 1).alias("hole_i"), F.col("j").alias("hole_j"), "region_i", "region_j")
     named = holes.withColumns({"hole_i": F.col("hole.i"), "hole_j": F.col("hole.j")})
