@@ -35,7 +35,7 @@ TABLE_PAIRS = 4_000_000
 # Places of a count vector in one row, and vectors summed at once.
 _CHUNK, _FAN = 1 << 16, 16
 # Pieces of text whose tokens a Python worker keeps, about 250 bytes each.
-_KEPT_PIECES = 1_000_000
+_KEPT_PIECES = 500_000
 
 # A space between two other characters always starts a token, so texts can be cut there.
 _CUT = re.compile(r"(?<=\S) (?=\S)")

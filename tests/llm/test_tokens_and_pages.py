@@ -153,3 +153,10 @@ def test_copies_of_a_page_are_no_template(spark):
     rows += [(100 + n, f"http://many.org/{n}", page.format(n, f"Story {max(n, 79)}")) for n in range(100)]
     got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {n: "Same story" for n in range(12)} | {12: "Another"} | {100 + n: f"Story {max(n, 79)}" for n in range(100)}
+
+
+def test_long_white_space_is_encoded():
+    """More spaces in a row than the fast encoder can split."""
+    path, text = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "a" + " " * 1_200_000 + "b"
+    (ids,) = encoder(*read_tokenizer(path))([text])
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
