@@ -15,14 +15,15 @@ that version, so readers never open many.
 
 Streaming sinks write every attempt of a micro-batch to its own ``batch-<epoch>-<attempt>``
 folder. The first finished attempt of each epoch counts, and a batch replayed after that is
-not written again. ``compact_batches`` gathers the batches so far in one folder.
+not written again. ``compact_batches`` gathers batches in one ``span-<first>-<last>-<attempt>``
+folder, and ``compact_after`` does so by itself as a stream goes on.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -144,37 +145,45 @@ def batch_folder(table_dir: str, epoch: int) -> str:
     return f"{table_dir.rstrip('/')}/batch-{epoch:012d}-{uuid.uuid4().hex[:12]}"
 
 
-def complete_batches(spark: SparkSession, table_dir: str, parts: tuple[str, ...] = ("",)) -> list[str]:
-    """The first finished attempt folder of each epoch, in epoch order.
-
-    An attempt is finished when every one of its ``parts`` (sub-folders, or the folder
-    itself for ``""``) holds a ``_SUCCESS`` file. Epochs gathered by ``compact_batches`` are
-    listed as its one folder.
-    """
+def _finished_spans(spark: SparkSession, table_dir: str, parts: Sequence[str]) -> list[tuple[int, int, int, str]]:
+    """Every finished folder of a sink: its first and last epoch, when it was finished, and its path."""
     fs, root, jvm = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
-    first: dict[int, tuple[int, str]] = {}
-    gathered: tuple[int, str] | None = None
+    found = []
     for status in fs.listStatus(root):
         path = status.getPath()
-        match = re.fullmatch(r"(batch|upto)-(\d+)-[0-9a-f]+", path.getName())
+        match = re.fullmatch(r"(?:batch|span-(\d+))-(\d+)-[0-9a-f]+", path.getName())
         if not match:
             continue
         markers = [
             jvm.org.apache.hadoop.fs.Path(jvm.org.apache.hadoop.fs.Path(path, part) if part else path, "_SUCCESS")
             for part in parts
         ]
-        if not all(fs.exists(m) for m in markers):
-            continue
-        finished = (max(fs.getFileStatus(m).getModificationTime() for m in markers), path.toString())
-        epoch = int(match.group(2))
-        if match.group(1) == "upto":
-            gathered = max(gathered or (-1, ""), (epoch, path.toString()))
-        else:
-            first[epoch] = min(first.get(epoch, finished), finished)
-    upto, folder = gathered or (-1, "")
-    return ([folder] if folder else []) + [first[e][1] for e in sorted(first) if e > upto]
+        if all(fs.exists(m) for m in markers):
+            finished = max(fs.getFileStatus(m).getModificationTime() for m in markers)
+            found.append((int(match[1] or match[2]), int(match[2]), finished, path.toString()))
+    return found
+
+
+def _covering(spans: list[tuple[int, int, int, str]]) -> list[tuple[int, int, str]]:
+    """Folders that hold each epoch once: the longest from each epoch on, of equal ones the first finished."""
+    chosen, after = [], -1
+    for first, last, _, path in sorted(spans, key=lambda s: (s[0], -s[1], *s[2:])):
+        if first > after:
+            chosen.append((first, last, path))
+            after = last
+    return chosen
+
+
+def complete_batches(spark: SparkSession, table_dir: str, parts: Sequence[str] = ("",)) -> list[str]:
+    """The folders that together hold every finished epoch once, in epoch order.
+
+    An attempt is finished when every one of its ``parts`` (sub-folders, or the folder
+    itself for ``""``) holds a ``_SUCCESS`` file. Epochs gathered by ``compact_batches`` are
+    listed as its one folder.
+    """
+    return [path for _, _, path in _covering(_finished_spans(spark, table_dir, parts))]
 
 
 def batch_is_written(spark: SparkSession, table_dir: str, epoch: int, parts: tuple[str, ...] = ("",)) -> bool:
@@ -187,13 +196,33 @@ def batch_is_written(spark: SparkSession, table_dir: str, epoch: int, parts: tup
     )
 
 
-def compact_batches(spark: SparkSession, table_dir: str, schema) -> None:
-    """Gather all finished batches of a one-part sink in one folder, which readers then use instead."""
-    folders = complete_batches(spark, table_dir)
-    if len(folders) > 1:
-        last = int(re.search(r"/batch-(\d+)-[0-9a-f]+$", folders[-1])[1])
-        rows = spark.read.schema(schema).parquet(*folders)
-        write_parquet(rows, f"{table_dir.rstrip('/')}/upto-{last:012d}-{uuid.uuid4().hex[:12]}")
+# A sink's part and how to copy it: its format and schema. Text keeps JSON lines as they are.
+Parts = dict[str, tuple[str, object]]
+COMPACT_EVERY = 32
+
+
+def compact_batches(spark: SparkSession, table_dir: str, parts: Parts, since: int = 0) -> None:
+    """Gather all finished batches from epoch ``since`` on in one folder, which readers then use instead."""
+    spans = [s for s in _covering(_finished_spans(spark, table_dir, list(parts))) if s[0] >= since]
+    if len(spans) < 2:
+        return
+    target = f"{table_dir.rstrip('/')}/span-{spans[0][0]:012d}-{spans[-1][1]:012d}-{uuid.uuid4().hex[:12]}"
+    for part, (fmt, schema) in parts.items():
+        inside = f"/{part}" if part else ""
+        rows = spark.read.format(fmt).schema(schema).load([path + inside for _, _, path in spans])
+        rows.write.format(fmt).save(target + inside)
+
+
+def compact_after(spark: SparkSession, table_dir: str, parts: Parts, epoch: int) -> None:
+    """Compact a sink now and then, called after each epoch.
+
+    Every ``COMPACT_EVERY`` epochs are gathered, then every ``COMPACT_EVERY`` such folders, and so
+    on. A row is so copied once a level, and few folders are left however long a stream lives.
+    """
+    length = 1
+    while (epoch + 1) % (length * COMPACT_EVERY) == 0:
+        length *= COMPACT_EVERY
+        compact_batches(spark, table_dir, parts, since=epoch + 1 - length)
 
 
 def read_batches(

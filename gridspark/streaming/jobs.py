@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gridspark.functions.columns import micros_between
 from gridspark.operators import grid as G
 from gridspark.operators import runlog as R
 from gridspark.operators.edits import STATE_COLUMNS, STATE_SCHEMA, merge_edits
@@ -37,6 +38,7 @@ from gridspark.session import output_dir
 from gridspark.sources.sinks import (
     batch_folder,
     batch_is_written,
+    compact_after,
     compact_batches,
     complete_batches,
     read_batches,
@@ -44,6 +46,7 @@ from gridspark.sources.sinks import (
     write_parquet,
 )
 from gridspark.sources.tables import read_table, stream_table, table_path
+from gridspark.streaming.deadlines import deadline_handler, read_reports
 
 
 def _distinct(df: DataFrame, key: str, event_time: str, lateness: str | None) -> DataFrame:
@@ -73,13 +76,14 @@ EPOCH = "_epoch"
 def _append_deltas(
     table_dir: str, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """A micro-batch handler writing the batch's changed rows, tagged with the epoch."""
+    """A micro-batch handler writing the batch's changed rows, tagged with the epoch. It compacts the table by itself."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if batch_is_written(batch.sparkSession, table_dir, epoch):
             return
-        rows = prepare(batch) if prepare is not None else batch
-        write_parquet(rows.withColumn(EPOCH, F.lit(epoch).cast("long")), batch_folder(table_dir, epoch))
+        rows = (prepare(batch) if prepare is not None else batch).withColumn(EPOCH, F.lit(epoch).cast("long"))
+        write_parquet(rows, batch_folder(table_dir, epoch))
+        compact_after(batch.sparkSession, table_dir, {"": ("parquet", rows.schema)}, epoch)
 
     return handle
 
@@ -90,8 +94,9 @@ def _deltas(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFr
 
 
 def compact_deltas(spark: SparkSession, table_dir: str, schema: T.StructType) -> None:
-    """Gather a delta table's batches so far in one folder. Run it now and then, between batches."""
-    compact_batches(spark, table_dir, T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())]))
+    """Gather all of a delta table's batches so far in one folder."""
+    tagged = T.StructType([*schema.fields, T.StructField(EPOCH, T.LongType())])
+    compact_batches(spark, table_dir, {"": ("parquet", tagged)})
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, key: list[str]) -> DataFrame:
@@ -132,6 +137,7 @@ def ship_event_log(
         write_parquet(batch, f"{attempt}/ledger")
         written = batch.sparkSession.read.parquet(f"{attempt}/ledger")
         write_json_lines(written.select("event", "data", "host", "uuid"), f"{attempt}/events")
+        compact_after(batch.sparkSession, sink_dir, EVENT_LOG_PARTS, epoch)
 
     return _start(wrapped, "append", handle, checkpoint, available_now)
 
@@ -144,7 +150,7 @@ def event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EVENT_LOG_SCHEMA = "event_id bigint, ts timestamp, event string, data string, host string, uuid string"
-EVENT_LOG_PARTS = ("ledger", "events")
+EVENT_LOG_PARTS = {"ledger": ("parquet", EVENT_LOG_SCHEMA), "events": ("text", "value string")}
 
 
 def read_event_log(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -152,8 +158,13 @@ def read_event_log(spark: SparkSession, sink_dir: str) -> DataFrame:
     return read_batches(spark, sink_dir, EVENT_LOG_SCHEMA, part="ledger", parts=EVENT_LOG_PARTS)
 
 
+def compact_event_log(spark: SparkSession, sink_dir: str) -> None:
+    """Gather the ledgers and JSON lines of all batches so far in one folder."""
+    compact_batches(spark, sink_dir, EVENT_LOG_PARTS)
+
+
 def event_log_folders(spark: SparkSession, sink_dir: str) -> list[str]:
-    """The JSON-lines folders that make up the event log, one per finished batch."""
+    """The JSON-lines folders that make up the event log, one per finished or compacted batch."""
     return [f"{attempt}/events" for attempt in complete_batches(spark, sink_dir, EVENT_LOG_PARTS)]
 
 
@@ -293,6 +304,7 @@ REQUEST_SCHEMA = (
     "request_id bigint, received_at timestamp, endpoint string, client string, mode string, "
     "powmin int, powmax int, status string"
 )
+REQUEST_PARTS = {"quarantine": ("parquet", f"{REQUEST_SCHEMA}, line string"), "requests": ("parquet", REQUEST_SCHEMA)}
 
 
 def stream_requests(
@@ -310,13 +322,14 @@ def stream_requests(
     typed = R.parse_requests(fresh)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if batch_is_written(batch.sparkSession, sink_dir, epoch, ("quarantine", "requests")):
+        if batch_is_written(batch.sparkSession, sink_dir, epoch, REQUEST_PARTS):
             return
         attempt = batch_folder(sink_dir, epoch)
         write_parquet(batch.select(*REQUEST_COLUMNS, "line"), f"{attempt}/staged")
         rows = batch.sparkSession.read.parquet(f"{attempt}/staged")
         write_parquet(rows.where(F.col("status") != "ok"), f"{attempt}/quarantine")
         write_parquet(rows.select(*REQUEST_COLUMNS), f"{attempt}/requests")
+        compact_after(batch.sparkSession, sink_dir, REQUEST_PARTS, epoch)
 
     return _start(typed, "append", handle, checkpoint, available_now)
 
@@ -330,7 +343,7 @@ def gateway_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_typed_requests(spark: SparkSession, sink_dir: str) -> DataFrame:
     """Every typed request written by the request stream."""
-    return read_batches(spark, sink_dir, REQUEST_SCHEMA, part="requests", parts=("quarantine", "requests"))
+    return read_batches(spark, sink_dir, REQUEST_SCHEMA, part="requests", parts=REQUEST_PARTS)
 
 
 RATE_SCHEMA = T.StructType(
@@ -469,3 +482,105 @@ def phase_timings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "engine_runs")
     _run(stream_phase_timings(spark, table_path(data_dir, "run_marks"), f"{out}/timings", f"{out}/checkpoint"))
     return read_phase_timings(spark, f"{out}/timings", runs)
+
+
+# ----------------------------------------------------------------------- deadlines
+
+
+def stream_overdue_runs(
+    spark: SparkSession,
+    source: str,
+    runs: DataFrame,
+    table_dir: str,
+    checkpoint: str,
+    limit: str = "120 seconds",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Alert once for each known run that doesn't end within ``limit`` of its start.
+
+    A run without an end is overdue when any mark is more than ``limit`` later than its start.
+    Late marks correct an alert, or withdraw it.
+    """
+    marks = stream_table(spark, source, "run_marks", max_files_per_trigger)
+    first = lambda mark: F.min(F.when(F.col("mark") == mark, F.col("ts")))
+    times = marks.groupBy("run_id").agg(
+        first(0).alias("started_at"), first(2).alias("ended_at"), F.max("ts").alias("latest")
+    )
+    handle = deadline_handler(
+        table_dir, "run_id", lambda start, end, clock: F.coalesce(end, clock) > start + F.expr(f"INTERVAL {limit}"), withdrawn=True
+    )
+    known = runs.select("run_id", F.lit(True).alias("known"))
+
+    def of_known_runs(batch: DataFrame, epoch: int) -> None:
+        start = F.when(F.col("known"), F.col("started_at")).alias("started_at")
+        handle(batch.join(known, "run_id", "left").select("run_id", start, "ended_at", "latest"), epoch)
+
+    return _start(times, "update", of_known_runs, checkpoint, available_now)
+
+
+def read_overdue_runs(spark: SparkSession, table_dir: str, runs: DataFrame) -> DataFrame:
+    """The alerts that hold now, with each run's engine and host."""
+    alerts = read_reports(spark, table_dir, "run_id")
+    return alerts.join(runs.select("run_id", "engine", "host"), "run_id").select(
+        "run_id", "engine", "host", "started_at", "ended_at"
+    )
+
+
+def overdue_runs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``run_marks`` and return the runs that took over two minutes, or never ended."""
+    out = output_dir(spark, "overdue_runs_stream")
+    runs = read_table(spark, data_dir, "engine_runs")
+    _run(stream_overdue_runs(spark, table_path(data_dir, "run_marks"), runs, f"{out}/alerts", f"{out}/checkpoint"))
+    return read_overdue_runs(spark, f"{out}/alerts", runs)
+
+
+def stream_reply_latency(
+    spark: SparkSession,
+    requests: str,
+    replies: str,
+    table_dir: str,
+    checkpoint: str,
+    wait: str = "300 seconds",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Report each request once it is answered, or once ``wait`` has passed without a reply.
+
+    Both tables are streams of events that meet in one aggregate by request, so either may arrive
+    first. A reply after ``wait`` replaces the report of an unanswered request.
+    """
+    none = F.lit(None).cast("timestamp")
+    asked = stream_table(spark, requests, "gateway_requests", max_files_per_trigger)
+    answered = stream_table(spark, replies, "engine_responses", max_files_per_trigger)
+    events = asked.select("request_id", F.col("received_at").alias("start"), none.alias("end")).unionByName(
+        answered.select("request_id", none.alias("start"), F.col("captured_at").alias("end"))
+    )
+    times = events.groupBy("request_id").agg(
+        F.min("start").alias("started_at"), F.min("end").alias("ended_at"), F.max(F.coalesce("start", "end")).alias("latest")
+    )
+    handle = deadline_handler(
+        table_dir,
+        "request_id",
+        lambda start, end, clock: end.isNotNull() | (clock > start + F.expr(f"INTERVAL {wait}")),
+        withdrawn=False,
+    )
+    return _start(times, "update", handle, checkpoint, available_now)
+
+
+def read_reply_latency(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each reported request with its reply time and latency, which are null while unanswered."""
+    return read_reports(spark, table_dir, "request_id").select(
+        "request_id",
+        F.col("started_at").alias("received_at"),
+        F.col("ended_at").alias("replied_at"),
+        micros_between(F.col("started_at"), F.col("ended_at")).alias("latency_us"),
+    )
+
+
+def reply_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream requests and replies, and return how long each request waited."""
+    out = output_dir(spark, "reply_latency_stream")
+    requests, replies = (table_path(data_dir, name) for name in ("gateway_requests", "engine_responses"))
+    _run(stream_reply_latency(spark, requests, replies, f"{out}/latency", f"{out}/checkpoint"))
+    return read_reply_latency(spark, f"{out}/latency")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+from gridspark.sources import sinks
 from gridspark.sources.sinks import (
     GATHER_AFTER,
     batch_folder,
@@ -53,13 +54,29 @@ def test_compacted_batches_read_the_same_from_one_folder(spark, tmp_path):
     table = str(tmp_path / "deltas")
     for epoch in range(3):
         write_parquet(spark.createDataFrame([(epoch,)], "k long"), batch_folder(table, epoch))
-    compact_batches(spark, table, "k long")
+    compact_batches(spark, table, {"": ("parquet", "k long")})
     assert len(complete_batches(spark, table)) == 1
     write_parquet(spark.createDataFrame([(3,)], "k long"), batch_folder(table, 3))
     assert len(complete_batches(spark, table)) == 2
     assert sorted(r.k for r in read_batches(spark, table, "k long").collect()) == [0, 1, 2, 3]
 
 
+def test_streams_compact_themselves_in_levels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 2)
+    table, parts = str(tmp_path / "deltas"), {"rows": ("parquet", "k long"), "lines": ("text", "value string")}
+    for epoch in range(7):
+        attempt = batch_folder(table, epoch)
+        spark.createDataFrame([(epoch,)], "k long").write.parquet(f"{attempt}/rows")
+        spark.createDataFrame([(f'{{"k": {epoch}}}',)], "value string").write.text(f"{attempt}/lines")
+        sinks.compact_after(spark, table, parts, epoch)
+    folders = complete_batches(spark, table, list(parts))
+    assert [f.rsplit("/", 1)[1].rsplit("-", 1)[0] for f in folders] == [
+        "span-000000000000-000000000003", "span-000000000004-000000000005", "batch-000000000006"
+    ]
+    assert sorted(r.k for r in spark.read.parquet(*[f"{f}/rows" for f in folders]).collect()) == list(range(7))
+    assert sorted(r.k for r in spark.read.json([f"{f}/lines" for f in folders]).collect()) == list(range(7))
+
+
 def test_upsert_writes_only_changes_and_gathers_them(spark, tmp_path):
     table, schema = str(tmp_path / "kept"), "k long, v long"
 
