@@ -18,11 +18,13 @@ from gridspark.functions.columns import pow2, strip_space
 from gridspark.operators import grid as G
 from gridspark.operators import neighborhood as N
 from gridspark.operators.curve import read_window, write_along_curve
+from gridspark.operators.distance import distance_to_cells
 from gridspark.operators.holes import enclosed_holes as find_holes
 from gridspark.operators.outlines import region_outlines
 from gridspark.operators.regions import region_labels
 from gridspark.operators.shapes import region_changes, shape_census
 from gridspark.operators.tiles import tiled_passes
+from gridspark.operators.window_sums import window_scores
 from gridspark.session import materialize, output_dir
 from gridspark.sources.sinks import write_and_reload, write_parquet
 from gridspark.sources.tables import read_table
@@ -505,3 +507,14 @@ def weekly_cell_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(own, F.col("appeared")).otherwise(0).alias("appeared"),
         F.when(own, F.col("vanished")).when(F.col("shown") == F.col("week") + 1, F.col("active")).otherwise(0).alias("vanished"),
     )
+
+
+def window_sums(spark: SparkSession, data_dir: str, radius: int = 16) -> DataFrame:
+    """Per cell, the records within ``radius`` rows and columns, and how far they exceed the grid's average."""
+    cells = load_cells(spark, data_dir).select(*KEY, "v", "rows", "cols")
+    return window_scores(cells, radius).select(*KEY, "w", "s", "z")
+
+
+def distance_to_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position's squared distance to the nearest cell, for each grid that has cells."""
+    return distance_to_cells(load_cells(spark, data_dir).select(*KEY, "rows", "cols"), _shuffle_partitions(spark))
