@@ -11,7 +11,10 @@ What brings similar documents into one leaf without comparing all with all:
 * Equal sets are one point, however many copies there are.
 * Similar sets differ in few n-grams. Cut into more hash ranges than that number, two such
   sets agree wholly on at least one range. Documents that agree on a range are candidates.
-  Sets of up to ``SMALL_BLOCK`` candidates are bounded pair by pair; larger ones are kept
+* With more ranges still, they agree on several. Each set can then leave out as many of its most
+  frequent ranges, less one, and the rarest common one stays. So passages that many documents
+  share don't bring those together.
+* Sets of up to ``SMALL_BLOCK`` candidates are bounded pair by pair; larger ones are kept
   together by links to their smallest member.
 * Candidates that hang together form a cluster, which is cut into leaves of similar size.
   Leaves whose points already belong to one component are not compared again, so a large
@@ -30,7 +33,7 @@ from math import ceil, log, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.llm.bitmap import key_bitmap, maybe_present
@@ -44,6 +47,7 @@ GROUPS = 64
 LEAF_POINTS = 256
 SMALL_BLOCK = 16
 PERCENT_A_PASS = 10
+MORE_RANGES = 0.25
 _SIZE_STEP = 1.5
 _COLUMNS = 4096
 
@@ -81,7 +85,7 @@ def _level(at: int, percent: int) -> tuple[int, int, int]:
     """A level's least set size, the most n-grams in which two similar sets there differ, and spare ranges."""
     least, most = ceil(_SIZE_STEP**at - 1e-6), ceil(_SIZE_STEP ** (at + 1) - 1e-6) - 1
     differ = 2 * most * (100 - percent) // (100 + percent)
-    return least, differ, _spare_ranges(ceil(percent * least / 100), differ) if differ else 0
+    return least, differ, _spare_ranges(ceil(percent * least / 100), differ) + ceil(differ * MORE_RANGES) if differ else 0
 
 
 @lru_cache(maxsize=4096)
@@ -102,8 +106,8 @@ def _cut(grams: np.ndarray, ranges: int) -> np.ndarray:
     return cut
 
 
-def _range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two similar, unequal sets share at least one.
+def _range_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two similar, unequal sets share at least one, and how many can be left out.
 
     Set sizes are split into levels. A set uses its own level, and the next one when a
     similar set may be large enough to lie there, so both sets of a pair use the level of
@@ -111,8 +115,11 @@ def _range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     ``(a + b) * (100 - percent) / (100 + percent)`` n-grams, so of ``spare`` ranges more,
     ``spare`` are the same in both. Should all of these be empty, both sets have ``spare``
     empty ranges, and both are cut again after hashing anew.
+
+    A set with fewer empty ranges can leave out all but one of the rest of ``spare``, if all sets
+    prefer the same keys. The second array numbers each key's cut, times 2**32, plus that count.
     """
-    size, sums, keys = len(grams), _running(grams), []
+    size, sums, keys, cuts = len(grams), _running(grams), [], []
     level = int(log(size) / log(_SIZE_STEP) + 1e-9)
     for at in (level, level + 1):
         least, differ, spare = _level(at, percent)
@@ -123,11 +130,12 @@ def _range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
             cut = _cut(cut_set, ranges)
             full = np.flatnonzero(cut[1:] > cut[:-1])
             keys.append(mix((cut_sums[cut[full + 1]] - cut_sums[cut[full]]) ^ _places(at, again, ranges)[full]))
+            cuts.append(np.full(len(full), (len(cuts) << 32) + max(0, spare - (ranges - len(full)) - 1)))
             if ranges - len(full) < spare:
                 break
             cut_set, again = np.sort(mix(cut_set + np.uint64(1))), again + 1
             cut_sums = _running(cut_set)
-    return np.concatenate(keys) if keys else grams[:0]
+    return (np.concatenate(keys), np.concatenate(cuts)) if keys else (grams[:0], np.empty(0, np.int64))
 
 
 def _describe(words: int):
@@ -165,11 +173,14 @@ def _keys(words: int, percent: int, part: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in runs(whole, "text"):
-                keys = [_range_keys(g, percent) if len(g) else g for g in _grams(batch.column("text"), words)]
-                own = [k[k % np.uint64(_passes(percent)) == part].view(np.int64) for k in keys]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(own, pa.list_(pa.int64()))], names=["node", "keys"]
-                )
+                own, own_cuts = [], []
+                for grams in _grams(batch.column("text"), words):
+                    keys, cuts = _range_keys(grams, percent) if len(grams) else (grams, grams)
+                    now = keys % np.uint64(_passes(percent)) == part
+                    own.append(keys[now].view(np.int64))
+                    own_cuts.append(cuts[now].view(np.int64))
+                lists = [pa.array(c, pa.list_(pa.int64())) for c in (own, own_cuts)]
+                yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], names=["node", "key", "cut"])
 
     return rows
 
@@ -256,24 +267,30 @@ def _bound(a: str, b: str) -> Column:
 
 
 def _blocks(keyed: DataFrame) -> DataFrame:
-    """The distinct sets of nodes that share a key: ``ids``, and for a member of a large set its ``hub``."""
-    both = "OVER (PARTITION BY key)"
-    met = keyed.select("key", "node", F.expr(f"count(1) {both}").alias("members"), F.expr(f"min(node) {both}").alias("first"))
+    """The distinct small sets of nodes that share a key, as ``ids``. Of larger ones, each node with its ``key``."""
+    met = keyed.select("*", F.expr("count(1) OVER (PARTITION BY key)").alias("members")).where("members > 1")
     large = F.col("members") > SMALL_BLOCK
     return (
-        met.where((F.col("members") > 1) & (~large | (F.col("node") != F.col("first"))))
-        .groupBy("key", F.when(large, F.col("node")).alias("member"))
-        .agg(F.sort_array(F.collect_set("node")).alias("ids"), F.min(F.when(large, F.col("first"))).alias("hub"))
-        .select("ids", "hub")
+        met.groupBy("key", F.when(large, F.col("node")).alias("member"))
+        .agg(F.sort_array(F.collect_set("node")).alias("ids"), F.max("members").alias("members"), F.max("cut").alias("cut"))
+        .select("ids", *[F.when(large, F.col(c)).alias(c) for c in ("key", "members", "cut")])
         .distinct()
     )
 
 
+def _hubs(blocks: DataFrame) -> DataFrame:
+    """Edges from each member of a large block to its smallest, without the keys that a set can leave out."""
+    cut, may_go = F.shiftright("cut", 32), F.col("cut").bitwiseAND((1 << 32) - 1)
+    by_use = Window.partitionBy("u", cut).orderBy(F.col("members").desc(), "key")
+    held = blocks.where("key IS NOT NULL").select("key", "members", "cut", F.col("ids")[0].alias("u"))
+    held = materialize(held.withColumn("at", F.row_number().over(by_use)).where(F.col("at") > may_go).select("key", "u"))
+    return held.join(held.groupBy("key").agg(F.min("u").alias("v")), "key").where("u != v").select("u", "v").distinct()
+
+
 def _candidate_edges(blocks: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Edges that connect every two similar sets, directly or through others."""
-    hubs = blocks.where("hub IS NOT NULL").select(F.col("ids")[0].alias("u"), F.col("hub").alias("v"))
     pairs = (
-        blocks.where("hub IS NULL")
+        blocks.where("key IS NULL")
         .select("ids", F.posexplode("ids").alias("at", "u"))
         .select("u", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("v"))
         .distinct()
@@ -281,7 +298,7 @@ def _candidate_edges(blocks: DataFrame, points: DataFrame, percent: int) -> Data
     for side in ("u", "v"):
         pairs = pairs.join(points.toDF(side, f"{side}_size", f"{side}_point"), side)
     enough = _bound("u_point", "v_point") * (100 + percent) >= percent * (F.col("u_size") + F.col("v_size"))
-    return pairs.where(enough).select("u", "v").unionByName(hubs.distinct())
+    return pairs.where(enough).select("u", "v").unionByName(_hubs(blocks))
 
 
 def _leaves(points: DataFrame, percent: int) -> DataFrame:
@@ -384,8 +401,8 @@ def linked_groups(
     named = texts.where("id IS NOT NULL")
 
     def blocks(part: int) -> DataFrame:
-        keys = named.mapInArrow(_keys(words, percent, part), f"node {kind}, keys array<bigint>")
-        return _blocks(keys.join(equal.select("node"), "node", "left_semi").select("node", F.explode("keys").alias("key")))
+        keys = named.mapInArrow(_keys(words, percent, part), f"node {kind}, key array<bigint>, cut array<bigint>")
+        return _blocks(keys.join(equal.select("node"), "node", "left_semi").select("node", F.inline(F.arrays_zip("key", "cut"))))
 
     def sets_of(nodes: DataFrame) -> DataFrame:
         wanted = key_bitmap(nodes, F.xxhash64("node"))
