@@ -39,7 +39,7 @@ _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe"
 _BRANCHES = {"html", "body", "div", "section", "article", "main", "table", "ul", "ol", "dl", "blockquote", "figure"}
 _CUT = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu"}
 _BLOCKS = {
-    "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "pre", "address", "figcaption", "caption", "hr", "summary", "details",
+    "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "address", "figcaption", "caption", "hr", "summary", "details",
 }
 _CUT_NAMES = {
     "ad", "ads", "advert", "advertisement", "banner", "sponsored", "promo", "nav", "navigation", "navbar", "menu", "breadcrumb",

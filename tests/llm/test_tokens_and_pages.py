@@ -116,6 +116,11 @@ def test_reader_passes_over_what_is_no_record(spark, tmp_path):
     assert [(r.record_type, r.payload) for r in read_archives(files, 40).collect()] == [("warcinfo", bytearray(b"abc"))] * 2
 
 
+def test_table_cells_do_not_run_together():
+    page = "<table><tr><th>City</th><th>Size</th></tr><tr><td>Oslo<td>Large</table>"
+    assert [text for _, text in page_blocks(page)] == ["City", "Size", "Oslo", "Large"]
+
+
 def test_blocks_of_a_page():
     page = """<html><head><title>t</title></head><body><nav>Menu</nav><div class="cookie-notice">Ok?</div>
     <article><h1>A &amp; B</h1><p>One <b>bold
