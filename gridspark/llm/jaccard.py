@@ -14,9 +14,11 @@ What brings similar documents into one leaf without comparing all with all:
 * With more ranges still, they agree on several. Each set can then leave out as many of its most
   frequent ranges, less one, and the rarest common one stays. So passages that many documents
   share don't bring those together.
-* Sets of up to ``SMALL_BLOCK`` candidates are bounded pair by pair; larger ones are kept
+* Sets of up to ``SMALL_BLOCK`` candidates are bounded pair by pair, by the number of ranges on
+  which two sets agree and by their count vectors; larger ones are kept
   together by links to their smallest member.
-* Candidates that hang together form a cluster, which is cut into leaves of similar size.
+* Candidates that hang together form a cluster. Large ones are cut into leaves of points with
+  the same smallest candidate, and only leaves that hold a range in common are compared.
   Leaves whose points already belong to one component are not compared again, so a large
   group of near copies costs about one comparison for each leaf.
 
@@ -266,80 +268,102 @@ def _bound(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0).cast("bigint"), lambda total, x: total + x)
 
 
+def _may_go(cut: Column) -> Column:
+    return cut.bitwiseAND((1 << 32) - 1)
+
+
 def _blocks(keyed: DataFrame) -> DataFrame:
-    """The distinct small sets of nodes that share a key, as ``ids``. Of larger ones, each node with its ``key``."""
+    """Small sets of nodes that share keys, as ``ids``, each with its cut, and how many keys. Of larger ones, each node with its ``key``."""
     met = keyed.select("*", F.expr("count(1) OVER (PARTITION BY key)").alias("members")).where("members > 1")
     large = F.col("members") > SMALL_BLOCK
     return (
         met.groupBy("key", F.when(large, F.col("node")).alias("member"))
-        .agg(F.sort_array(F.collect_set("node")).alias("ids"), F.max("members").alias("members"), F.max("cut").alias("cut"))
-        .select("ids", *[F.when(large, F.col(c)).alias(c) for c in ("key", "members", "cut")])
-        .distinct()
+        .agg(F.sort_array(F.collect_set(F.struct("node", "cut"))).alias("ids"), F.max("members").alias("members"))
+        .groupBy("ids", *[F.when(large, F.col(c)).alias(c) for c in ("key", "members")])
+        .agg(F.count(F.lit(1)).alias("keys"))
     )
 
 
-def _hubs(blocks: DataFrame) -> DataFrame:
-    """Edges from each member of a large block to its smallest, without the keys that a set can leave out."""
-    cut, may_go = F.shiftright("cut", 32), F.col("cut").bitwiseAND((1 << 32) - 1)
-    by_use = Window.partitionBy("u", cut).orderBy(F.col("members").desc(), "key")
-    held = blocks.where("key IS NOT NULL").select("key", "members", "cut", F.col("ids")[0].alias("u"))
-    held = materialize(held.withColumn("at", F.row_number().over(by_use)).where(F.col("at") > may_go).select("key", "u"))
-    return held.join(held.groupBy("key").agg(F.min("u").alias("v")), "key").where("u != v").select("u", "v").distinct()
+def _held(blocks: DataFrame) -> DataFrame:
+    """The members of large blocks, as ``key, node``, without the keys that a set can leave out."""
+    by_use = Window.partitionBy("node", F.shiftright("cut", 32)).orderBy(F.col("members").desc(), "key")
+    held = blocks.where("key IS NOT NULL").select("key", "members", F.inline("ids"))
+    return held.withColumn("at", F.row_number().over(by_use)).where(F.col("at") > _may_go(F.col("cut"))).select("key", "node").distinct()
+
 
+def _pairs(blocks: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes that meet in small blocks and could share enough.
 
-def _candidate_edges(blocks: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Edges that connect every two similar sets, directly or through others."""
+    Similar sets share one key more than either can leave out. Those of them that aren't keys
+    of large blocks must be met here, so sets that only share a passage or two are no pair.
+    """
     pairs = (
         blocks.where("key IS NULL")
-        .select("ids", F.posexplode("ids").alias("at", "u"))
-        .select("u", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("v"))
-        .distinct()
+        .select("ids", "keys", F.posexplode("ids").alias("at", "u"))
+        .select("u", "keys", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("v"))
+        .groupBy("u", "v").agg(F.sum("keys").alias("common"))
+        .select("common", *[F.col(side)[c].alias(f"{side}_{c}") for side in ("u", "v") for c in ("node", "cut")])
+        .where("u_node != v_node")
     )
+    large = materialize(blocks.where("key IS NOT NULL").select(F.inline("ids")).groupBy("node", "cut").agg(F.count(F.lit(1)).alias("large")))
+    for side in ("u", "v"):
+        pairs = pairs.join(large.toDF(f"{side}_node", f"{side}_cut", f"{side}_large"), [f"{side}_node", f"{side}_cut"], "left")
+        pairs = pairs.where(F.col("common") + F.coalesce(f"{side}_large", F.lit(0)) > _may_go(F.col(f"{side}_cut")))
+    pairs = pairs.select(F.col("u_node").alias("u"), F.col("v_node").alias("v")).distinct()
     for side in ("u", "v"):
         pairs = pairs.join(points.toDF(side, f"{side}_size", f"{side}_point"), side)
     enough = _bound("u_point", "v_point") * (100 + percent) >= percent * (F.col("u_size") + F.col("v_size"))
-    return pairs.where(enough).select("u", "v").unionByName(_hubs(blocks))
+    return pairs.where(enough).select("u", "v")
 
 
-def _leaves(points: DataFrame, percent: int) -> DataFrame:
-    """Points with their leaf. Small clusters share leaves; large ones are split by set size."""
+def _leaves(points: DataFrame) -> DataFrame:
+    """Points with their leaf. Small clusters share leaves; large ones are split by each point's smallest candidate."""
     clusters = points.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"))
-    points = points.join(clusters, "cluster")
-    large = F.col("members") > LEAF_POINTS
-    band = F.when(large, F.floor(F.log(F.col("size")) / float(np.log(100 / percent)))).cast("int")
-    points = points.withColumn("band", band)
-    shared_leaves = max(1, points.where(~large).count() // LEAF_POINTS)
-    cells = points.where(large).groupBy("cluster", "band").agg(F.count(F.lit(1)).alias("in_band"))
-    points = points.join(cells, ["cluster", "band"], "left")
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("in_band") / LEAF_POINTS))
-    own = F.xxhash64("cluster", "band", part)
-    return points.withColumn("leaf", F.when(large, own).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(shared_leaves))))
-
-
-def _leaf_pairs(points: DataFrame, stars: DataFrame, percent: int) -> DataFrame:
-    """Pairs of leaves of one large cluster whose boxes may hold a similar pair not yet connected."""
-    rooted = points.where("band IS NOT NULL").join(stars.toDF("node", "root"), "node", "left")
-    root = F.coalesce("root", "node")
+    points = points.join(clusters, "cluster").withColumn("large", F.col("members") > LEAF_POINTS)
+    shared_leaves = max(1, points.where("NOT large").count() // LEAF_POINTS)
+    around = points.where("large").groupBy("hub").agg(F.count(F.lit(1)).alias("around"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("around") / LEAF_POINTS))
+    shared = F.pmod(F.xxhash64("cluster"), F.lit(shared_leaves))
+    return points.join(around, "hub", "left").withColumn("leaf", F.when(F.col("large"), F.xxhash64("hub", part)).otherwise(shared))
+
+
+def _leaf_pairs(points: DataFrame, keyed: DataFrame, percent: int, first: bool) -> DataFrame:
+    """Pairs of leaves of large clusters that hold a key in common, and whose boxes may hold a similar pair not yet connected.
+
+    At ``first``, each leaf is only paired with the one that it shares most keys with, of those
+    that are the smallest leaf of a key. That connects most of a group spread over many leaves,
+    and afterwards a key's leaves are only paired where one of them is not in its main component.
+    """
     boxes = materialize(
-        rooted.groupBy("cluster", "band", "leaf").agg(
-            F.min("size").alias("least"),
-            F.array(*[F.max(F.col("point")[g]) for g in range(GROUPS)]).alias("top"),
-            F.min(root).alias("low"),
-            F.max(root).alias("high"),
+        points.groupBy("leaf").agg(
+            F.min("size").alias("least"), F.array(*[F.max(F.col("point")[g]) for g in range(GROUPS)]).alias("top")
         )
     )
-    a, b = (boxes.toDF("cluster", *[f"{side}_{c}" for c in boxes.columns[1:]]) for side in "ab")
-    order = (F.col("a_band") + 1 == F.col("b_band")) | (
-        (F.col("a_band") == F.col("b_band")) & (F.col("a_leaf") < F.col("b_leaf"))
+    held = materialize(
+        keyed.join(points.select("node", "leaf", "root"), "node").groupBy("key", "leaf")
+        .agg(F.count(F.lit(1)).alias("nodes"), F.min("root").alias("low"), F.max("root").alias("high"))
     )
-    together = (F.col("a_low") == F.col("a_high")) & (F.col("a_low") == F.col("b_low")) & (F.col("b_low") == F.col("b_high"))
+    if first:
+        smallest = held.groupBy("key").agg(F.min("leaf").alias("other"))
+        common = held.join(smallest, "key").where("leaf != other").groupBy("leaf", "other").agg(F.count(F.lit(1)).alias("keys"))
+        met = common.groupBy("leaf").agg(F.max_by("other", F.struct("keys", "other")).alias("other"))
+    else:
+        main = held.groupBy("key").agg(F.max_by("low", F.struct("nodes", "leaf")).alias("main"))
+        apart = held.join(main, "key").where("low != main OR high != main")
+        met = held.join(apart.select("key", F.col("leaf").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high")), "key")
+        met = met.where("leaf != other AND NOT (low = high AND low = other_low AND low = other_high)")
+    pairs = met.select(F.least("leaf", "other").alias("a_leaf"), F.greatest("leaf", "other").alias("b_leaf")).distinct()
+    for side in "ab":
+        pairs = pairs.join(boxes.toDF(*[f"{side}_{c}" for c in boxes.columns]), f"{side}_leaf")
     enough = _bound("a_top", "b_top") * (100 + percent) >= percent * (F.col("a_least") + F.col("b_least"))
-    return a.join(b, "cluster").where(order & ~together & enough).select("a_leaf", "b_leaf")
+    return pairs.where(enough).select("a_leaf", "b_leaf")
 
 
-def _links(points: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def _links(points: DataFrame, keyed: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Star edges of the points' components under exact similarity.
 
+    ``keyed`` tells which points are candidates of each other: those that hold the same key.
+
     Units of leaves are first thinned out by their points' count vectors and the components
     found so far. Only for what is left does ``sets_of`` derive the much larger n-gram sets.
     """
@@ -356,18 +380,16 @@ def _links(points: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent
         return reduce(DataFrame.unionByName, edges)
 
     stars = materialize(component_stars(compared(points.withColumn("unit", F.col("leaf")).withColumn("root", F.col("node")))))
-    if points.where("band IS NOT NULL").limit(1).count() == 0:
+    large = points.where("large")
+    if large.limit(1).count() == 0:
         return stars
-    for partners in ("first", "all"):
-        pairs = _leaf_pairs(points, stars, percent)
-        if partners == "first":
-            pairs = pairs.groupBy("b_leaf").agg(F.min("a_leaf").alias("a_leaf"))
-        units = pairs.select(
+    keyed = materialize(keyed.join(large.select("node"), "node"))
+    for first in (True, False):
+        rooted = large.join(stars.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        units = _leaf_pairs(rooted, keyed, percent, first).select(
             F.xxhash64("a_leaf", "b_leaf").alias("unit"), F.explode(F.array("a_leaf", "b_leaf")).alias("leaf")
         )
-        rooted = points.where("band IS NOT NULL").join(stars.toDF("node", "root"), "node", "left")
-        more = compared(rooted.withColumn("root", F.coalesce("root", "node")).join(units, "leaf"))
-        stars = materialize(component_stars(stars.unionByName(more)))
+        stars = materialize(component_stars(stars.unionByName(compared(rooted.join(units, "leaf")))))
     return stars
 
 
@@ -410,12 +432,17 @@ def linked_groups(
 
     sets = equal.select("node", "size", "point")
     together = reduce(DataFrame.unionByName, [materialize(blocks(part)) for part in range(_passes(percent))])
-    candidates = materialize(component_stars(_candidate_edges(together, sets, percent)))
+    held, pairs = materialize(_held(together)), materialize(_pairs(together, sets, percent))
+    edges = held.join(held.groupBy("key").agg(F.min("node").alias("v")), "key").select(F.col("node").alias("u"), "v").unionByName(pairs)
+    candidates = materialize(component_stars(edges))
     clusters = candidates.select(F.col("u").alias("node"), F.col("v").alias("cluster")).unionByName(
         candidates.select(F.col("v").alias("node"), F.col("v").alias("cluster")).distinct()
     )
-    points = materialize(_leaves(materialize(sets.join(clusters, "node")), percent))
-    stars = _links(points, sets_of, percent)
+    members = F.explode(F.array("u", "v")).alias("node")
+    hubs = edges.select(F.least("u", "v").alias("hub"), members).groupBy("node").agg(F.min("hub").alias("hub"))
+    points = materialize(_leaves(materialize(sets.join(clusters, "node").join(hubs, "node"))))
+    keyed = held.unionByName(pairs.select(F.xxhash64("u", "v").alias("key"), members))
+    stars = _links(points, keyed, sets_of, percent)
     roots = equal.join(stars.toDF("node", "root"), "node", "left").select(*digest, F.coalesce("root", "node").alias("root"))
     return described.select("id", *digest).join(roots, digest, "left").select(
         F.col("id").alias(key),
