@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.llm.bitmap import key_bitmap, maybe_present
-from gridspark.llm.text import ALNUM_BYTES, gram_hashes, hashed_words, runs
+from gridspark.llm.text import ALNUM_BYTES, gram_hashes, hashed_words, runs, spare_name
 from gridspark.session import materialize
 
 SPAN_WORDS = 10
@@ -143,5 +143,6 @@ def benchmark_overlap(
 
 def without_benchmark(docs: DataFrame, items: DataFrame, doc_key: str = "doc_id", **options) -> DataFrame:
     """The documents that share no window with any item, with all their columns."""
-    hit = benchmark_overlap(docs, items, doc_key, **options).where("n_hit > 0").select(F.col(doc_key).alias("_hit")).distinct()
-    return docs.join(hit, docs[doc_key].eqNullSafe(F.col("_hit")), "left_anti")
+    name = spare_name(docs, "_hit")
+    hit = benchmark_overlap(docs, items, doc_key, **options).where("n_hit > 0").select(F.col(doc_key).alias(name)).distinct()
+    return docs.join(hit, docs[doc_key].eqNullSafe(F.col(name)), "left_anti")

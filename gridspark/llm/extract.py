@@ -32,7 +32,13 @@ from gridspark.session import materialize
 LEAST_PAGES = 12
 LEAST_IMPORTANCE = 0.25
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# Possessive repeats never try a broken tag again from each of its characters.
+_REMARK = r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
+_NAME = r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)"
+_LOOSE = r"([^>]*+)(?:>|\Z)"
+_TOKEN = re.compile(rf"{_REMARK}|{_NAME}(?:((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|{_LOOSE})", re.S)
+# For the rest of a page after a tag whose quotes leave it without an end: any > ends a tag.
+_LOOSE_TOKEN = re.compile(rf"{_REMARK}|{_NAME}{_LOOSE}", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Their content is not markup, and never text of the page.
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
@@ -47,6 +53,8 @@ _CUT_NAMES = {
     "newsletter", "subscribe", "comment", "comments", "share", "social", "related", "search", "form",
 }
 _NEVER_CUT = {"html", "body", "main", "article"}
+# A longer path of a branch is replaced by its digest, as pages may open any number of elements.
+_PATH_CHARS = 2_000
 # A name that begins so tells what an element has beside or in it, not what it is.
 _TELLS = ("has-", "no-", "with-")
 
@@ -56,11 +64,17 @@ def _cut_by_name(names: list[str]) -> bool:
     return any(not n.startswith(_TELLS) and re.split("[-_]", n.rstrip("-_0123456789"))[-1] in _CUT_NAMES for n in names)
 
 
+def _path(above: str, style: str) -> str:
+    path = f"{above}/{style}"
+    return path if len(path) <= _PATH_CHARS else blake2b(path.encode("utf-8", "replace"), digest_size=16).hexdigest()
+
+
 def _uncut_blocks(html: str) -> list[tuple[str, str, int]]:
     """The text blocks of a page in order, each with its branch and the number of its outermost article, or 0."""
     blocks: list[tuple[str, str, int]] = []
     stack: list[tuple[str, str, bool, int]] = []
     held: list[str] = []
+    opened: Counter[str] = Counter()
     articles = 0
 
     def flush() -> None:
@@ -69,13 +83,15 @@ def _uncut_blocks(html: str) -> list[tuple[str, str, int]]:
         if text and not (stack and stack[-1][2]):
             blocks.append((stack[-1][1], text, stack[-1][3]) if stack else ("", text, 0))
 
-    at = 0
-    while token := _TOKEN.search(html, at):
+    at, tokens = 0, _TOKEN
+    while token := tokens.search(html, at):
         held.append(html[at : token.start()])
         at = token.end()
         if not token[2]:
             continue
         closing, name, rest = token[1], token[2].lower(), token[3]
+        if rest is None:
+            rest, tokens = token[4], _LOOSE_TOKEN
         if name in _RAW:
             if not closing and not rest.endswith("/"):
                 end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
@@ -90,10 +106,14 @@ def _uncut_blocks(html: str) -> list[tuple[str, str, int]]:
                 article = above[3]
                 if not article and name in ("article", "main"):
                     article = articles = articles + 1
-                stack.append((name, f"{above[1]}/{style}", cut, article))
-            elif any(opened[0] == name for opened in stack):
-                while stack.pop()[0] != name:
-                    pass
+                stack.append((name, _path(above[1], style), cut, article))
+                opened[name] += 1
+            elif opened[name]:
+                while opened[name]:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == name:
+                        break
         elif name in _BLOCKS:
             flush()
         elif name == "br":

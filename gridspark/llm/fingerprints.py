@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.llm.text import spare_name
+
 _PASSAGE_END = r"\s*\n\s*|(?<=[.!?])\s+"
 _FIELD = 0xFFFFFFFF
 _BIT_PAIR = 0x0000000100000001
@@ -60,14 +62,15 @@ def with_fingerprint(df: DataFrame, text: str = "text", output: str = "fingerpri
     equal fingerprints.
     """
     passages = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), _PASSAGE_END), lambda p: p != "")
-    hashed = df.withColumn("_passages", passages)
-    for seed in (1, 2):
-        hashed = hashed.withColumn(f"_hash{seed}", _hashes("_passages", seed))
+    own, *hashes = (spare_name(df, name) for name in ("_passages", "_hash1", "_hash2"))
+    hashed = df.withColumn(own, passages)
+    for seed, name in enumerate(hashes, 1):
+        hashed = hashed.withColumn(name, _hashes(own, seed))
     zero = F.lit(0).cast("bigint")
-    fields = [F.size("_passages").cast("bigint")]
-    fields += [F.aggregate(f"_hash{seed}", zero, _plus) for seed in (1, 2)]
-    fields += [_bit_sums(f"_hash{seed}", bit) for seed in (1, 2) for bit in range(32)]
-    return hashed.withColumn(output, F.array(*fields)).drop("_passages", "_hash1", "_hash2")
+    fields = [F.size(own).cast("bigint")]
+    fields += [F.aggregate(name, zero, _plus) for name in hashes]
+    fields += [_bit_sums(name, bit) for name in hashes for bit in range(32)]
+    return hashed.withColumn(output, F.array(*fields)).drop(own, *hashes)
 
 
 def add(a: Column | str, b: Column | str) -> Column:

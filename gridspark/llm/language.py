@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.text import LOWER, byte_class, column_bytes, runs
+from gridspark.llm.text import LOWER, byte_class, column_bytes, runs, spare_name
 from gridspark.session import materialize
 
 # Different texts of each declared language that its trigram counts are learned from, about.
@@ -278,5 +278,6 @@ def in_known_language(docs: DataFrame, key: str = "doc_id", **evidence) -> DataF
 
     Of rows that share a key, all stay if one does.
     """
-    judged = identify_language(docs, keys=(key,), **evidence).groupBy(F.col(key).alias("_unknown")).agg(F.max("accepted").alias("_any"))
-    return docs.join(judged.where("NOT _any"), docs[key].eqNullSafe(F.col("_unknown")), "left_anti")
+    name = spare_name(docs, "_unknown")
+    judged = identify_language(docs, keys=(key,), **evidence).groupBy(F.col(key).alias(name)).agg(F.max("accepted").alias("known"))
+    return docs.join(judged.where("NOT known").select(name), docs[key].eqNullSafe(F.col(name)), "left_anti")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.text import SOLID_BYTES, column_bytes, hashed_words, runs
+from gridspark.llm.text import SOLID_BYTES, column_bytes, hashed_words, runs, spare_name
 from gridspark.session import materialize
 
 # Labelled rows used for fitting; they are collected to fit the model in one place.
@@ -197,5 +197,6 @@ def good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", leas
 
     Of rows that share a key, all stay if one does.
     """
-    bad = score_quality(docs, labels, key, **options).groupBy(F.col(key).alias("_bad")).agg(F.max("score").alias("_score"))
-    return docs.join(bad.where(F.col("_score") < least), docs[key].eqNullSafe(F.col("_bad")), "left_anti")
+    bad = spare_name(docs, "_bad")
+    scored = score_quality(docs, labels, key, **options).groupBy(F.col(key).alias(bad)).agg(F.max("score").alias("best"))
+    return docs.join(scored.where(F.col("best") < least).select(bad), docs[key].eqNullSafe(F.col(bad)), "left_anti")

@@ -45,5 +45,5 @@ def place_rows(df: DataFrame, keys: Sequence[str], shards: Sequence[str], slots:
     table = df.sparkSession.createDataFrame(
         [(slot, shards[owner]) for slot, owner in enumerate(lookup_table(shards, slots))], "slot bigint, shard string"
     )
-    placed = df.drop("shard").withColumn("slot", F.pmod(F.xxhash64(*keys), F.lit(slots)))
+    placed = df.withColumn("slot", F.pmod(F.xxhash64(*keys), F.lit(slots))).drop("shard")
     return placed.join(F.broadcast(table), "slot").select(*[c for c in placed.columns if c != "slot"], "slot", "shard")

@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 # Texts are taken in runs of about this many bytes, so working memory stays flat.
 RUN_BYTES = 1 << 21
@@ -24,6 +25,14 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``df`` has such a column, whatever its case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def byte_class(keep) -> np.ndarray:
     """A lookup table of 256 booleans: ``keep(byte)`` after lower-casing A-Z."""
     return np.array([bool(keep(int(b))) for b in LOWER])

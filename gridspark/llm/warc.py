@@ -111,7 +111,7 @@ class _Range:
     """A window over a file that is read forward in steps."""
 
     def __init__(self, source: pa.NativeFile, start: int):
-        self.source, self.at, self.held = source, start, b""
+        self.source, self.at, self.held = source, start, bytearray()
         source.seek(start)
 
     def more(self) -> bool:
@@ -120,7 +120,8 @@ class _Range:
         return bool(step)
 
     def skip(self, count: int) -> None:
-        self.held, self.at = self.held[count:], self.at + count
+        del self.held[:count]
+        self.at += count
 
 
 def _member(window: _Range) -> bytes | None:

@@ -218,3 +218,14 @@ def test_empty_tables(spark):
     ):
         assert empty.count() == 0
     assert without_benchmark(table(spark, ["x", None]), items).count() == 2
+
+
+def test_columns_with_an_operators_own_names_stay(spark):
+    rows = [(1, "one two three", "a", 1, 2, 3, 4, 5), (2, "four five six", "b", 1, 2, 3, 4, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string, _hash1 int, _passages int, _BAD int, _hit int, _unknown int")
+    items = spark.createDataFrame([("x", "One two three")], "item_id string, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert with_fingerprint(docs).drop("fingerprint").collect() == docs.collect()
+    assert without_benchmark(docs, items).collect() == docs.where("doc_id = 2").collect()
+    assert good_documents(docs, labels).columns == in_known_language(docs).columns == docs.columns
+    assert len(place_rows(docs, ["shard"], ["s1", "s2"]).collect()) == 2

@@ -5,10 +5,13 @@ from __future__ import annotations
 import gzip
 import hashlib
 import os
+import random
+import time
 import zlib
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +20,7 @@ from tokenizers import Tokenizer
 from gridspark.llm.extract import main_text, page_blocks
 from gridspark.llm.packing import best_fit, pack_documents
 from gridspark.llm.tokens import count_tokens, encoder, read_tokenizer
-from gridspark.llm.warc import list_archives, read_archives, write_archives
+from gridspark.llm.warc import _members, list_archives, read_archives, write_archives
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES = os.path.join(FOLDER, "byte_bpe_50k.json")
@@ -165,3 +168,23 @@ def test_long_white_space_is_encoded():
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "a" + " " * 1_200_000 + "b"
     (ids,) = encoder(*read_tokenizer(path))([text])
     assert ids.tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("broken", ["<a href=\"x' ", "<a \"><b '>", "<!", "<div>", "<div></ul>", "<a '\"> "])
+def test_broken_markup_takes_time_in_proportion_to_its_length(broken):
+    """Markup made up for the test, of which each piece is cut off."""
+    page = "<p>Text</p>" + broken * (1_000_000 // len(broken))
+    start = time.process_time()
+    assert page_blocks(page)[0][1] == "Text"
+    assert time.process_time() - start < 10
+
+
+def test_a_tag_without_an_end_does_not_hide_later_text():
+    assert [text for _, text in page_blocks("<p>One</p><p title=\"x>Two</p><p>Three</p>")] == ["One", "Two", "Three"]
+
+
+def test_large_records_are_read_in_steps():
+    content = b"WARC/1.0\r\n\r\n" + random.Random(1).randbytes(64 << 20)
+    start = time.process_time()
+    found = list(_members(pa.BufferReader(gzip.compress(content, 1)), 0, 1))
+    assert found == [(0, content)] and time.process_time() - start < 10
