@@ -1,10 +1,10 @@
 """Neighbourhood operators over the 8 surrounding positions of each cell.
 
-Everything here is sparse: a cell emits at most nine rows (itself and its neighbours),
-rows outside the grid's extent are dropped before the shuffle, and one hash aggregate on
-the position key gives, per position, ``n`` (occupied neighbours) and ``occupied`` (whether
-the position itself is a cell). Rules, counts, buffers and edges are all read off that
-single aggregate, so a pass costs one shuffle and never joins the cells back.
+Everything here is sparse: a cell tells only the positions around it, those outside the grid's
+extent are dropped before the shuffle, and one hash aggregate gives, per position, ``n``
+(occupied neighbours) and ``occupied`` (whether the position itself is a cell). Rules, counts,
+buffers and edges are all read off that single aggregate, so a pass costs one shuffle and
+never joins the cells back.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.operators.grid import KEY, inside_extent
+from gridspark.operators.grid import KEY, band_of, inside_extent
 from gridspark.session import materialize
 
 # Neighbourhood rules as (fill, keep): an empty position with n in fill becomes a cell, a
@@ -64,45 +64,72 @@ def neighbor_expand(cells: DataFrame) -> DataFrame:
     )
 
 
-def neighborhood_stats(
-    cells: DataFrame,
-    with_values: bool = False,
-    keys: Sequence[str] = ("grid_id",),
-    carry: Sequence[str] = (),
-) -> DataFrame:
+# Neighbouring columns counted together: with one more on either side they fill a long's 64 bits.
+_BLOCK = 62
+
+
+def _bits(name: str, which: int) -> Column:
+    """How many of the columns ``at - 1`` to ``at + 1`` are cells in row mask ``name``, of those in ``which``."""
+    return F.expr(f"bit_count(shiftrightunsigned({name}, at - 1) & {which}L)")
+
+
+def neighborhood_stats(cells: DataFrame, keys: Sequence[str] = ("grid_id",), carry: Sequence[str] = ()) -> DataFrame:
     """Per extent position with a cell in its closed 3x3 neighbourhood: ``n`` and ``occupied``.
 
-    ``cells`` needs the board ``keys`` (by default ``grid_id``), ``i, j, rows, cols`` and
-    ``v`` when ``with_values``. The result keeps ``rows``, ``cols`` and the ``carry``
-    columns (constant per board) so it can feed the next pass; with values it also has
-    ``s``, the sum of the neighbours' ``v``, and ``own_v``, the position's own ``v``.
+    ``cells`` needs the board ``keys`` (by default ``grid_id``), ``i, j, rows, cols``. The result
+    keeps ``rows``, ``cols`` and the ``carry`` columns (constant per board) so it can feed the
+    next pass.
+
+    Each cell sets a bit for its own row and the rows above and below it. So the aggregate holds
+    three masks per row and block of columns, not a row per position, however dense the cells are.
     """
     keys, carry = list(keys), list(carry)
-    values = ["v"] if with_values else []
-    spread = cells.select(*keys, "i", "j", "rows", "cols", *carry, *values, F.inline(_offsets(True)))
+    own_block = F.floor((F.col("j") - 1) / _BLOCK).cast("long")
+    spread = cells.select(*keys, "i", "j", "rows", "cols", *carry, F.inline(_offsets(True)))
     spread = spread.select(
+        *keys, *carry, "rows", "cols", "di", (F.col("i") + F.col("di")).alias("i"), "j", (own_block + F.col("dj")).alias("block")
+    ).withColumn("bit", (F.col("j") - F.col("block") * _BLOCK).cast("int"))
+    first = F.col("block") * _BLOCK + 1
+    spread = spread.where(F.col("bit").between(0, _BLOCK + 1) & F.col("i").between(F.lit(1), F.col("rows")) & first.between(F.lit(1), F.col("cols")))
+    mask = lambda di: F.bit_or(F.when(F.col("di") == di, F.expr("shiftleft(1L, bit)")).otherwise(F.lit(0).cast("long")))
+    masks = spread.groupBy(*keys, *carry, "i", "block").agg(
+        mask(1).alias("above"), mask(0).alias("own"), mask(-1).alias("below"), F.max("rows").alias("rows"), F.max("cols").alias("cols")
+    )
+    counted = masks.select("*", F.explode(F.sequence(F.lit(1), F.lit(_BLOCK))).alias("at")).select(
         *keys,
-        (F.col("i") + F.col("di")).alias("i"),
-        (F.col("j") + F.col("dj")).alias("j"),
-        "is_self",
+        "i",
+        (F.col("block") * _BLOCK + F.col("at")).alias("j"),
+        (_bits("above", 7) + _bits("own", 5) + _bits("below", 7)).cast("long").alias("n"),
+        (_bits("own", 2) > 0).alias("occupied"),
         "rows",
         "cols",
         *carry,
-        *values,
-    ).where(inside_extent(F.col("i"), F.col("j"), F.col("rows"), F.col("cols")))
-    aggs = [
+    )
+    return counted.where((F.col("occupied") | (F.col("n") > 0)) & (F.col("j") <= F.col("cols")))
+
+
+def value_stats(cells: DataFrame) -> DataFrame:
+    """Like ``neighborhood_stats``, with ``s``, the sum of the neighbours' ``v``, and ``own_v``, the position's own.
+
+    Every cell tells nine positions its value. Cells of one square are brought together first, so
+    most of these rows are added up where they arise. Adaptive execution doesn't merge these
+    tasks, since each small cell becomes many rows.
+    """
+    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    square = [F.floor(F.col(c) / 64) for c in ("i", "j")]
+    near = cells.select(*KEY, "rows", "cols", "v").repartition(partitions, "grid_id", *square)
+    spread = near.select("grid_id", "i", "j", "rows", "cols", "v", F.inline(_offsets(True))).select(
+        "grid_id", (F.col("i") + F.col("di")).alias("i"), (F.col("j") + F.col("dj")).alias("j"), "is_self", "rows", "cols", "v"
+    )
+    spread = spread.where(inside_extent(F.col("i"), F.col("j"), F.col("rows"), F.col("cols")))
+    return spread.groupBy(*KEY).agg(
         F.count_if(~F.col("is_self")).alias("n"),
         F.bool_or("is_self").alias("occupied"),
         F.max("rows").alias("rows"),
         F.max("cols").alias("cols"),
-        *[F.max(c).alias(c) for c in carry],
-    ]
-    if with_values:
-        aggs += [
-            F.coalesce(F.sum(F.when(~F.col("is_self"), F.col("v"))), F.lit(0)).cast("long").alias("s"),
-            F.coalesce(F.max(F.when(F.col("is_self"), F.col("v"))), F.lit(0)).cast("long").alias("own_v"),
-        ]
-    return spread.groupBy(*keys, "i", "j").agg(*aggs)
+        F.coalesce(F.sum(F.when(~F.col("is_self"), F.col("v"))), F.lit(0)).cast("long").alias("s"),
+        F.coalesce(F.max(F.when(F.col("is_self"), F.col("v"))), F.lit(0)).cast("long").alias("own_v"),
+    )
 
 
 def _in(col: Column, values: Iterable[int]) -> Column:
@@ -173,7 +200,7 @@ def neighbor_count(cells: DataFrame) -> DataFrame:
 
 def focal_sparse(cells: DataFrame) -> DataFrame:
     """Own ``v`` and neighbour sum ``s`` of every position where either is non-zero."""
-    stats = neighborhood_stats(cells, with_values=True)
+    stats = value_stats(cells)
     return stats.select(*KEY, F.col("own_v").alias("v"), "s", "rows", "cols")
 
 
@@ -199,7 +226,7 @@ def cell_membership(probe: DataFrame, cells: DataFrame, how: str) -> DataFrame:
 
 def isolated_cells(cells: DataFrame) -> DataFrame:
     """Cells with no occupied neighbour, with their ``v``."""
-    stats = neighborhood_stats(cells, with_values=True)
+    stats = value_stats(cells)
     return stats.where(F.col("occupied") & (F.col("n") == 0)).select(*KEY, F.col("own_v").alias("v"))
 
 
@@ -230,28 +257,6 @@ def banded_filter(band_rows: DataFrame, fill: Sequence[int], keep: Sequence[int]
     ``h`` and ``b``. A band sees only its own rows, owned and halo, and writes only owned
     rows; the aggregate is keyed by band, so bands never exchange data.
     """
-    from gridspark.operators.grid import band_of
-
-    spread = band_rows.select(
-        "grid_id", "band", "i", "j", "rows", "cols", "h", "b", "is_halo", F.inline(_offsets(True))
-    ).select(
-        "grid_id",
-        "band",
-        (F.col("i") + F.col("di")).alias("i"),
-        (F.col("j") + F.col("dj")).alias("j"),
-        (F.col("is_self") & ~F.col("is_halo")).alias("is_self"),
-        F.col("is_self").alias("any_self"),
-        "rows",
-        "cols",
-        "h",
-        "b",
-    )
-    spread = spread.where(
-        inside_extent(F.col("i"), F.col("j"), F.col("rows"), F.col("cols"))
-        & (band_of(F.col("i"), F.col("h"), F.col("b")) == F.col("band"))
-    )
-    stats = spread.groupBy("grid_id", "band", "i", "j").agg(
-        F.count_if(~F.col("any_self")).alias("n"),
-        F.bool_or("is_self").alias("occupied"),
-    )
-    return stats.where(rule_condition(fill, keep)).select(*KEY, "band")
+    stats = neighborhood_stats(band_rows, keys=["grid_id", "band"], carry=["h", "b"])
+    owned = band_of(F.col("i"), F.col("h"), F.col("b")) == F.col("band")
+    return stats.where(owned & rule_condition(fill, keep)).select(*KEY, "band")
