@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 BLOCK_POSITIONS = 1 << 19
 
+# Squares up to this distance can be added in 16 bits.
+REACH = 127
+
 
 def _in_row(at: np.ndarray, j: np.ndarray, columns: np.ndarray, cols: int) -> np.ndarray:
     """For each row with cells and each column, the distance to the row's nearest cell."""
@@ -58,18 +61,50 @@ def _down_columns(sources: np.ndarray, squares: np.ndarray, rows: int) -> np.nda
     return least[1:]
 
 
+def _within_reach(sources: np.ndarray, squares: np.ndarray, rows: int) -> np.ndarray:
+    """Like ``_down_columns``, but exact only up to ``REACH**2``; what is farther gets ``REACH**2 + 1``.
+
+    Tries the rows at distance 1, 2 and so on for all positions at once, until none can come nearer.
+    """
+    beyond = REACH**2 + 1
+    own = np.full((rows, squares.shape[1]), beyond, dtype=np.int16)
+    own[sources - 1] = np.minimum(squares, beyond)
+    least = own.copy()
+    for away in range(1, min(REACH, rows - 1) + 1):
+        square = np.int16(away * away)
+        if square >= least.max():
+            break
+        np.minimum(least[away:], own[:-away] + square, out=least[away:])
+        np.minimum(least[:-away], own[away:] + square, out=least[:-away])
+    return least
+
+
+def _nearest(sources: np.ndarray, squares: np.ndarray, rows: int) -> np.ndarray:
+    """The result of ``_down_columns``, which only works on columns with far positions."""
+    width = squares.shape[1]
+    least = np.empty((rows, width), dtype=np.int64)
+    some = max(1, (1 << 16) // rows)
+    for at in range(0, width, some):
+        least[:, at:at + some] = _within_reach(sources, squares[:, at:at + some], rows)
+    far = np.flatnonzero(least.max(axis=0) > REACH**2)
+    if len(far):
+        least[:, far] = _down_columns(sources, squares[:, far], rows)
+    return least
+
+
 def _block_distances(cells: pa.Table) -> pa.Table:
-    """Arrow function for one block of columns: the squared distance at each of its positions."""
+    """Arrow function for one block of columns: for each row, the squared distances from column ``first`` on."""
     rows, cols, width, block = (cells.column(c)[0].as_py() for c in ("rows", "cols", "width", "block"))
     columns = np.arange(block * width + 1, min(block * width + width, cols) + 1)
     sources, at = np.unique(cells.column("i").to_numpy(), return_inverse=True)
-    found = _down_columns(sources, _in_row(at, cells.column("j").to_numpy(), columns, cols) ** 2, rows)
+    found = _nearest(sources, _in_row(at, cells.column("j").to_numpy(), columns, cols) ** 2, rows)
+    each_row = pa.array(np.arange(rows + 1) * len(columns), pa.int32())
     return pa.table(
         {
-            "grid_id": pa.repeat(cells.column("grid_id")[0], found.size),
-            "i": np.repeat(np.arange(1, rows + 1), len(columns)),
-            "j": np.tile(columns, rows),
-            "dist2": found.ravel(),
+            "grid_id": pa.repeat(cells.column("grid_id")[0], rows),
+            "i": np.arange(1, rows + 1),
+            "first": np.full(rows, columns[0]),
+            "dist2": pa.ListArray.from_arrays(each_row, found.ravel()),
         }
     )
 
@@ -90,6 +125,9 @@ def distance_to_cells(cells: DataFrame, partitions: int, positions: int = BLOCK_
     sent = sized.select("grid_id", "i", "j", "rows", "cols", "width", near.alias("near"))
     blocks = sent.withColumn("block", F.explode("near")).drop("near").repartition(partitions, "grid_id", "block")
     kind = cells.schema["grid_id"].dataType.simpleString()
-    return blocks.groupBy("grid_id", "block").applyInArrow(
-        _block_distances, f"grid_id {kind}, i bigint, j bigint, dist2 bigint"
+    found = blocks.groupBy("grid_id", "block").applyInArrow(
+        _block_distances, f"grid_id {kind}, i bigint, first bigint, dist2 array<bigint>"
+    )
+    return found.select("grid_id", "i", "first", F.posexplode("dist2").alias("at", "dist2")).select(
+        "grid_id", "i", (F.col("first") + F.col("at")).alias("j"), "dist2"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from gridspark.operators import distance
 from gridspark.operators.distance import distance_to_cells
 from gridspark.operators.window_sums import window_scores, window_sums
 from gridspark.plans import grid_jobs
@@ -70,3 +71,22 @@ def test_distance_job_over_all_grids(spark, odd_dir):
     for grid, part in rows.groupby("grid_id"):
         found[grid][part.i - 1, part.j - 1] = part.dist2
     assert all(np.array_equal(found[grid], nearest(board)) for grid, board in made.items())
+
+
+def test_few_columns_need_the_search_for_far_cells(monkeypatch):
+    """Only columns with positions out of reach are searched, and all distances are exact."""
+    rows, columns, searched = 400, np.arange(1, 301), []
+    board = np.zeros((rows, 300), dtype=bool)
+    board[::90, 40:] = True
+    board[0, 0] = True
+    i, j = np.nonzero(board)
+    sources, at = np.unique(i + 1, return_inverse=True)
+    squares = distance._in_row(at, j + 1, columns, 300) ** 2
+    search = distance._down_columns
+    monkeypatch.setattr(distance, "_down_columns", lambda s, q, r: searched.append(q.shape[1]) or search(s, q, r))
+    every = (np.arange(1, rows + 1)[:, None, None] - sources[None, :, None]) ** 2 + squares[None]
+    assert (distance._nearest(sources, squares, rows) == every.min(axis=1)).all()
+    assert sum(searched) == 0
+    far = distance._in_row(np.array([0]), np.array([150]), columns, 300) ** 2
+    assert (distance._nearest(np.array([1]), far, rows) == (np.arange(rows) ** 2)[:, None] + far).all()
+    assert sum(searched) == 300
