@@ -108,28 +108,38 @@ def neighborhood_stats(cells: DataFrame, keys: Sequence[str] = ("grid_id",), car
     return counted.where((F.col("occupied") | (F.col("n") > 0)) & (F.col("j") <= F.col("cols")))
 
 
+# Side of the squares whose values are added up together.
+_SQUARE = 64
+
+
 def value_stats(cells: DataFrame) -> DataFrame:
     """Like ``neighborhood_stats``, with ``s``, the sum of the neighbours' ``v``, and ``own_v``, the position's own.
 
-    Every cell tells nine positions its value. Cells of one square are brought together first, so
-    most of these rows are added up where they arise. Adaptive execution doesn't merge these
-    tasks, since each small cell becomes many rows.
+    Every cell tells nine positions its value. It first goes to the square it lies in, and to those
+    beside it if it lies at the border. So each square is added up where its cells are, and only
+    cells are shuffled. Adaptive execution doesn't merge these tasks, since each small cell becomes
+    many rows.
     """
     partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    square = [F.floor(F.col(c) / 64) for c in ("i", "j")]
-    near = cells.select(*KEY, "rows", "cols", "v").repartition(partitions, "grid_id", *square)
-    spread = near.select("grid_id", "i", "j", "rows", "cols", "v", F.inline(_offsets(True))).select(
-        "grid_id", (F.col("i") + F.col("di")).alias("i"), (F.col("j") + F.col("dj")).alias("j"), "is_self", "rows", "cols", "v"
+    square = lambda at: F.floor(at / _SQUARE).cast("long")
+    touched = lambda c: F.explode(F.sequence(square(F.col(c) - 1), square(F.col(c) + 1)))
+    near = cells.select(*KEY, "rows", "cols", "v", touched("i").alias("down")).select("*", touched("j").alias("right"))
+    near = near.repartition(partitions, "grid_id", "down", "right")
+    spread = near.select("grid_id", "down", "right", "i", "j", "rows", "cols", "v", F.inline(_offsets(True))).select(
+        "grid_id", "down", "right", (F.col("i") + F.col("di")).alias("i"), (F.col("j") + F.col("dj")).alias("j"), "is_self", "rows", "cols", "v"
     )
-    spread = spread.where(inside_extent(F.col("i"), F.col("j"), F.col("rows"), F.col("cols")))
-    return spread.groupBy(*KEY).agg(
+    spread = spread.where(
+        inside_extent(F.col("i"), F.col("j"), F.col("rows"), F.col("cols"))
+        & (square(F.col("i")) == F.col("down")) & (square(F.col("j")) == F.col("right"))
+    )
+    return spread.groupBy("grid_id", "down", "right", "i", "j").agg(
         F.count_if(~F.col("is_self")).alias("n"),
         F.bool_or("is_self").alias("occupied"),
         F.max("rows").alias("rows"),
         F.max("cols").alias("cols"),
         F.coalesce(F.sum(F.when(~F.col("is_self"), F.col("v"))), F.lit(0)).cast("long").alias("s"),
         F.coalesce(F.max(F.when(F.col("is_self"), F.col("v"))), F.lit(0)).cast("long").alias("own_v"),
-    )
+    ).drop("down", "right")
 
 
 def _in(col: Column, values: Iterable[int]) -> Column:

@@ -33,3 +33,17 @@ def test_a_full_board_needs_few_rows_per_pass(spark):
     assert closed.count() == (side - 2) ** 2
     plan = closed._jdf.queryExecution().optimizedPlan().toString()
     assert "bit_or" in plan and "count_if" not in plan
+
+
+def test_values_are_added_up_once_across_squares(spark):
+    """Only cells are shuffled, and positions at the border of two squares get the values of both."""
+    random = np.random.default_rng(8)
+    board = random.integers(1, 9, (130, 67)) * (random.random((130, 67)) < 0.3)
+    rows = [("made", int(i) + 1, int(j) + 1, int(board[i, j]), *board.shape) for i, j in zip(*np.nonzero(board))]
+    stats = N.value_stats(spark.createDataFrame(rows, "grid_id string, i long, j long, v long, rows long, cols long"))
+    around = np.pad(board, 1)
+    s = sum(around[a:a + 130, b:b + 67] for a in range(3) for b in range(3)) - board
+    expected = {(int(i) + 1, int(j) + 1, int(board[i, j]), int(s[i, j])) for i, j in zip(*np.nonzero(s + board))}
+    found = [tuple(r) for r in stats.select("i", "j", "own_v", "s").collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert stats._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
