@@ -1,7 +1,7 @@
 """Connected regions of a cell mask under 8-adjacency.
 
 Regions are labelled in two levels. Each ``tile x tile`` block of a grid is labelled on
-its own (a bounded numpy array per tile); only the components that touch a tile border
+its own (by its cells, in numpy); only the components that touch a tile border
 then take part in a global merge, over edges between neighbouring tiles' components. The
 merge graph is therefore a few border components, not every cell.
 
@@ -69,30 +69,25 @@ def _tile_labeller(tile: int):
         import numpy as np
 
         i, j = pdf["i"].to_numpy(), pdf["j"].to_numpy()
-        i0, j0 = int(i.min()), int(j.min())
-        height, width = int(i.max()) - i0 + 1, int(j.max()) - j0 + 1
-        big = height * width
-        alive = np.zeros((height, width), dtype=bool)
-        alive[i - i0, j - j0] = True
-        label = np.where(alive, np.arange(big, dtype=np.int64).reshape(height, width), big)
-        while True:
-            padded = np.full((height + 2, width + 2), big, dtype=np.int64)
-            padded[1:-1, 1:-1] = label
-            low = label
-            for di in range(3):
-                for dj in range(3):
-                    low = np.minimum(low, padded[di:di + height, dj:dj + width])
-            low = np.where(alive, low, big)
-            flat = low.ravel()
-            jumped = np.where(flat < big, flat[np.minimum(flat, big - 1)], big)
-            new = np.minimum(flat, jumped).reshape(height, width)
-            if np.array_equal(new, label):
-                break
-            label = new
-        mine = label[i - i0, j - j0]
+        # Row-major places, with free columns between the rows so that none touch around the edge.
+        width = int(j.max()) - int(j.min()) + 3
+        place, first, own = np.unique((i - i.min()) * width + j - j.min(), return_index=True, return_inverse=True)
+        pairs = []
+        for step in (1, width - 1, width, width + 1):
+            beside = np.minimum(np.searchsorted(place, place + step), len(place) - 1)
+            found = np.flatnonzero(place[beside] == place + step)
+            pairs.append((found, beside[found]))
+        u, v = (np.concatenate(ends) for ends in zip(*pairs))
+        label = np.arange(len(place))
+        while (label[u] != label[v]).any():
+            low, high = np.minimum(label[u], label[v]), np.maximum(label[u], label[v])
+            np.minimum.at(label, high, low)
+            while not np.array_equal(label, label[label]):
+                label = label[label]
+        mine = first[label[own]]
         out = pdf.copy()
-        out["li"] = (mine // width + i0).astype("int64")
-        out["lj"] = (mine % width + j0).astype("int64")
+        out["li"] = i[mine].astype("int64")
+        out["lj"] = j[mine].astype("int64")
         return out
 
     return run

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
+from gridspark.operators import regions
 from gridspark.operators.holes import enclosed_holes
 from gridspark.operators.neighborhood import PRESETS
 from gridspark.operators.outlines import region_outlines
@@ -228,3 +230,13 @@ def test_outlines_and_holes_of_a_whole_table(spark, odd_dir):
     small = {g for g in found if extents[g][0] * extents[g][1] < 100_000}
     got = {r for r in rows(grid_jobs.enclosed_holes(spark, odd_dir)) if r[0] in small}
     assert got == {(g, *row) for g in small for row in holes(found[g], *extents[g])}
+
+
+def test_labelling_a_tile_takes_its_cells_not_its_positions():
+    """Two lone cells in opposite corners of a huge tile, and a winding region between them."""
+    side = 10**6
+    bend = [(500, 7), (501, 8), (502, 7), (502, 6), (503, 5)]
+    cells = pd.DataFrame([(side, side), *reversed(bend), (1, 1)], columns=["i", "j"])
+    labelled = regions._tile_labeller(side)(cells)
+    found = {(r.i, r.j): (r.li, r.lj) for r in labelled.itertuples()}
+    assert found == {(1, 1): (1, 1), (side, side): (side, side)} | dict.fromkeys(bend, (500, 7))
