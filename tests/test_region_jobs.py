@@ -7,11 +7,10 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from gridspark.operators import regions
 from gridspark.operators.holes import enclosed_holes
 from gridspark.operators.neighborhood import PRESETS
 from gridspark.operators.outlines import region_outlines
-from gridspark.operators.regions import region_labels
+from gridspark.operators.regions import _tile_labeller, region_labels
 from gridspark.operators.shapes import region_changes, shape_census
 from gridspark.plans import grid_jobs
 from gridspark.plans.sql import sql_by_query
@@ -237,6 +236,6 @@ def test_labelling_a_tile_takes_its_cells_not_its_positions():
     side = 10**6
     bend = [(500, 7), (501, 8), (502, 7), (502, 6), (503, 5)]
     cells = pd.DataFrame([(side, side), *reversed(bend), (1, 1)], columns=["i", "j"])
-    labelled = regions._tile_labeller(side)(cells)
+    labelled = _tile_labeller(side)(cells)
     found = {(r.i, r.j): (r.li, r.lj) for r in labelled.itertuples()}
     assert found == {(1, 1): (1, 1), (side, side): (side, side)} | dict.fromkeys(bend, (500, 7))
