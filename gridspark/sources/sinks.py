@@ -27,6 +27,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridspark.sources.folders import write_folders
+
 
 def write_parquet(
     df: DataFrame,
@@ -38,12 +40,18 @@ def write_parquet(
     """Write ``df`` as Parquet; partitioned tables are range-partitioned before writing.
 
     ``cluster_by`` names the key columns that order rows inside a partition value, so a
-    large value can be split between writers.
+    large value can be split between writers. New tables on a local or mounted file system are
+    written by :mod:`gridspark.sources.folders`, which makes folders much faster there.
     """
     writer_df = df
     if partition_by:
         tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer_df = df.repartitionByRange(tasks, *partition_by, *(cluster_by or []))
+        order = [*partition_by, *(cluster_by or [])]
+        writer_df = df.repartitionByRange(tasks, *order)
+        fs, target, _ = _fs(df.sparkSession, path)
+        if mode == "errorifexists" and fs.getUri().getScheme() == "file":
+            write_folders(writer_df.sortWithinPartitions(*order), target.toUri().getPath(), partition_by)
+            return
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

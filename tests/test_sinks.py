@@ -93,3 +93,18 @@ def test_upsert_writes_only_changes_and_gathers_them(spark, tmp_path):
         put((1, v))
     assert len(change_folders(spark, table)) < 5
     assert put((2, 9)) == {(1, v), (2, 9)}
+
+
+def test_partition_folders_are_made_without_hadoop_and_read_as_usual(spark, tmp_path):
+    """Hadoop leaves a checksum file beside each one it makes, at the cost of two processes a file."""
+    values = ["plain", "a b/c=d%", "é:1", None, "plain"]
+    rows = [(g, n % 2, n, n > 2) for n, g in enumerate(values)]
+    df = spark.createDataFrame(rows, "grid_id string, band int, i bigint, is_halo boolean")
+    sinks.write_parquet(df, f"{tmp_path}/bands", partition_by=["grid_id", "band"], cluster_by=["i"])
+    back = spark.read.parquet(f"{tmp_path}/bands").select(*df.columns)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[2]) == rows
+    files = [name for _, _, names in os.walk(tmp_path / "bands") for name in names]
+    assert sorted(files)[0] == "_SUCCESS" and not any(name.endswith(".crc") for name in files)
+    plain = df.where("i = 1")
+    plain.write.partitionBy("grid_id", "band").parquet(f"{tmp_path}/by_spark")
+    assert [p.name for p in (tmp_path / "by_spark").glob("grid_id=*")][0] in os.listdir(tmp_path / "bands")
