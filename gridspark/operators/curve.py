@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.session import shuffle_tasks
+
 _BITS = 31
 # Masks that spread 31 bits over every second place of 62, in five steps.
 _SPREAD = [(16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)]
@@ -67,7 +69,7 @@ def curve_ranges(min_i: int, max_i: int, min_j: int, max_j: int, limit: int = 16
 
 def write_along_curve(cells: DataFrame, path: str) -> None:
     """Store cells of all grids by grid and place on the curve; a hot grid is spread over many files."""
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(cells.sparkSession)
     keyed = cells.withColumn("place", curve_key(F.col("i"), F.col("j")))
     keyed.repartitionByRange(tasks, "grid_id", "place").sortWithinPartitions("grid_id", "place").write.parquet(path)
 

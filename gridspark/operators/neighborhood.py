@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.operators.grid import KEY, band_of, inside_extent
-from gridspark.session import materialize
+from gridspark.session import materialize, shuffle_tasks
 
 # Neighbourhood rules as (fill, keep): an empty position with n in fill becomes a cell, a
 # cell with n in keep stays. b3s23 is the birth-on-3 / survive-on-2-or-3 rule; the others
@@ -120,7 +120,7 @@ def value_stats(cells: DataFrame) -> DataFrame:
     cells are shuffled. Adaptive execution doesn't merge these tasks, since each small cell becomes
     many rows.
     """
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_tasks(cells.sparkSession)
     square = lambda at: F.floor(at / _SQUARE).cast("long")
     touched = lambda c: F.explode(F.sequence(square(F.col(c) - 1), square(F.col(c) + 1)))
     near = cells.select(*KEY, "rows", "cols", "v", touched("i").alias("down")).select("*", touched("j").alias("right"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.operators.components import component_stars
-from gridspark.session import materialize
+from gridspark.session import materialize, shuffle_tasks
 
 # Half of the 8-neighbourhood: each undirected adjacency is found once, from its
 # row-major smaller end.
@@ -99,7 +99,7 @@ def region_labels(cells: DataFrame, tile: int = TILE) -> DataFrame:
     All columns of ``cells`` stay.
     """
     spark = cells.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_tasks(spark)
     tiled = cells.select(
         "*",
         F.floor((F.col("i") - 1) / tile).cast("long").alias("ti"),

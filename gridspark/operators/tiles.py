@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridspark.session import materialize
+from gridspark.session import materialize, shuffle_tasks
 
 TILE = 256
 HALO = 32
@@ -135,7 +135,7 @@ def _round(state: DataFrame, keys: list[str], fill, keep, tile: int, halo: int,
     grouped = copies.select(*keys, "ti", "tj", "i", "j", "rows", "cols", "remaining", "done", "k", "h", "origin")
     # Tiles are small rows that expand into real work, so they are spread over a fixed
     # number of tasks that adaptive execution does not merge into one.
-    partitions = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_tasks(state.sparkSession)
     grouped = grouped.repartition(partitions, *keys, "ti", "tj")
     return grouped.groupBy(*keys, "ti", "tj").applyInPandas(_tile_runner(keys, fill, keep, tile, track), schema)
 

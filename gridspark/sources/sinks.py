@@ -3,8 +3,8 @@
 Partitioned writes are range-partitioned on the partition columns followed by the table's
 key: each writer task covers one contiguous key range, so it opens few partition folders,
 and a hot partition value (one grid may hold a third of all rows) is still split over
-several tasks by the key columns that follow it. The task count is the session's
-``spark.sql.shuffle.partitions``.
+several tasks by the key columns that follow it. The task count is that of the
+session's shuffles.
 
 Nothing here overwrites or deletes: every write goes to a folder that does not exist yet.
 A replaced table is written as snapshots: each version is a complete table in
@@ -27,6 +27,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridspark.session import shuffle_tasks
 from gridspark.sources.folders import write_folders
 
 
@@ -45,7 +46,7 @@ def write_parquet(
     """
     writer_df = df
     if partition_by:
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(df.sparkSession)
         order = [*partition_by, *(cluster_by or [])]
         writer_df = df.repartitionByRange(tasks, *order)
         fs, target, _ = _fs(df.sparkSession, path)
