@@ -203,25 +203,30 @@ class Aligned:
 
     def __init__(self, batch: pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray]):
         (self.a, self.first_a), (self.b, self.first_b) = (_ids(batch.column(c), len(n)) for c, n in zip("ab", lengths))
-        self.end_a, self.end_b = np.cumsum(lengths[0][self.a]), np.cumsum(lengths[1][self.b])
+        end_a, end_b = np.cumsum(lengths[0][self.a]), np.cumsum(lengths[1][self.b])
+        # Which of the two has a token that ends at a byte: 1, 2, or 3 for both.
+        marks = np.zeros(int(end_a.max(initial=0)) + 1, np.uint8)
+        marks[end_a] = 1
+        marks[end_b] |= 2
         # Between two neighbouring ends lies one overlap of one token with one other.
-        ends = np.union1d(self.end_a, self.end_b)
-        self.links = self.a[np.searchsorted(self.end_a, ends)].astype(np.int64) * len(lengths[1]) + self.b[np.searchsorted(self.end_b, ends)]
-        self.shared = np.intersect1d(self.end_a, self.end_b, assume_unique=True)
-        done = np.concatenate([[0], self.end_a])[self.first_a]
-        self.first_link, self.first_group = (np.searchsorted(places, done, side="right") for places in (ends, self.shared))
-
-    def groups(self, said: list[dict[str, np.ndarray]]) -> list[str]:
-        """Each text's stretches that both cut alike, with the ids as ``said``."""
-        group_a, group_b = np.searchsorted(self.shared, self.end_a), np.searchsorted(self.shared, self.end_b)
+        ends = np.flatnonzero(marks != 0)
+        self.kinds = marks[ends]
+        self.until_a, self.until_b = (np.cumsum(ends_here, dtype=np.int64) for ends_here in (self.kinds & 1, self.kinds >> 1))
+        self.links = self.a[self.until_a - (self.kinds & 1)].astype(np.int64) * len(lengths[1]) + self.b[self.until_b - (self.kinds >> 1)]
+        self.first_link = np.searchsorted(ends, _starts(lengths[0][self.a])[self.first_a], side="right")
+
+    def groups(self, said: list[np.ndarray]) -> tuple[np.ndarray, list[str]]:
+        """How many stretches both cut alike in each text, and these with the ids as ``said``."""
+        shared = self.kinds == 3
+        until = _starts(shared)
         words = np.empty(len(self.a) + len(self.b), object)
-        say = lambda names, ids, last, mark: np.where(last, names[mark][ids], names[","][ids])
-        before_b = np.concatenate([[0], np.searchsorted(self.end_b, self.shared, side="right")])[group_a]
-        words[np.arange(len(self.a)) + before_b] = say(said[0], self.a, self.end_a == self.shared[group_a], "|")
-        before_a = np.searchsorted(self.end_a, self.shared, side="right")[group_b]
-        words[np.arange(len(self.b)) + before_a] = say(said[1], self.b, self.end_b == self.shared[group_b], ";")
+        # Tokens of either side stand behind those that the other has in earlier stretches, or up to the same.
+        for ids, names, own, other, same in ((self.a, said[0], 1, self.until_b, 0), (self.b, said[1], 2, self.until_a, 1)):
+            here = np.flatnonzero(self.kinds & own)
+            before = np.concatenate([[0], other[shared]])[until[here] + same]
+            words[np.arange(len(ids)) + before] = names[ids + len(names) // 2 * shared[here]]
         words, first = words.tolist(), (self.first_a + self.first_b).tolist()
-        return ["".join(words[i:j])[:-1] for i, j in zip(first, first[1:])]
+        return np.diff(until[self.first_link]), ["".join(words[i:j])[:-1] for i, j in zip(first, first[1:])]
 
 
 def _ids(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -342,16 +347,18 @@ def _describe(lengths: tuple[np.ndarray, np.ndarray], table):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = table.value
-        said = [{mark: np.array([f"{n}{mark}" for n in range(len(side))], object) for mark in ",|;"} for side in lengths]
+        # Each id with a comma, then each as the last of its stretch.
+        said = [np.array([f"{n}{mark}" for mark in ("," + last) for n in range(len(side))], object) for side, last in zip(lengths, "|;")]
         for batch in _runs(batches):
             text = Aligned(batch, lengths)
             counts, best = pairs.look_up(text.links)
+            n_groups, groups = text.groups(said)
             sums = {
-                "n_a": np.diff(text.first_a), "n_b": np.diff(text.first_b), "n_groups": np.diff(text.first_group), "n_links": np.diff(text.first_link),
+                "n_a": np.diff(text.first_a), "n_b": np.diff(text.first_b), "n_groups": n_groups, "n_links": np.diff(text.first_link),
                 "n_best": _sums(best, text.first_link) + batch.column("n_best").to_numpy(),
                 "count_sum": _sums(counts, text.first_link) + batch.column("count_sum").to_numpy(),
             }
-            columns = [batch.column("id"), *map(pa.array, sums.values()), pa.array(text.groups(said), pa.string())]
+            columns = [batch.column("id"), *map(pa.array, sums.values()), pa.array(groups, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=["id", *sums, "groups"])
 
     return rows
