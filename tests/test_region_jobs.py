@@ -9,6 +9,7 @@ import pytest
 
 from gridspark.operators.holes import enclosed_holes
 from gridspark.operators.neighborhood import PRESETS
+from gridspark.operators import outlines as outline_operators
 from gridspark.operators.outlines import region_outlines
 from gridspark.operators.regions import _tile_labeller, region_labels
 from gridspark.operators.shapes import region_changes, shape_census
@@ -222,6 +223,17 @@ def test_holes_of_drawings(spark):
     assert Counter(g for g, *_ in got) == {"ring": 1, "open corner": 1, "nested": 2, "two holes": 3, "comb": 14}
 
 
+def test_rings_inside_a_tile_are_finished_there(spark, monkeypatch):
+    """Only rings that cross tiles are put in order round by round, and give the same corners."""
+    drawn = [(g, i, j) for g, mask in DRAWINGS.items() for i, j in mask]
+    labelled = region_labels(spark.createDataFrame(drawn, "grid_id string, i bigint, j bigint"))
+    expected = {(g, *row) for g, mask in DRAWINGS.items() for row in outlines(mask)}
+    chains, order = [], outline_operators.ring_order
+    monkeypatch.setattr(outline_operators, "ring_order", lambda found: chains.append(found.count()) or order(found))
+    assert rows(region_outlines(labelled)) == rows(region_outlines(labelled, tile=3)) == expected
+    assert chains[0] == 0 < chains[1]
+
+
 def test_outlines_and_holes_of_a_whole_table(spark, odd_dir):
     found = masks(odd_dir)
     assert rows(grid_jobs.mask_outlines(spark, odd_dir)) == {(g, *row) for g, mask in found.items() for row in outlines(mask)}
