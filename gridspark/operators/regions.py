@@ -1,7 +1,7 @@
 """Connected regions of a cell mask under 8-adjacency.
 
 Regions are labelled in two levels. Each ``tile x tile`` block of a grid is labelled on
-its own (by its cells, in numpy); only the components that touch a tile border
+its own (by its cells, in numpy, many small blocks at a time); only the components that touch a tile border
 then take part in a global merge, over edges between neighbouring tiles' components. The
 merge graph is therefore a few border components, not every cell.
 
@@ -62,16 +62,25 @@ def region_labels_by_cells(cells: DataFrame) -> DataFrame:
 TILE = 256
 
 
+# Cells labelled together: many small tiles share the cost of one call, and memory stays bounded.
+_CELLS_AT_ONCE = 100_000
+
+
 def _tile_labeller(tile: int):
-    """Per-tile labelling, self-contained so it ships to Python workers by value."""
+    """Labelling of the cells of one tile, or of several that column ``tile`` numbers.
+
+    Self-contained, so it ships to Python workers by value.
+    """
 
     def run(pdf):
         import numpy as np
 
         i, j = pdf["i"].to_numpy(), pdf["j"].to_numpy()
-        # Row-major places, with free columns between the rows so that none touch around the edge.
-        width = int(j.max()) - int(j.min()) + 3
-        place, first, own = np.unique((i - i.min()) * width + j - j.min(), return_index=True, return_inverse=True)
+        down, right = (i - 1) % tile, (j - 1) % tile
+        # Row-major places tile by tile, with free columns and rows between so that none touch around the edge.
+        width, height = int(right.max()) + 2, int(down.max()) + 2
+        number = pdf["tile"].to_numpy() if "tile" in pdf else 0
+        place, first, own = np.unique((number * height + down) * width + right, return_index=True, return_inverse=True)
         pairs = []
         for step in (1, width - 1, width, width + 1):
             beside = np.minimum(np.searchsorted(place, place + step), len(place) - 1)
@@ -79,16 +88,60 @@ def _tile_labeller(tile: int):
             pairs.append((found, beside[found]))
         u, v = (np.concatenate(ends) for ends in zip(*pairs))
         label = np.arange(len(place))
-        while (label[u] != label[v]).any():
+        while len(u):
             low, high = np.minimum(label[u], label[v]), np.maximum(label[u], label[v])
             np.minimum.at(label, high, low)
             while not np.array_equal(label, label[label]):
                 label = label[label]
+            apart = label[u] != label[v]
+            u, v = u[apart], v[apart]
         mine = first[label[own]]
-        out = pdf.copy()
-        out["li"] = i[mine].astype("int64")
-        out["lj"] = j[mine].astype("int64")
-        return out
+        return pdf.assign(li=i[mine].astype("int64"), lj=j[mine].astype("int64"))
+
+    return run
+
+
+def _label_sorted_tiles(tile: int, at_once: int):
+    """Labelling of a partition sorted by tile: whole tiles, as many at a time as ``at_once`` cells make up."""
+    label = _tile_labeller(tile)
+
+    def numbered(table):
+        """The number of each cell's tile, from 0."""
+        import numpy as np
+
+        new = np.zeros(table.num_rows, dtype=bool)
+        for name in ("grid_id", "ti", "tj"):
+            codes = table[name].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+            new[1:] |= codes[1:] != codes[:-1]
+        return np.cumsum(new)
+
+    def labelled(table, number):
+        import pandas as pd
+        import pyarrow as pa
+
+        found = label(pd.DataFrame({"i": table["i"].to_numpy(), "j": table["j"].to_numpy(), "tile": number}))
+        for name in ("li", "lj"):
+            table = table.append_column(name, pa.array(found[name].to_numpy()))
+        return table.to_batches()
+
+    def run(batches):
+        import pyarrow as pa
+
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= at_once:
+                table = pa.Table.from_batches(held)
+                number = numbered(table)
+                # The last tile may go on in the next batch.
+                whole = int(number.searchsorted(number[-1]))
+                if whole:
+                    yield from labelled(table.slice(0, whole), number[:whole])
+                held, rows = table.slice(whole).to_batches(), rows - whole
+        if rows:
+            table = pa.Table.from_batches(held)
+            yield from labelled(table, numbered(table))
 
     return run
 
@@ -109,8 +162,8 @@ def region_labels(cells: DataFrame, tile: int = TILE) -> DataFrame:
     schema = f"{kinds}, li long, lj long"
     local = materialize(
         tiled.repartition(partitions, "grid_id", "ti", "tj")
-        .groupBy("grid_id", "ti", "tj")
-        .applyInPandas(_tile_labeller(tile), schema)
+        .sortWithinPartitions("grid_id", "ti", "tj")
+        .mapInArrow(_label_sorted_tiles(tile, _CELLS_AT_ONCE), schema)
     )
     first_i, first_j = F.col("ti") * tile + 1, F.col("tj") * tile + 1
     border = local.where(

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridspark.session import materialize
+
 REGION = ["grid_id", "region_i", "region_j"]
 
 
@@ -78,12 +80,14 @@ def region_changes(labelled: DataFrame, last: int) -> DataFrame:
     (``parents``, null in the first state), and of the state after (``children``, null in the last).
 
     A position has at most one cell in each state, so looking back from a cell costs one shuffle
-    by position, and only regions that overlap give a link.
+    by position, and only regions that overlap give a link. Links are counted from both ends, so they
+    are written once.
     """
     region = ["grid_id", "pass", "region_i", "region_j"]
     at = Window.partitionBy("grid_id", "i", "j").orderBy("pass")
     before = F.lag(F.struct("pass", "region_i", "region_j")).over(at)
     links = labelled.withColumn("before", before).where(F.col("before.pass") == F.col("pass") - 1).select(*region, "before").distinct()
+    links = materialize(links)
     parents = links.groupBy(*region).agg(F.count(F.lit(1)).alias("parents"))
     children = links.select("grid_id", "before.*").groupBy(*region).agg(F.count(F.lit(1)).alias("children"))
     sizes = labelled.groupBy(*region).agg(F.count(F.lit(1)).alias("cells"))

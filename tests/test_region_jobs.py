@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from gridspark.operators.holes import enclosed_holes
 from gridspark.operators.neighborhood import PRESETS
 from gridspark.operators import outlines as outline_operators
 from gridspark.operators.outlines import region_outlines
-from gridspark.operators.regions import _tile_labeller, region_labels
+from gridspark.operators import regions as region_operators
+from gridspark.operators.regions import _label_sorted_tiles, _tile_labeller, region_labels, region_labels_by_cells
 from gridspark.operators.shapes import region_changes, shape_census
 from gridspark.plans import grid_jobs
 from gridspark.plans.sql import sql_by_query
@@ -251,3 +253,18 @@ def test_labelling_a_tile_takes_its_cells_not_its_positions():
     labelled = _tile_labeller(side)(cells)
     found = {(r.i, r.j): (r.li, r.lj) for r in labelled.itertuples()}
     assert found == {(1, 1): (1, 1), (side, side): (side, side)} | dict.fromkeys(bend, (500, 7))
+
+
+def test_many_small_tiles_are_labelled_in_one_call(spark, monkeypatch):
+    """Tiles share calls, also where one goes on in the next batch, and keep their regions apart."""
+    drawn = [(f"{g} {n}", i, j) for n in range(3) for g, mask in DRAWINGS.items() for i, j in mask]
+    cells = spark.createDataFrame(drawn, "grid_id string, i bigint, j bigint")
+    expected = rows(region_labels_by_cells(cells))
+    assert rows(region_labels(cells, tile=4)) == expected
+    monkeypatch.setattr(region_operators, "_CELLS_AT_ONCE", 5)
+    assert rows(region_labels(cells, tile=4)) == expected
+    one_row = [pa.RecordBatch.from_pylist([{"grid_id": "g", "ti": t, "tj": 0, "i": 4 * t + 1, "j": j}]) for t in range(3) for j in (1, 2, 4)]
+    calls = {at_once: list(_label_sorted_tiles(4, at_once)(iter(one_row))) for at_once in (4, 100)}
+    for found in calls.values():
+        got = [(r["i"], r["j"], r["li"], r["lj"]) for r in pa.Table.from_batches(found).to_pylist()]
+        assert got == [(4 * t + 1, j, 4 * t + 1, 1 if j < 4 else 4) for t in range(3) for j in (1, 2, 4)]
