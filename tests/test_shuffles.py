@@ -1,4 +1,4 @@
-"""Shuffles start with enough partitions for the rows they get."""
+"""Scans and shuffles start with enough partitions for the rows they get."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from gridspark import session
 from gridspark.plans.grid_jobs import load_cells
-from gridspark.session import FIRST_PARTITIONS_CONF, MERGED_BYTES, MERGED_SIZE_CONF, fit_shuffles, shuffle_tasks
+from gridspark.session import FIRST_PARTITIONS_CONF, MERGED_BYTES, MERGED_SIZE_CONF, SCAN_TASKS_CONF, fit_shuffles, shuffle_tasks
 from gridspark.sources.tables import SCHEMAS, table_path
 
 
@@ -15,6 +15,7 @@ def own_partitions(spark):
     yield
     spark.conf.unset(FIRST_PARTITIONS_CONF)
     spark.conf.unset(MERGED_SIZE_CONF)
+    spark.conf.unset(SCAN_TASKS_CONF)
 
 
 def test_more_records_take_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch, own_partitions):
