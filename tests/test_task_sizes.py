@@ -12,7 +12,7 @@ from gridspark.sources.tables import SCHEMAS, table_path
 
 SIDE, RECORDS = 12, 200
 BOARD = np.zeros((SIDE, SIDE), dtype=bool)
-BOARD.flat[np.random.default_rng(3).integers(0, SIDE * SIDE, RECORDS)] = True
+BOARD.flat[np.random.default_rng(3).integers(0, SIDE * SIDE, 40)] = True
 BOARD[:3, :3] = True
 N = sum(np.pad(BOARD.astype(int), 1)[a:a + SIDE, b:b + SIDE] for a in range(3) for b in range(3)) - BOARD
 
@@ -25,6 +25,7 @@ def _positions(mask, *values):
 # What each job returns for the board.
 EXPECTED = {
     "neighborhood_filter_majority": _positions(np.where(BOARD, N >= 4, N >= 5)),
+    "mask_cleanup_by_rule": _positions(np.where(BOARD, N >= 4, N >= 5)),
 }
 
 
