@@ -26,6 +26,7 @@ def _positions(mask, *values):
 EXPECTED = {
     "neighborhood_filter_majority": _positions(np.where(BOARD, N >= 4, N >= 5)),
     "mask_cleanup_by_rule": _positions(np.where(BOARD, N >= 4, N >= 5)),
+    "buffer_ring": _positions(~BOARD & (N > 0), N),
 }
 
 
