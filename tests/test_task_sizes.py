@@ -27,6 +27,7 @@ EXPECTED = {
     "neighborhood_filter_majority": _positions(np.where(BOARD, N >= 4, N >= 5)),
     "mask_cleanup_by_rule": _positions(np.where(BOARD, N >= 4, N >= 5)),
     "buffer_ring": _positions(~BOARD & (N > 0), N),
+    "mask_edge_cells": _positions(BOARD & (N < 8), N),
 }
 
 
