@@ -15,6 +15,7 @@ BOARD = np.zeros((SIDE, SIDE), dtype=bool)
 BOARD.flat[np.random.default_rng(3).integers(0, SIDE * SIDE, 40)] = True
 BOARD[:3, :3] = True
 N = sum(np.pad(BOARD.astype(int), 1)[a:a + SIDE, b:b + SIDE] for a in range(3) for b in range(3)) - BOARD
+B3S23 = (N == 3) | (BOARD & (N == 2))
 
 
 def _positions(mask, *values):
@@ -28,6 +29,7 @@ EXPECTED = {
     "mask_cleanup_by_rule": _positions(np.where(BOARD, N >= 4, N >= 5)),
     "buffer_ring": _positions(~BOARD & (N > 0), N),
     "mask_edge_cells": _positions(BOARD & (N < 8), N),
+    "neighborhood_filter_b3s23": _positions(B3S23),
 }
 
 
