@@ -30,6 +30,7 @@ EXPECTED = {
     "buffer_ring": _positions(~BOARD & (N > 0), N),
     "mask_edge_cells": _positions(BOARD & (N < 8), N),
     "neighborhood_filter_b3s23": _positions(B3S23),
+    "neighborhood_filter_despeckle": _positions(BOARD & (N > 0)),
 }
 
 
