@@ -31,6 +31,7 @@ EXPECTED = {
     "mask_edge_cells": _positions(BOARD & (N < 8), N),
     "neighborhood_filter_b3s23": _positions(B3S23),
     "neighborhood_filter_despeckle": _positions(BOARD & (N > 0)),
+    "neighborhood_filter_dilate": _positions(BOARD | (N > 0)),
 }
 
 
