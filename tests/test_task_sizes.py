@@ -32,6 +32,7 @@ EXPECTED = {
     "neighborhood_filter_b3s23": _positions(B3S23),
     "neighborhood_filter_despeckle": _positions(BOARD & (N > 0)),
     "neighborhood_filter_dilate": _positions(BOARD | (N > 0)),
+    "neighborhood_filter_erode": _positions(BOARD & (N == 8)),
 }
 
 
