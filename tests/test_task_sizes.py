@@ -34,6 +34,7 @@ EXPECTED = {
     "neighborhood_filter_dilate": _positions(BOARD | (N > 0)),
     "neighborhood_filter_erode": _positions(BOARD & (N == 8)),
     "generation_changes": _positions(B3S23 != BOARD, np.where(BOARD, "death", "birth")),
+    "neighbor_count": _positions(N > 0, N),
 }
 
 
